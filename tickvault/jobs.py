@@ -18,7 +18,9 @@ from tickvault.operators import bars, dedup, ingest, models, quality, reports, s
 from tickvault.operators.joins import sized_broadcast
 from tickvault.plans import history, incremental, storage, warehouse
 from tickvault.session import run_dir
-from tickvault.sources import Tables
+from tickvault.sources import Tables, table_path
+from tickvault.streaming import ingest as streaming_ingest
+from tickvault.streaming import marts as streaming_marts
 
 # The cut-over second of the incremental and restatement jobs: trades landed
 # before it form the existing tables, trades landed from it on are new.
@@ -119,7 +121,6 @@ def analyst_response_status_summary(spark: SparkSession, data_dir: str) -> DataF
 def raw_tables_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create absent raw tables (none are absent here) and report their sizes."""
     t = _t(spark, data_dir)
-    from tickvault.sources.tables import table_path
     for name, schema in schemas.RAW_TABLES.items():
         storage.create_table_if_absent(spark, table_path(data_dir, name), schema)
     parts = [getattr(t, name).agg(F.count(F.lit(1)).alias("row_count"))
@@ -441,3 +442,112 @@ def trade_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def trade_id_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trade_id_distinct_approx(_t(spark, data_dir).raw_trades)
+
+
+# ----------------------------------------------------------------------- streams
+
+def _run_twice(start) -> None:
+    """Drain the stream, then restart it on the same checkpoint: the restart
+    finds nothing new and must add nothing."""
+    for _ in range(2):
+        streaming_ingest.drain(start())
+
+
+def trade_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed frames read as a stream into a raw trades table."""
+    root = run_dir(spark, "trade_ingest_stream")
+    table = f"{root}/raw_trades"
+    _run_twice(lambda: streaming_ingest.start_trade_ingest(
+        spark, table_path(data_dir, "trade_frames"), table, f"{root}/_checkpoint",
+        available_now=True))
+    return storage.read_appendable(spark, table, schemas.RAW_TRADES)
+
+
+def analyst_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "analyst_ingest_stream")
+    _run_twice(lambda: streaming_ingest.start_analyst_ingest(
+        spark, table_path(data_dir, "analyst_responses"), root, f"{root}/_checkpoint",
+        available_now=True))
+    return (spark.read.option("basePath", f"{root}/ingest_report")
+            .parquet(f"{root}/ingest_report").select("response_id", "endpoint", "rows_written"))
+
+
+def ohlcv_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    root = run_dir(spark, "ohlcv_bars_stream")
+    _run_twice(lambda: streaming_marts.start_bars_stream(
+        spark, table_path(data_dir, "raw_trades"), t.asset_list, f"{root}/mart_ohlcv",
+        f"{root}/_checkpoint", available_now=True))
+    return streaming_marts.read_bars(spark, f"{root}/mart_ohlcv")
+
+
+def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "latest_price_stream")
+    _run_twice(lambda: streaming_marts.start_latest_price_stream(
+        spark, table_path(data_dir, "raw_trades"), f"{root}/latest_price",
+        f"{root}/_checkpoint", available_now=True))
+    return storage.read_latest(spark, f"{root}/latest_price", ["symbol"],
+                               _schema(streaming_marts.LATEST_PRICE_SCHEMA))
+
+
+def asset_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "asset_kpi_stream")
+    _run_twice(lambda: streaming_marts.start_asset_kpi_stream(
+        spark, table_path(data_dir, "raw_trades"), f"{root}/asset_kpis",
+        f"{root}/_checkpoint", available_now=True))
+    return storage.read_latest(spark, f"{root}/asset_kpis", ["symbol"],
+                               _schema(streaming_marts.KPI_SCHEMA))
+
+
+def raw_trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "raw_trade_dedup_stream")
+    table = f"{root}/raw_trades_dedup"
+    _run_twice(lambda: streaming_marts.start_dedup_stream(
+        spark, table_path(data_dir, "raw_trades"), table, f"{root}/_checkpoint",
+        available_now=True))
+    return storage.read_appendable(spark, table, schemas.RAW_TRADES)
+
+
+def _schema(ddl: str):
+    from pyspark.sql.types import _parse_datatype_string
+    return _parse_datatype_string(ddl)
+
+
+# ----------------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs defined in this module return.
+
+RAW_TABLES_INIT_SQL = """
+SELECT 'raw_trades' AS table_name, count(*)::BIGINT AS row_count, 7 AS column_count
+FROM raw_trades
+UNION ALL SELECT 'raw_price_targets', count(*)::BIGINT, 8 FROM raw_price_targets
+UNION ALL SELECT 'raw_recommendations', count(*)::BIGINT, 8 FROM raw_recommendations"""
+
+
+def _restatement_sql() -> str:
+    from tickvault.operators.bars import bars_sql
+    before = f"ingested_at < TIMESTAMP '{CUTOVER}'"
+    hour = "date_trunc('hour', trade_timestamp)"
+    old = f"SELECT symbol, window_start, trade_count FROM ({bars_sql(hour, where=before)})"
+    return f"""
+SELECT n.symbol, n.window_start, coalesce(o.trade_count, 0)::BIGINT AS old_trade_count,
+       n.trade_count AS new_trade_count, n.open AS new_open, n.close AS new_close,
+       n.volume AS new_volume
+FROM ({bars_sql(hour)}) n LEFT JOIN ({old}) o USING (symbol, window_start)
+WHERE n.window_start < TIMESTAMP '{CUTOVER}'
+  AND (o.trade_count IS NULL OR o.trade_count <> n.trade_count)"""
+
+
+LATE_TRADE_RESTATEMENT_SQL = _restatement_sql()
+
+
+def _touched_sql() -> str:
+    from tickvault.operators.bars import MART_OHLCV_SQL
+    from tickvault.operators.models import USABLE_TRADES_SQL
+    return f"""
+SELECT * FROM ({MART_OHLCV_SQL}) m
+WHERE (symbol, window_start) IN (
+  SELECT (symbol, date_trunc('hour', trade_timestamp)) FROM ({USABLE_TRADES_SQL})
+  WHERE ingested_at >= TIMESTAMP '{CUTOVER}')"""
+
+
+TOUCHED_BAR_REFRESH_SQL = _touched_sql()

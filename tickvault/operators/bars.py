@@ -96,3 +96,47 @@ def bar_consistency(bars: DataFrame, fact: DataFrame) -> DataFrame:
     # Both sides are global aggregates of exactly one row each.
     one = F.lit(1).alias("_one")
     return summary.select("*", one).join(facts.select("*", one), "_one").drop("_one")
+
+
+# Reference SQL (DuckDB).  Bars of usable trades per symbol and bucket.
+def bars_sql(bucket: str, name: str = "window_start", where: str = "TRUE") -> str:
+    from tickvault.operators.models import USABLE_TRADES_SQL
+    return f"""
+SELECT symbol, {bucket} AS {name},
+       arg_min(price, struct_pack(t := trade_timestamp, k := trade_key)) AS open,
+       max(price) AS high, min(price) AS low,
+       arg_max(price, struct_pack(t := trade_timestamp, k := trade_key)) AS close,
+       sum(volume) AS volume, count(*)::BIGINT AS trade_count, avg(price) AS avg_price
+FROM ({USABLE_TRADES_SQL}) WHERE {where}
+GROUP BY ALL"""
+
+
+def mart_ohlcv_sql(where: str = "TRUE") -> str:
+    return f"""
+SELECT b.symbol, coalesce(a.asset_name, '') AS asset_name,
+       coalesce(a.category, '') AS asset_category, window_start, open, high, low, close,
+       high - low AS price_spread,
+       CASE WHEN open > 0 THEN (high - low) / open ELSE 0.0 END AS relative_spread,
+       volume, trade_count, avg_price
+FROM ({bars_sql("date_trunc('hour', trade_timestamp)", where=where)}) b
+LEFT JOIN asset_list a ON a.symbol = b.symbol"""
+
+
+MART_OHLCV_SQL = mart_ohlcv_sql()
+
+DAILY_OHLCV_SQL = f"""
+SELECT symbol, trade_date, open, high, low, close, volume, trade_count, avg_price
+FROM ({bars_sql("CAST(trade_timestamp AS DATE)", "trade_date")})"""
+
+MINUTE_OHLCV_SQL = f"""
+SELECT symbol, window_start, open, high, low, close, volume, trade_count, avg_price
+FROM ({bars_sql("date_trunc('minute', trade_timestamp)")})"""
+
+BAR_CONSISTENCY_SQL = f"""
+SELECT count(*)::BIGINT AS bars,
+       count(*) FILTER (WHERE low > open OR open > high OR low > close OR close > high
+                        OR price_spread <> high - low OR trade_count < 1)::BIGINT AS bad_bars,
+       coalesce(sum(trade_count), 0)::BIGINT AS bar_trades,
+       (SELECT count(*) FROM raw_trades WHERE price IS NOT NULL AND volume IS NOT NULL)::BIGINT
+         AS fact_trades
+FROM ({MART_OHLCV_SQL})"""

@@ -42,3 +42,21 @@ def price_target_dedup(targets: DataFrame) -> DataFrame:
 def recommendation_dedup(recs: DataFrame) -> DataFrame:
     return snapshot_dedup(recs, ["symbol", "period", "strong_buy", "buy", "hold", "sell",
                                  "strong_sell"])
+
+
+# Reference SQL (DuckDB).
+RAW_TRADE_DEDUP_SQL = """
+SELECT trade_id, symbol, price, volume, timestamp, conditions, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY ingested_at) AS rn
+      FROM raw_trades) WHERE rn = 1"""
+
+PRICE_TARGET_DEDUP_SQL = """
+SELECT symbol, target_high, target_low, target_mean, target_median, number_of_analyst,
+       last_updated, count(*)::BIGINT AS copies, min(ingested_at) AS first_ingested_at,
+       max(ingested_at) AS last_ingested_at
+FROM raw_price_targets GROUP BY ALL"""
+
+RECOMMENDATION_DEDUP_SQL = """
+SELECT symbol, period, strong_buy, buy, hold, sell, strong_sell, count(*)::BIGINT AS copies,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM raw_recommendations GROUP BY ALL"""

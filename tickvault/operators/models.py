@@ -50,3 +50,30 @@ def usable_trades(fact: DataFrame) -> DataFrame:
     """Fact rows that can enter a bar: price and volume present.  Replayed
     rows are kept and counted every time."""
     return fact.filter(F.col("price").isNotNull() & F.col("volume").isNotNull())
+
+
+# Reference SQL (DuckDB, over the landed tables registered as views by name).
+STG_TRADES_SQL = """
+SELECT trade_id, symbol, price, volume, epoch_ms(timestamp) AS trade_timestamp, conditions,
+       ingested_at
+FROM raw_trades"""
+
+FCT_TRADES_SQL = """
+SELECT trade_id AS trade_key, symbol, price, volume, epoch_ms(timestamp) AS trade_timestamp,
+       conditions, ingested_at
+FROM raw_trades"""
+
+STG_PRICE_TARGETS_SQL = """
+SELECT symbol, target_high, target_low, target_mean, target_median, number_of_analyst,
+       last_updated, ingested_at
+FROM raw_price_targets"""
+
+STG_RECOMMENDATIONS_SQL = """
+SELECT symbol, period, strong_buy, buy, hold, sell, strong_sell, ingested_at
+FROM raw_recommendations"""
+
+DIM_ASSETS_SQL = "SELECT symbol, asset_name, category FROM asset_list"
+
+# Usable trades in fact form: the input of every bar.
+USABLE_TRADES_SQL = f"""
+SELECT * FROM ({FCT_TRADES_SQL}) WHERE price IS NOT NULL AND volume IS NOT NULL"""

@@ -61,3 +61,48 @@ def quality_report(models: dict[str, DataFrame],
     parts = [model_checks(name, models[name], *checks[name]) for name in checks]
     return (reduce(DataFrame.unionByName, parts)
             .withColumn("passed", F.col("failures") == 0))
+
+
+# Reference SQL (DuckDB).
+TRADE_ID_UNIQUENESS_SQL = """
+SELECT trade_id, count(*)::BIGINT AS occurrences FROM raw_trades
+WHERE trade_id IS NOT NULL GROUP BY trade_id HAVING count(*) > 1"""
+
+TRADE_NOT_NULL_SQL = """
+SELECT 'trade_id' AS column_name, count(*) FILTER (WHERE trade_id IS NULL)::BIGINT AS null_rows
+FROM raw_trades
+UNION ALL SELECT 'symbol', count(*) FILTER (WHERE symbol IS NULL) FROM raw_trades
+UNION ALL SELECT 'price', count(*) FILTER (WHERE price IS NULL) FROM raw_trades
+UNION ALL SELECT 'volume', count(*) FILTER (WHERE volume IS NULL) FROM raw_trades
+UNION ALL SELECT 'trade_timestamp', count(*) FILTER (WHERE timestamp IS NULL) FROM raw_trades"""
+
+
+def _unique_sql(model: str, col: str, source: str) -> str:
+    return (f"SELECT '{model}' AS model, '{col}' AS column_name, 'unique' AS \"check\", "
+            f"(SELECT count(*) FROM (SELECT {col} FROM ({source}) WHERE {col} IS NOT NULL "
+            f"GROUP BY {col} HAVING count(*) > 1))::BIGINT AS failures")
+
+
+def _not_null_sql(model: str, col: str, source: str) -> str:
+    return (f"SELECT '{model}', '{col}', 'not_null', "
+            f"(SELECT count(*) FROM ({source}) WHERE {col} IS NULL)::BIGINT")
+
+
+def declared_checks_sql() -> str:
+    """All fifteen checks over the models built from their reference SQL."""
+    from tickvault.operators.advisor import MART_INVESTMENT_ADVISOR_SQL
+    from tickvault.operators.bars import MART_OHLCV_SQL
+    from tickvault.operators.models import DIM_ASSETS_SQL, FCT_TRADES_SQL, STG_TRADES_SQL
+    sources = {"stg_trades": STG_TRADES_SQL, "dim_assets": DIM_ASSETS_SQL,
+               "fct_trades": FCT_TRADES_SQL, "mart_ohlcv": MART_OHLCV_SQL,
+               "mart_investment_advisor": MART_INVESTMENT_ADVISOR_SQL}
+    parts = []
+    for model, (unique, not_null) in DECLARED_CHECKS.items():
+        parts += [_unique_sql(model, c, sources[model]) for c in unique]
+        parts += [_not_null_sql(model, c, sources[model]) for c in not_null]
+    return "\nUNION ALL ".join(parts)
+
+
+QUALITY_REPORT_SQL = f"""
+SELECT model, column_name, "check", failures, failures = 0 AS passed
+FROM ({declared_checks_sql()})"""

@@ -145,3 +145,73 @@ def trade_id_distinct_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("landed_rows"),
                  F.approx_count_distinct("trade_id", rsd).cast("double")
                  .alias("distinct_trade_ids_est")))
+
+
+# Reference SQL (DuckDB).
+ASSET_KPI_TOTALS_SQL = """
+SELECT symbol, sum(volume) AS total_volume, count(*)::BIGINT AS trade_count
+FROM raw_trades WHERE price IS NOT NULL AND volume IS NOT NULL GROUP BY symbol"""
+
+TOP_SYMBOLS_BY_TRADES_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY trade_count DESC, symbol ASC)::INTEGER AS rank,
+         symbol, trade_count, total_volume
+  FROM ({ASSET_KPI_TOTALS_SQL})) WHERE rank <= 10"""
+
+
+def _bars_sql() -> str:
+    from tickvault.operators.bars import MART_OHLCV_SQL
+    return MART_OHLCV_SQL
+
+
+CATEGORY_KPI_TOTALS_SQL = f"""
+SELECT asset_category, sum(volume) AS total_volume, sum(trade_count)::BIGINT AS trade_count,
+       count(DISTINCT symbol)::BIGINT AS symbols, count(*)::BIGINT AS bars
+FROM ({_bars_sql()}) GROUP BY asset_category"""
+
+CATEGORY_HOURLY_TOTALS_SQL = f"""
+SELECT asset_category, window_start, sum(volume) AS volume,
+       sum(trade_count)::BIGINT AS trade_count, count(DISTINCT symbol)::BIGINT AS active_symbols
+FROM ({_bars_sql()}) GROUP BY asset_category, window_start"""
+
+MOST_VOLATILE_HOURS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY relative_spread DESC, symbol ASC, window_start ASC)::INTEGER
+           AS rank,
+         symbol, window_start, relative_spread, price_spread, open, trade_count
+  FROM ({_bars_sql()})) WHERE rank <= 20"""
+
+SYMBOL_ACTIVITY_SPAN_SQL = """
+SELECT symbol, epoch_ms(min(timestamp)) AS first_trade, epoch_ms(max(timestamp)) AS last_trade,
+       count(*)::BIGINT AS trade_count,
+       count(DISTINCT date_trunc('hour', epoch_ms(timestamp)))::BIGINT AS active_hours
+FROM raw_trades WHERE price IS NOT NULL AND volume IS NOT NULL GROUP BY symbol"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(ingested_at AS DATE) AS ingest_date, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE epoch_ms(ingested_at) - timestamp > 3600000)::BIGINT AS late_rows,
+       floor(max(epoch_ms(ingested_at) - timestamp) / 1000)::BIGINT AS max_lag_seconds
+FROM raw_trades GROUP BY 1"""
+
+INGEST_VOLUME_BY_MINUTE_SQL = """
+SELECT date_trunc('minute', ingested_at) AS minute_start, count(*)::BIGINT AS landed_rows,
+       count(DISTINCT symbol)::BIGINT AS symbols,
+       count(*) FILTER (WHERE epoch_ms(ingested_at) - timestamp > 3600000)::BIGINT AS late_rows
+FROM raw_trades GROUP BY 1"""
+
+UNKNOWN_SYMBOL_REPORT_SQL = """
+SELECT t.symbol, count(*)::BIGINT AS trades, epoch_ms(min(t.timestamp)) AS first_trade,
+       epoch_ms(max(t.timestamp)) AS last_trade,
+       bool_or(upper(regexp_replace(t.symbol, '^\\s+|\\s+$', '', 'g'))
+               IN (SELECT symbol FROM asset_list))
+         AS listed_after_cleanup
+FROM raw_trades t WHERE t.symbol NOT IN (SELECT symbol FROM asset_list)
+GROUP BY t.symbol"""
+
+ANALYST_COVERAGE_GAPS_SQL = """
+SELECT s.symbol,
+       s.symbol IN (SELECT symbol FROM asset_list) AS listed,
+       s.symbol IN (SELECT symbol FROM raw_price_targets) AS has_target,
+       s.symbol IN (SELECT symbol FROM raw_recommendations) AS has_rating,
+       contains(s.symbol, ':') AS is_pair
+FROM (SELECT DISTINCT symbol FROM raw_trades WHERE price IS NOT NULL) s"""

@@ -100,8 +100,8 @@ def count_at_least(points: DataFrame, value: str, queries: DataFrame, threshold:
     cuts = sorted(set(events.approxQuantile("_v", probs, 0.001))) if buckets > 1 else []
     cut_arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
     events = events.withColumn("_bucket", F.size(F.filter(cut_arr, lambda c: c < F.col("_v"))))
-    per_bucket = (events.filter(F.col("_kind") == 0).groupBy("_bucket")
-                  .agg(F.count(F.lit(1)).alias("_n")))
+    # Points per range, for every range holding a point or a query.
+    per_bucket = events.groupBy("_bucket").agg(F.sum(1 - F.col("_kind")).alias("_n"))
     # Points in strictly higher ranges; one row per range, at most ``buckets`` rows.
     higher = per_bucket.select(
         "_bucket",
@@ -140,3 +140,48 @@ def best_asset_per_request(requests: DataFrame, advisor: DataFrame) -> DataFrame
         "top_symbol",
         M.expected_profit_3m("budget", "_top_gain").alias("top_expected_profit_3m"),
         M.shares_to_buy("budget", "_top_price").alias("top_shares_to_buy"))
+
+
+# Reference SQL (DuckDB).
+def _ranked_advisor_sql() -> str:
+    from tickvault.operators.advisor import MART_INVESTMENT_ADVISOR_SQL
+    return f"""
+SELECT *, row_number() OVER (ORDER BY estimated_gain_3m_percent DESC, symbol ASC)::INTEGER
+         AS rank
+FROM ({MART_INVESTMENT_ADVISOR_SQL})"""
+
+
+INVESTMENT_SCREENER_SQL = f"""
+SELECT rank, symbol, current_price, estimated_gain_3m_percent, consensus_rating,
+       CASE WHEN current_price = 0 THEN NULL ELSE 10000.0 / current_price END AS shares_to_buy,
+       10000.0 * (estimated_gain_3m_percent / 100.0) AS expected_profit_3m,
+       CASE WHEN estimated_gain_3m_percent >= 10.0 THEN '✅ Pass' ELSE '❌ Fail' END
+         AS meets_target
+FROM ({_ranked_advisor_sql()})"""
+
+RANK_BY_ESTIMATED_GAIN_SQL = f"""
+SELECT rank, symbol, estimated_gain_3m_percent, upside_potential_percent, consensus_rating
+FROM ({_ranked_advisor_sql()}) WHERE rank <= 10"""
+
+SCREENER_FOR_REQUESTS_SQL = f"""
+SELECT r.request_id, a.symbol, a.rank, a.estimated_gain_3m_percent,
+       CASE WHEN a.current_price = 0 THEN NULL ELSE r.budget / a.current_price END
+         AS shares_to_buy,
+       r.budget * (a.estimated_gain_3m_percent / 100.0) AS expected_profit_3m,
+       CASE WHEN r.target_pct IS NULL THEN NULL
+            WHEN a.estimated_gain_3m_percent >= r.target_pct THEN '✅ Pass'
+            ELSE '❌ Fail' END AS meets_target
+FROM screener_requests r, ({_ranked_advisor_sql()}) a"""
+
+BEST_ASSET_PER_REQUEST_SQL = f"""
+WITH a AS ({_ranked_advisor_sql()}),
+top AS (SELECT * FROM a WHERE rank = 1)
+SELECT r.request_id,
+       CASE WHEN r.target_pct IS NULL THEN NULL ELSE
+         (SELECT count(*) FROM a WHERE a.estimated_gain_3m_percent >= r.target_pct) END::BIGINT
+         AS passing_assets,
+       top.symbol AS top_symbol,
+       r.budget * (top.estimated_gain_3m_percent / 100.0) AS top_expected_profit_3m,
+       CASE WHEN top.current_price = 0 THEN NULL ELSE r.budget / top.current_price END
+         AS top_shares_to_buy
+FROM screener_requests r, top"""

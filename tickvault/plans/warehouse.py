@@ -135,3 +135,27 @@ def warehouse_refresh(spark: SparkSession, raw_trades: DataFrame, raw_price_targ
 
 def refresh_report(spark: SparkSession, result: RefreshResult) -> DataFrame:
     return spark.createDataFrame(result.rows, REPORT_SCHEMA)
+
+
+def _refresh_sql() -> str:
+    from tickvault.operators.quality import declared_checks_sql
+    return f"""
+WITH c AS (SELECT * FROM ({declared_checks_sql()}) x(model, column_name, "check", failures)),
+failed AS (SELECT DISTINCT model FROM c WHERE failures > 0),
+skip AS (
+  SELECT 'fct_trades' AS model WHERE 'stg_trades' IN (SELECT model FROM failed)
+  UNION ALL SELECT 'mart_investment_advisor'
+  WHERE 'stg_trades' IN (SELECT model FROM failed) OR 'dim_assets' IN (SELECT model FROM failed)
+  UNION ALL SELECT 'mart_ohlcv'
+  WHERE 'stg_trades' IN (SELECT model FROM failed) OR 'dim_assets' IN (SELECT model FROM failed)
+     OR 'fct_trades' IN (SELECT model FROM failed))
+SELECT model, column_name, "check",
+       CASE WHEN model IN (SELECT model FROM skip) THEN 'skipped'
+            WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status,
+       CASE WHEN model IN (SELECT model FROM skip) THEN NULL ELSE failures END::BIGINT
+         AS failures
+FROM c"""
+
+
+# Reference SQL (DuckDB): every declared check with its pass, fail or skipped status.
+WAREHOUSE_REFRESH_SQL = _refresh_sql()
