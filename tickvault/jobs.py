@@ -18,7 +18,7 @@ from tickvault.operators import bars, dedup, ingest, models, quality, reports, s
 from tickvault.operators.joins import sized_broadcast
 from tickvault.plans import history, incremental, storage, warehouse
 from tickvault.session import run_dir
-from tickvault.sources import Tables, table_path
+from tickvault.sources import Tables, spread, table_path
 from tickvault.streaming import ingest as streaming_ingest
 from tickvault.streaming import marts as streaming_marts
 
@@ -57,25 +57,25 @@ def trade_ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     table = f"{run_dir(spark, 'raw_trades')}/raw_trades"
     storage.create_table_if_absent(spark, table, schemas.RAW_TRADES)
-    written = storage.append_load(ingest.decode_trades(t.trade_frames), table, "backfill")
+    written = storage.append_load(ingest.decode_trades(spread(t.trade_frames)), table, "backfill")
     return spark.read.schema(schemas.RAW_TRADES).parquet(written)
 
 
 def trade_frame_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.frame_yield(_t(spark, data_dir).trade_frames)
+    return ingest.frame_yield(spread(_t(spark, data_dir).trade_frames))
 
 
 def trade_frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected frames and elements, written to a quarantine table with the frame text."""
     t = _t(spark, data_dir)
     table = f"{run_dir(spark, 'trade_frame_rejects')}/quarantine"
-    storage.append_load(ingest.frame_rejects(t.trade_frames), table, "backfill")
+    storage.append_load(ingest.frame_rejects(spread(t.trade_frames)), table, "backfill")
     return (spark.read.option("basePath", table).parquet(table)
             .select("frame_id", "element_index", "reason"))
 
 
 def watchlist_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    trades = ingest.decode_trades(_t(spark, data_dir).trade_frames)
+    trades = ingest.decode_trades(spread(_t(spark, data_dir).trade_frames))
     return ingest.symbol_subscription_filter(trades, WATCHLIST)
 
 
@@ -83,7 +83,7 @@ def price_target_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     table = f"{run_dir(spark, 'raw_price_targets')}/raw_price_targets"
     storage.create_table_if_absent(spark, table, schemas.RAW_PRICE_TARGETS)
-    written = storage.append_load(ingest.price_target_ingest(t.analyst_responses), table, "load")
+    written = storage.append_load(ingest.price_target_ingest(spread(t.analyst_responses)), table, "load")
     return spark.read.schema(schemas.RAW_PRICE_TARGETS).parquet(written)
 
 
@@ -91,7 +91,7 @@ def recommendation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     table = f"{run_dir(spark, 'raw_recommendations')}/raw_recommendations"
     storage.create_table_if_absent(spark, table, schemas.RAW_RECOMMENDATIONS)
-    written = storage.append_load(ingest.recommendation_ingest(t.analyst_responses), table,
+    written = storage.append_load(ingest.recommendation_ingest(spread(t.analyst_responses)), table,
                                   "load")
     return spark.read.schema(schemas.RAW_RECOMMENDATIONS).parquet(written)
 
@@ -106,7 +106,7 @@ def analyst_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.create_table_if_absent(spark, f"{root}/raw_price_targets", schemas.RAW_PRICE_TARGETS)
     storage.create_table_if_absent(spark, f"{root}/raw_recommendations",
                                    schemas.RAW_RECOMMENDATIONS)
-    decoded = ingest.analyst_decoded(t.analyst_responses)
+    decoded = ingest.analyst_decoded(spread(t.analyst_responses))
     decoded.write.mode("overwrite").parquet(f"{root}/decoded")
     decoded = spark.read.parquet(f"{root}/decoded")
     storage.append_load(ingest.price_targets_from(decoded), f"{root}/raw_price_targets", "load")

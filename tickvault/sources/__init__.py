@@ -1,5 +1,5 @@
 """Readers for landed tables (batch) and landed files (streams)."""
 
-from tickvault.sources.tables import Tables, raw_table_scan, seed_csv_load, table_path
+from tickvault.sources.tables import Tables, raw_table_scan, seed_csv_load, spread, table_path
 
-__all__ = ["Tables", "raw_table_scan", "seed_csv_load", "table_path"]
+__all__ = ["Tables", "raw_table_scan", "seed_csv_load", "spread", "table_path"]

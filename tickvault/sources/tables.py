@@ -33,6 +33,17 @@ def seed_csv_load(spark: SparkSession, path: str) -> DataFrame:
             .schema(schemas.ASSET_LIST).csv(path))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a landed input over all cores when it arrives in fewer
+    partitions than that (one small file), before row-local parsing work.
+    Inputs already split into enough partitions are left alone, so a large
+    many-file input is never shuffled."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 class Tables:
     """Lazy access to the landed tables under one root folder."""
 
