@@ -59,16 +59,34 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str,
         df.write.mode("overwrite").parquet(version)
     if check is not None:
         check(spark.read.parquet(version))
-    spark.createDataFrame([(version,)], "path string").coalesce(1) \
-        .write.mode("overwrite").text(f"{root}/{CURRENT_POINTER}")
+    _write_pointer(spark, f"{root}/{CURRENT_POINTER}", version)
     return version
 
 
+def _write_pointer(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a one-line pointer file: written beside it, then renamed over it."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(hpath):
+        fs.delete(hpath, False)
+    fs.rename(tmp, hpath)
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
-    if not path_exists(spark, f"{root}/{CURRENT_POINTER}"):
+    fs, hpath = _fs(spark, f"{root}/{CURRENT_POINTER}")
+    if not fs.exists(hpath):
         return None
-    rows = spark.read.text(f"{root}/{CURRENT_POINTER}").take(1)
-    return rows[0][0] if rows else None
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    return line.strip() if line else None
 
 
 def read_published(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:

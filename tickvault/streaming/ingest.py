@@ -1,7 +1,9 @@
 """Streaming ingest of tick-feed frames and analyst responses.
 
 Frames are decoded by exactly the same expressions as the batch backfill
-(``operators.ingest``).  Each micro-batch is written by ``foreachBatch`` into
+(``operators.ingest``), inside ``foreachBatch`` so a micro-batch that arrived
+as a single file can first be spread over all cores.  Each micro-batch is
+written into
 its own ``load_id=stream-<batch>`` folder of the raw table, with overwrite
 scoped to that folder.  Spark logs a batch's source offsets before running
 it, so after a crash the restarted query replays exactly the unfinished batch
@@ -25,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault import schemas
 from tickvault.operators import ingest
 from tickvault.plans import storage
+from tickvault.sources.tables import spread
 from tickvault.streaming.sources import landed_stream
 
 log = logging.getLogger(__name__)
@@ -74,14 +77,15 @@ def start_trade_ingest(spark: SparkSession, frames_path: str, table: str, checkp
     id before each write (used to inject failures in tests)."""
     storage.create_table_if_absent(spark, table, schemas.RAW_TRADES)
     frames = landed_stream(spark, frames_path, schemas.TRADE_FRAMES, max_files_per_trigger)
-    trades = ingest.decode_trades(frames, trade_id=trade_id, now=now)
 
     def write(df: DataFrame, batch_id: int) -> None:
         if before_write is not None:
             before_write(batch_id)
-        storage.append_load(df, table, f"stream-{batch_id:012d}")
+        trades = ingest.decode_trades(spread(df), trade_id=trade_id, now=now)
+        storage.append_load(trades, table, f"stream-{batch_id:012d}")
 
-    return _start(trades, write, checkpoint, available_now, processing_time, name)
+    return _start(frames.select("value"), write, checkpoint, available_now, processing_time,
+                  name)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -98,24 +102,25 @@ def start_analyst_ingest(spark: SparkSession, responses_path: str, root: str, ch
     """Append accepted analyst rows to ``root``'s two raw tables as responses land,
     and record rows written per response in ``root/ingest_report``.
 
-    Each micro-batch is decoded once and cached for its three writes."""
+    Each micro-batch is decoded once and cached (in executor memory, not the
+    driver) for its three writes."""
     storage.create_table_if_absent(spark, f"{root}/raw_price_targets", schemas.RAW_PRICE_TARGETS)
     storage.create_table_if_absent(spark, f"{root}/raw_recommendations",
                                    schemas.RAW_RECOMMENDATIONS)
     responses = landed_stream(spark, responses_path, schemas.ANALYST_RESPONSES,
                               max_files_per_trigger)
-    decoded = ingest.analyst_decoded(responses)
 
     def write(df: DataFrame, batch_id: int) -> None:
         load = f"stream-{batch_id:012d}"
-        df.persist()
+        decoded = ingest.analyst_decoded(spread(df)).persist()
         try:
-            storage.append_load(ingest.price_targets_from(df, now), f"{root}/raw_price_targets", load)
-            storage.append_load(ingest.recommendations_from(df, now),
+            storage.append_load(ingest.price_targets_from(decoded, now),
+                                f"{root}/raw_price_targets", load)
+            storage.append_load(ingest.recommendations_from(decoded, now),
                                 f"{root}/raw_recommendations", load)
-            storage.append_load(df.select("response_id", "endpoint", "rows_written"),
+            storage.append_load(decoded.select("response_id", "endpoint", "rows_written"),
                                 f"{root}/ingest_report", load)
         finally:
-            df.unpersist()
+            decoded.unpersist()
 
-    return _start(decoded, write, checkpoint, available_now, processing_time, name)
+    return _start(responses, write, checkpoint, available_now, processing_time, name)
