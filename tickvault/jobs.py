@@ -8,11 +8,13 @@ what they wrote, read back; the others return the computed DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import schemas
-from tickvault.functions.timefn import hour_bucket
+from tickvault.functions.timefn import HOUR_MS, hour_bucket
 from tickvault.operators import advisor as adv
 from tickvault.operators import bars, dedup, ingest, models, quality, reports, screener
 from tickvault.operators.joins import sized_broadcast
@@ -41,6 +43,13 @@ def _cutover():
     return F.to_timestamp(F.lit(CUTOVER))
 
 
+def _cutover_ms() -> int:
+    """The cut-over as epoch milliseconds, for filters on the raw trade time
+    column (which reach the Parquet scan; filters on derived columns do not)."""
+    return int(dt.datetime.strptime(CUTOVER, "%Y-%m-%d %H:%M:%S")
+               .replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
 def _fact(t: Tables) -> DataFrame:
     return models.fct_trades(models.stg_trades(t.raw_trades))
 
@@ -266,20 +275,29 @@ def symbol_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_trade_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars before the cut-over that trades landing later change, upserted into
-    the bar table built before the cut-over."""
+    the bar table built before the cut-over.
+
+    Only trades timed before the cut-over can belong to an earlier hour, so the
+    scan is limited to them (a filter on the raw time column, pushed into the
+    Parquet reader); one aggregate then counts each bar's trades landed before
+    and from the cut-over, and a bar is restated when any landed later."""
     t = _t(spark, data_dir)
-    fact = _fact(t)
-    # Only trades before the cut-over can belong to an earlier hour's bar.
-    early = fact.filter(F.col("trade_timestamp") < _cutover())
+    early = models.fct_trades(models.stg_trades(
+        t.raw_trades.filter(F.col("timestamp") < F.lit(_cutover_ms()))))
     extra = [F.count_if(F.col("ingested_at") < _cutover()).alias("old_trade_count"),
              F.count_if(F.col("ingested_at") >= _cutover()).alias("_new")]
-    restated = (bars.ohlcv(early, hour_bucket("trade_timestamp"), extra=extra)
-                .filter(F.col("_new") > 0))
-    root = f"{run_dir(spark, 'mart_ohlcv')}/mart_ohlcv_log"
-    old_bars = bars.mart_ohlcv(fact.filter(F.col("ingested_at") < _cutover()), t.asset_list)
+    run = run_dir(spark, "late_trade_restatement")
+    # Written once to the shared folder; the upsert and the report both read it.
+    (bars.ohlcv(early, hour_bucket("trade_timestamp"), extra=extra)
+     .filter(F.col("_new") > 0).drop("_new").write.parquet(f"{run}/restated"))
+    restated = spark.read.parquet(f"{run}/restated")
+    root = f"{run}/mart_ohlcv_log"
+    old_bars = bars.mart_ohlcv(
+        models.fct_trades(models.stg_trades(t.raw_trades.filter(F.col("ingested_at") < _cutover()))),
+        t.asset_list)
     storage.write_changes(old_bars, root, 0)
-    storage.write_changes(bars.finish_hourly(restated.drop("old_trade_count", "_new"),
-                                             t.asset_list), root, 1)
+    storage.write_changes(bars.finish_hourly(restated.drop("old_trade_count"), t.asset_list),
+                          root, 1)
     return restated.select("symbol", "window_start", "old_trade_count",
                            F.col("trade_count").alias("new_trade_count"),
                            F.col("open").alias("new_open"), F.col("close").alias("new_close"),
@@ -289,27 +307,29 @@ def late_trade_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def touched_bar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute only the hourly bars that trades landed from the cut-over touch.
 
-    The touched (symbol, hour) keys come from the new trades alone; the scan of
-    older trades is narrowed to the touched hours' time range (a pushed-down
-    filter) and to the touched keys (a semi join with a size-checked key set)."""
+    The touched (symbol, hour) keys come from the new trades alone (a pushed
+    ``ingested_at`` filter).  The scan of all trades is then narrowed to the
+    touched hours' time range (a pushed filter on the raw time column) and to
+    the touched keys (a semi join with a size-checked key set)."""
     t = _t(spark, data_dir)
-    fact = models.usable_trades(_fact(t))
-    new = fact.filter(F.col("ingested_at") >= _cutover())
+    raw = t.raw_trades
+    new = models.usable_trades(models.fct_trades(models.stg_trades(
+        raw.filter(F.col("ingested_at") >= _cutover()))))
     touched = new.select("symbol", hour_bucket("trade_timestamp").alias("window_start")).distinct()
-    span = touched.agg(F.unix_micros(F.min("window_start")).alias("lo"),
-                       F.unix_micros(F.max("window_start")).alias("hi")).first()
+    span = touched.agg(F.unix_millis(F.min("window_start")).alias("lo"),
+                       F.unix_millis(F.max("window_start")).alias("hi")).first()
     if span["lo"] is None:
-        return spark.createDataFrame([], bars.mart_ohlcv(fact, t.asset_list).schema)
-    hour_us = 3_600_000_000
-    in_span = fact.filter((F.col("trade_timestamp") >= F.timestamp_micros(F.lit(span["lo"])))
-                          & (F.col("trade_timestamp") < F.timestamp_micros(F.lit(span["hi"] + hour_us))))
-    keyed = in_span.withColumn("window_start", hour_bucket("trade_timestamp")) \
-        .join(sized_broadcast(touched), ["symbol", "window_start"], "left_semi")
+        return spark.createDataFrame([], bars.mart_ohlcv(_fact(t), t.asset_list).schema)
+    in_span = raw.filter((F.col("timestamp") >= F.lit(span["lo"]))
+                         & (F.col("timestamp") < F.lit(span["hi"] + HOUR_MS)))
+    keyed = (models.usable_trades(models.fct_trades(models.stg_trades(in_span)))
+             .withColumn("window_start", hour_bucket("trade_timestamp"))
+             .join(sized_broadcast(touched), ["symbol", "window_start"], "left_semi"))
     refreshed = bars.finish_hourly(
         keyed.groupBy("symbol", "window_start").agg(*bars.bar_aggregates()), t.asset_list)
     root = f"{run_dir(spark, 'mart_ohlcv')}/mart_ohlcv_log"
-    storage.write_changes(bars.mart_ohlcv(fact.filter(F.col("ingested_at") < _cutover()),
-                                          t.asset_list), root, 0)
+    before = models.fct_trades(models.stg_trades(raw.filter(F.col("ingested_at") < _cutover())))
+    storage.write_changes(bars.mart_ohlcv(before, t.asset_list), root, 0)
     storage.write_changes(refreshed, root, 1)
     return spark.read.parquet(f"{root}/batch={1:012d}")
 

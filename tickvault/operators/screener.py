@@ -28,17 +28,57 @@ BEST_ASSET_COLUMNS = ["request_id", "passing_assets", "top_symbol", "top_expecte
                       "top_shares_to_buy"]
 
 
-def ranked(df: DataFrame, order=None, name: str = "rank") -> DataFrame:
-    """Number every row 1..n by ``order`` (estimated gain desc, symbol asc)."""
-    w = Window.orderBy(*(order or gain_order()))
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+def _value_cuts(df: DataFrame, value: str, buckets: int) -> list[float]:
+    """Approximate quantile cut points of ``value``; only these few numbers
+    reach the driver."""
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    return sorted(set(df.approxQuantile(value, probs, 0.001)))
+
+
+def _bucket_of(value: str, cuts: list[float]):
+    """Range number of ``value``: how many cut points lie below it.  Equal
+    values always share a range, and ranges follow value order."""
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + F.when(F.col(value) > F.lit(float(c)), 1).otherwise(0)
+    return bucket
+
+
+def ranked(df: DataFrame, value: str = "estimated_gain_3m_percent", tiebreak: str = "symbol",
+           name: str = "rank", buckets: int = 32) -> DataFrame:
+    """Number rows 1..n by ``value`` descending, then ``tiebreak`` ascending.
+
+    Distributed: rows are cut into value ranges at approximate quantiles; each
+    range is numbered by its own window (one task per range), and the number of
+    rows in all higher ranges is added from a per-range count (at most
+    ``buckets`` rows).  ``value`` must not be null."""
+    cuts = _value_cuts(df, value, buckets)
+    with_bucket = df.withColumn("_bucket", _bucket_of(value, cuts))
+    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy(F.col("_bucket").desc())
+                                    .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_bucket").orderBy(F.col(value).desc(), F.col(tiebreak).asc())
+    return (with_bucket.withColumn("_local", F.row_number().over(local))
+            .join(F.broadcast(offsets), "_bucket")
+            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+            .drop("_bucket", "_local", "_offset"))
+
+
+def _number(df: DataFrame, order, name: str) -> DataFrame:
+    """Number an already small DataFrame (at most k rows) by ``order``."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_k(df: DataFrame, k: int, order=None, name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with their position; a distributed
     take-ordered limit, then numbering of at most k rows."""
     order = order or gain_order()
-    return ranked(df.orderBy(*order).limit(k), order, name)
+    return _number(df.orderBy(*order).limit(k), order, name)
 
 
 def rank_by_estimated_gain(advisor: DataFrame, k: int | None = 10) -> DataFrame:
@@ -92,15 +132,16 @@ def count_at_least(points: DataFrame, value: str, queries: DataFrame, threshold:
     before a query of the same value, so ties count as passing.
     Returns ``key`` and ``count`` (null when the threshold is null).
     """
-    pts = points.select(F.col(value).cast("double").alias("_v"), F.lit(0).alias("_kind"),
-                        F.lit(None).cast(queries.schema[key].dataType).alias(key))
-    qs = queries.select(F.col(threshold).cast("double").alias("_v"), F.lit(1).alias("_kind"), key)
-    events = pts.unionByName(qs).filter(F.col("_v").isNotNull())
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(events.approxQuantile("_v", probs, 0.001))) if buckets > 1 else []
-    cut_arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    events = events.withColumn("_bucket", F.size(F.filter(cut_arr, lambda c: c < F.col("_v"))))
-    # Points per range, for every range holding a point or a query.
+    pts = points.select(F.col(value).cast("double").alias("_v"), F.lit(0).alias("_kind"))
+    # Each distinct threshold is counted once, so a popular target value does
+    # not pile up in one range; requests get their count back by equi-join.
+    thresholds = (queries.select(F.col(threshold).cast("double").alias("_v"))
+                  .filter(F.col("_v").isNotNull()).distinct()
+                  .withColumn("_kind", F.lit(1)))
+    events = pts.unionByName(thresholds).filter(F.col("_v").isNotNull())
+    cuts = _value_cuts(events, "_v", buckets)
+    events = events.withColumn("_bucket", _bucket_of("_v", cuts))
+    # Points per range, for every range holding a point or a threshold.
     per_bucket = events.groupBy("_bucket").agg(F.sum(1 - F.col("_kind")).alias("_n"))
     # Points in strictly higher ranges; one row per range, at most ``buckets`` rows.
     higher = per_bucket.select(
@@ -113,9 +154,11 @@ def count_at_least(points: DataFrame, value: str, queries: DataFrame, threshold:
     local = events.withColumn("_local", F.sum(1 - F.col("_kind")).over(within)) \
         .filter(F.col("_kind") == 1)
     counted = (local.join(F.broadcast(higher), "_bucket", "left")
-               .select(key, (F.col("_local") + F.coalesce("_above", F.lit(0)))
-                       .cast("bigint").alias("count")))
-    return queries.select(key).join(counted, key, "left")
+               .select(F.col("_v").alias("_t"),
+                       (F.col("_local") + F.coalesce("_above", F.lit(0))).cast("bigint")
+                       .alias("count")))
+    keyed = queries.select(key, F.col(threshold).cast("double").alias("_t"))
+    return keyed.join(sized_broadcast(counted), "_t", "left").select(key, "count")
 
 
 def best_asset_per_request(requests: DataFrame, advisor: DataFrame) -> DataFrame:
