@@ -59,6 +59,17 @@ def _advisor(t: Tables) -> DataFrame:
                                        t.raw_price_targets, t.raw_recommendations)
 
 
+def _written_advisor(spark: SparkSession, t: Tables) -> DataFrame:
+    """The advisor written once to the shared folder and read back.
+
+    The screener passes over the advisor several times (range cut points,
+    ranking, the top asset); reading a written per-symbol table keeps each pass
+    from rebuilding it from the raw trades."""
+    path = f"{run_dir(spark, 'mart_investment_advisor')}/advisor"
+    _advisor(t).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ----------------------------------------------------------------------- ingest
 
 def trade_ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,7 +376,8 @@ def daily_advisor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investment_screener(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screener.investment_screener(_advisor(_t(spark, data_dir)), SCREENER_BUDGET,
+    t = _t(spark, data_dir)
+    return screener.investment_screener(_written_advisor(spark, t), SCREENER_BUDGET,
                                         SCREENER_TARGET_PCT)
 
 
@@ -375,12 +387,12 @@ def rank_by_estimated_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screener_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return screener.screener_for_requests(t.screener_requests, _advisor(t))
+    return screener.screener_for_requests(t.screener_requests, _written_advisor(spark, t))
 
 
 def best_asset_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return screener.best_asset_per_request(t.screener_requests, _advisor(t))
+    return screener.best_asset_per_request(t.screener_requests, _written_advisor(spark, t))
 
 
 # ----------------------------------------------------------------------- quality
