@@ -141,8 +141,7 @@ def analyst_response_status_summary(spark: SparkSession, data_dir: str) -> DataF
 def raw_tables_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create absent raw tables (none are absent here) and report their sizes."""
     t = _t(spark, data_dir)
-    for name, schema in schemas.RAW_TABLES.items():
-        storage.create_table_if_absent(spark, table_path(data_dir, name), schema)
+    storage.raw_tables_init(spark, data_dir, schemas.RAW_TABLES)
     parts = [getattr(t, name).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count",
                      F.lit(len(schema.fields)).alias("column_count"))
@@ -156,20 +155,19 @@ def raw_tables_init(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- models
 
 def stg_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    models.stg_trades(_t(spark, data_dir).raw_trades).createOrReplaceTempView("stg_trades")
-    return spark.table("stg_trades")
+    return storage.materialize_view(models.stg_trades(_t(spark, data_dir).raw_trades),
+                                    "stg_trades")
 
 
 def stg_price_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    models.stg_price_targets(_t(spark, data_dir).raw_price_targets) \
-        .createOrReplaceTempView("stg_price_targets")
-    return spark.table("stg_price_targets")
+    return storage.materialize_view(
+        models.stg_price_targets(_t(spark, data_dir).raw_price_targets), "stg_price_targets")
 
 
 def stg_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    models.stg_recommendations(_t(spark, data_dir).raw_recommendations) \
-        .createOrReplaceTempView("stg_recommendations")
-    return spark.table("stg_recommendations")
+    return storage.materialize_view(
+        models.stg_recommendations(_t(spark, data_dir).raw_recommendations),
+        "stg_recommendations")
 
 
 def dim_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +227,7 @@ def raw_trades_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_trades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _t(spark, data_dir).raw_trades.limit(10)
+    return storage.table_preview(_t(spark, data_dir).raw_trades, 10)
 
 
 # ----------------------------------------------------------------------- bars

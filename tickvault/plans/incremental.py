@@ -48,7 +48,7 @@ def micros(us: int):
     return F.timestamp_micros(F.lit(us))
 
 
-def select_new(stg: DataFrame, fact: DataFrame, safe: bool = False,
+def high_watermark_filter(stg: DataFrame, fact: DataFrame, safe: bool = False,
                mark: int | None = None) -> DataFrame:
     """Staged trades, in fact form, that a load appends to ``fact``."""
     mark = high_water_mark(fact) if mark is None else mark
@@ -72,7 +72,7 @@ def load_incremental(spark: SparkSession, stg: DataFrame, fact_path: str, load_i
         mode_path = storage.append_load(new, fact_path, load_id)
     else:
         fact = storage.read_appendable(spark, fact_path, schemas.FCT_TRADES)
-        new = select_new(stg, fact, safe)
+        new = high_watermark_filter(stg, fact, safe)
         mode_path = storage.append_load(new, fact_path, load_id)
     return spark.read.schema(schemas.FCT_TRADES).parquet(mode_path)
 

@@ -97,6 +97,17 @@ def read_published(spark: SparkSession, root: str, schema: StructType | None = N
     return reader.parquet(version)
 
 
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a staging model as a view that can be queried in SQL by name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def table_preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """Any ``n`` rows of a table (the first ``n`` by ``order_by`` when given)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 # ------------------------------------------------------------------ appendable tables
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: StructType) -> bool:
@@ -108,6 +119,13 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: StructType) -
     return True
 
 
+def raw_tables_init(spark: SparkSession, root: str, tables: dict[str, StructType]) -> dict[str, bool]:
+    """Create each absent raw table ``<root>/<name>.parquet`` with its declared
+    schema; existing tables and their rows are kept.  Returns which were created."""
+    return {name: create_table_if_absent(spark, f"{root}/{name}.parquet", schema)
+            for name, schema in tables.items()}
+
+
 def append_load(df: DataFrame, path: str, load_id: str) -> str:
     """Write one load (a batch backfill or a micro-batch) into its own folder.
 

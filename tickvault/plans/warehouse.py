@@ -99,9 +99,10 @@ def warehouse_refresh(spark: SparkSession, raw_trades: DataFrame, raw_price_targ
 
     # Staging views, queryable in SQL; checked before anything built on them.
     stg = models.stg_trades(raw_trades)
-    stg.createOrReplaceTempView("stg_trades")
-    models.stg_price_targets(raw_price_targets).createOrReplaceTempView("stg_price_targets")
-    models.stg_recommendations(raw_recommendations).createOrReplaceTempView("stg_recommendations")
+    storage.materialize_view(stg, "stg_trades")
+    storage.materialize_view(models.stg_price_targets(raw_price_targets), "stg_price_targets")
+    storage.materialize_view(models.stg_recommendations(raw_recommendations),
+                             "stg_recommendations")
     record("stg_trades", _run_checks("stg_trades", stg))
 
     # Trade fact: incremental append of newly landed trades.

@@ -28,7 +28,7 @@ from tickvault import schemas
 from tickvault.operators import ingest
 from tickvault.plans import storage
 from tickvault.sources.tables import spread
-from tickvault.streaming.sources import landed_stream
+from tickvault.streaming.sources import landed_stream, trade_frame_stream
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def start_trade_ingest(spark: SparkSession, frames_path: str, table: str, checkp
     existing rows are kept.  ``before_write`` is a hook called with the batch
     id before each write (used to inject failures in tests)."""
     storage.create_table_if_absent(spark, table, schemas.RAW_TRADES)
-    frames = landed_stream(spark, frames_path, schemas.TRADE_FRAMES, max_files_per_trigger)
+    frames = trade_frame_stream(spark, frames_path, max_files_per_trigger)
 
     def write(df: DataFrame, batch_id: int) -> None:
         if before_write is not None:

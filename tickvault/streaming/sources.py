@@ -12,6 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickvault import schemas
 from tickvault.plans.storage import _fs
 from tickvault.session import pin_utc
 
@@ -36,3 +37,9 @@ def landed_stream(spark: SparkSession, path: str, schema: StructType,
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source)
+
+
+def trade_frame_stream(spark: SparkSession, path: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed tick-feed frames (one frame text per row) as an unbounded stream."""
+    return landed_stream(spark, path, schemas.TRADE_FRAMES, max_files_per_trigger)
