@@ -88,3 +88,18 @@ def test_analyst_stream_equals_batch(spark, sf001, scratch):
     batch_r = jobs.recommendation_ingest(spark, sf001)
     assert Counter(tuple(r) for r in streamed_r.select(rec_cols).collect()) == \
         Counter(tuple(r) for r in batch_r.select(rec_cols).collect())
+
+
+def test_change_log_compaction(spark, scratch):
+    schema = "symbol string, total_volume double, trade_count bigint"
+    root = f"{scratch}/kpis"
+    storage.write_changes(spark.createDataFrame([("A", 1.0, 1), ("B", 2.0, 2)], schema), root, 0)
+    storage.write_changes(spark.createDataFrame([("A", 5.0, 3)], schema), root, 1)
+    st = spark.createDataFrame([], schema).schema
+    before = sorted(tuple(r) for r in storage.read_latest(spark, root, ["symbol"], st).collect())
+    assert before == [("A", 5.0, 3), ("B", 2.0, 2)]
+    storage.compact_changes(spark, root, ["symbol"], st)
+    assert sorted(tuple(r) for r in storage.read_latest(spark, root, ["symbol"], st).collect()) == before
+    storage.write_changes(spark.createDataFrame([("B", 9.0, 4), ("C", 1.0, 1)], schema), root, 2)
+    after = sorted(tuple(r) for r in storage.read_latest(spark, root, ["symbol"], st).collect())
+    assert after == [("A", 5.0, 3), ("B", 9.0, 4), ("C", 1.0, 1)]

@@ -516,8 +516,7 @@ def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_twice(lambda: streaming_marts.start_latest_price_stream(
         spark, table_path(data_dir, "raw_trades"), f"{root}/latest_price",
         f"{root}/_checkpoint", available_now=True))
-    return storage.read_latest(spark, f"{root}/latest_price", ["symbol"],
-                               _schema(streaming_marts.LATEST_PRICE_SCHEMA))
+    return streaming_marts.read_latest_prices(spark, f"{root}/latest_price")
 
 
 def asset_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,8 +524,7 @@ def asset_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_twice(lambda: streaming_marts.start_asset_kpi_stream(
         spark, table_path(data_dir, "raw_trades"), f"{root}/asset_kpis",
         f"{root}/_checkpoint", available_now=True))
-    return storage.read_latest(spark, f"{root}/asset_kpis", ["symbol"],
-                               _schema(streaming_marts.KPI_SCHEMA))
+    return streaming_marts.read_asset_kpis(spark, f"{root}/asset_kpis")
 
 
 def raw_trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -538,11 +536,6 @@ def raw_trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_appendable(spark, table, schemas.RAW_TRADES)
 
 
-def _schema(ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-    return _parse_datatype_string(ddl)
-
-
 # ----------------------------------------------------------------------- reference SQL
 # DuckDB SQL stating what the jobs defined in this module return.
 

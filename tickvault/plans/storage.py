@@ -76,8 +76,8 @@ def _write_pointer(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, hpath)
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    fs, hpath = _fs(spark, f"{root}/{CURRENT_POINTER}")
+def current_version(spark: SparkSession, root: str, pointer: str = CURRENT_POINTER) -> str | None:
+    fs, hpath = _fs(spark, f"{root}/{pointer}")
     if not fs.exists(hpath):
         return None
     jvm = spark.sparkContext._jvm
@@ -150,20 +150,61 @@ def write_changes(df: DataFrame, root: str, batch: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch={batch:012d}")
 
 
+BASE_POINTER = "_base"
+
+
+def _base(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    """The compacted base of a change log: (folder, last batch it covers)."""
+    line = current_version(spark, root, BASE_POINTER)
+    if not line:
+        return None
+    path, batch = line.rsplit(",", 1)
+    return path, int(batch)
+
+
 def read_latest(spark: SparkSession, root: str, keys: list[str],
                 schema: StructType) -> DataFrame:
-    """Current table of a change log: per key, the row of the highest batch."""
+    """Current table of a change log: per key, the row of the highest batch.
+
+    Reads the compacted base (if any) and only the batches after it; the
+    batch filter prunes older folders before any file is opened."""
+    values = [f.name for f in schema.fields if f.name not in keys]
+    base = _base(spark, root)
     try:
         log = spark.read.option("basePath", root).parquet(root)
+        log = log.select(*schema.fieldNames(), F.col("batch").cast("long").alias("batch"))
+        if base is not None:
+            log = log.filter(F.col("batch") > F.lit(base[1]))
     except AnalysisException:
+        log = None
+    if base is not None:
+        snap = (spark.read.schema(schema).parquet(base[0])
+                .withColumn("batch", F.lit(base[1]).cast("long")))
+        log = snap if log is None else snap.unionByName(log)
+    if log is None:
         return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
     best = F.max_by(F.struct(*values), F.col("batch")).alias("_row")
     return (log.groupBy(*keys).agg(best)
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
             .select(*schema.fieldNames()))
 
 
+def compact_changes(spark: SparkSession, root: str, keys: list[str],
+                    schema: StructType) -> str | None:
+    """Fold a change log into a new base snapshot covering every batch so far.
+
+    The snapshot is written first and the base pointer moved after, so readers
+    see either the old or the new base, never a partial one."""
+    upto = latest_batch(spark, root)
+    if upto < 0:
+        return None
+    current = read_latest(spark, root, keys, schema)
+    path = f"{root}/_compacted-{upto:012d}-{uuid.uuid4().hex[:8]}"
+    current.write.parquet(path)
+    _write_pointer(spark, f"{root}/{BASE_POINTER}", f"{path},{upto}")
+    return path
+
+
 def latest_batch(spark: SparkSession, root: str) -> int:
     """Highest batch number in a change log, or -1 when it is empty.  Read from
     the folder listing, not the data."""

@@ -24,13 +24,21 @@ from tickvault.streaming.ingest import DEFAULT_MAX_FILES, DEFAULT_TRIGGER, _star
 from tickvault.streaming.sources import landed_stream
 
 BAR_KEYS = ["symbol", "window_start"]
+COMPACT_EVERY = 100  # fold a change log into a new base every this many batches
+
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def _ensure_state_store(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless another store was chosen: the marts
+    keep one state row per bar, symbol or trade id without expiry, more than
+    the default in-memory store should hold.  A restarted query keeps the store
+    recorded in its checkpoint."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state."
-                            "RocksDBStateStoreProvider")
+    if spark.conf.get(key) in (None, "", _IN_MEMORY):
+        spark.conf.set(key, _ROCKSDB)
 
 
 def _trades(spark: SparkSession, trades_path: str, max_files: int) -> DataFrame:
@@ -38,24 +46,29 @@ def _trades(spark: SparkSession, trades_path: str, max_files: int) -> DataFrame:
     return landed_stream(spark, trades_path, schemas.RAW_TRADES, max_files)
 
 
-def _upsert_into(root: str, finish=None):
+def _upsert_into(root: str, finish=None, keys: list[str] | None = None,
+                 schema: T.StructType | None = None, compact_every: int | None = COMPACT_EVERY):
     def write(df: DataFrame, batch_id: int) -> None:
         storage.write_changes(finish(df) if finish else df, root, batch_id)
+        if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
+            storage.compact_changes(df.sparkSession, root, keys, schema)
     return write
 
 
 def start_bars_stream(spark: SparkSession, trades_path: str, assets: DataFrame, root: str,
                       checkpoint: str, available_now: bool = False,
                       processing_time: str = DEFAULT_TRIGGER,
-                      max_files_per_trigger: int = DEFAULT_MAX_FILES) -> StreamingQuery:
+                      max_files_per_trigger: int = DEFAULT_MAX_FILES,
+                      compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep hourly bars current; changed bars are upserted by (symbol, window_start)."""
     fact = models.fct_trades(models.stg_trades(_trades(spark, trades_path, max_files_per_trigger)))
     changed = (models.usable_trades(fact)
                .groupBy("symbol", hour_bucket("trade_timestamp").alias("window_start"))
                .agg(*bars.bar_aggregates()))
     dim = sized_broadcast(assets)
-    return _start_update(changed, _upsert_into(root, lambda df: bars.finish_hourly(df, dim)),
-                         checkpoint, available_now, processing_time)
+    write = _upsert_into(root, lambda df: bars.finish_hourly(df, dim), BAR_KEYS, _BAR_SCHEMA,
+                         compact_every)
+    return _start_update(changed, write, checkpoint, available_now, processing_time)
 
 
 def _start_update(df: DataFrame, write, checkpoint: str, available_now: bool,
@@ -81,6 +94,18 @@ LATEST_PRICE_SCHEMA = "symbol string, current_price double, last_trade_timestamp
 KPI_SCHEMA = "symbol string, total_volume double, trade_count bigint"
 
 
+def _ddl(ddl: str) -> T.StructType:
+    return T._parse_datatype_string(ddl)
+
+
+def read_latest_prices(spark: SparkSession, root: str) -> DataFrame:
+    return storage.read_latest(spark, root, ["symbol"], _ddl(LATEST_PRICE_SCHEMA))
+
+
+def read_asset_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return storage.read_latest(spark, root, ["symbol"], _ddl(KPI_SCHEMA))
+
+
 def start_latest_price_stream(spark: SparkSession, trades_path: str, root: str, checkpoint: str,
                               available_now: bool = False, processing_time: str = DEFAULT_TRIGGER,
                               max_files_per_trigger: int = DEFAULT_MAX_FILES) -> StreamingQuery:
@@ -91,7 +116,8 @@ def start_latest_price_stream(spark: SparkSession, trades_path: str, root: str,
     changed = trades.groupBy("symbol").agg(best).select(
         "symbol", F.col("_best.p").alias("current_price"),
         F.timestamp_millis(F.col("_best.t")).alias("last_trade_timestamp"))
-    return _start_update(changed, _upsert_into(root), checkpoint, available_now, processing_time)
+    write = _upsert_into(root, keys=["symbol"], schema=_ddl(LATEST_PRICE_SCHEMA))
+    return _start_update(changed, write, checkpoint, available_now, processing_time)
 
 
 def start_asset_kpi_stream(spark: SparkSession, trades_path: str, root: str, checkpoint: str,
@@ -101,7 +127,8 @@ def start_asset_kpi_stream(spark: SparkSession, trades_path: str, root: str, che
     trades = models.usable_trades(_trades(spark, trades_path, max_files_per_trigger))
     changed = trades.groupBy("symbol").agg(F.sum("volume").alias("total_volume"),
                                            F.count(F.lit(1)).alias("trade_count"))
-    return _start_update(changed, _upsert_into(root), checkpoint, available_now, processing_time)
+    write = _upsert_into(root, keys=["symbol"], schema=_ddl(KPI_SCHEMA))
+    return _start_update(changed, write, checkpoint, available_now, processing_time)
 
 
 def start_dedup_stream(spark: SparkSession, trades_path: str, table: str, checkpoint: str,
