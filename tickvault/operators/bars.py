@@ -92,10 +92,8 @@ def bar_consistency(bars: DataFrame, fact: DataFrame) -> DataFrame:
     summary = bars.agg(F.count(F.lit(1)).alias("bars"),
                        F.count_if(F.coalesce(bad, F.lit(True))).alias("bad_bars"),
                        F.coalesce(F.sum("trade_count"), F.lit(0)).cast("bigint").alias("bar_trades"))
-    facts = usable_trades(fact).agg(F.count(F.lit(1)).alias("fact_trades"))
-    # Both sides are global aggregates of exactly one row each.
-    one = F.lit(1).alias("_one")
-    return summary.select("*", one).join(facts.select("*", one), "_one").drop("_one")
+    fact_trades = usable_trades(fact).count()
+    return summary.withColumn("fact_trades", F.lit(fact_trades).cast("bigint"))
 
 
 # Reference SQL (DuckDB).  Bars of usable trades per symbol and bucket.

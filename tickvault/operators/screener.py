@@ -165,24 +165,25 @@ def best_asset_per_request(requests: DataFrame, advisor: DataFrame) -> DataFrame
     """Per request: how many assets meet its target and what the top asset earns.
 
     No request-asset pairs are formed: passing assets come from a range count
-    (``count_at_least``) and the top asset is the advisor's single first row,
-    broadcast to every request.  Requests get no rows when the advisor is empty.
+    (``count_at_least``) and the top asset is the advisor's single first row.
+    Requests get no rows when the advisor is empty.
     """
-    top = top_k(advisor, 1).select(F.col("symbol").alias("top_symbol"),
-                                   F.col("current_price").alias("_top_price"),
-                                   F.col("estimated_gain_3m_percent").alias("_top_gain"))
+    top = top_k(advisor, 1).select("symbol", "current_price", "estimated_gain_3m_percent").first()
+    spark = requests.sparkSession
+    if top is None:
+        return spark.createDataFrame([], "request_id long, passing_assets long, top_symbol string, "
+                                         "top_expected_profit_3m double, top_shares_to_buy double")
     passing = count_at_least(advisor, "estimated_gain_3m_percent", requests, "target_pct",
                              "request_id").withColumnRenamed("count", "passing_assets")
-    one = F.lit(1).alias("_one")
-    joined = (requests.select("request_id", "budget", one)
-              .join(F.broadcast(top.select("*", one)), "_one")
-              .join(passing, "request_id", "left"))
-    return joined.select(
-        "request_id",
-        "passing_assets",
-        "top_symbol",
-        M.expected_profit_3m("budget", "_top_gain").alias("top_expected_profit_3m"),
-        M.shares_to_buy("budget", "_top_price").alias("top_shares_to_buy"))
+    # The top asset is one row, read once; it reaches every request as literals.
+    top_price = F.lit(top["current_price"]).cast("double")
+    top_gain = F.lit(top["estimated_gain_3m_percent"]).cast("double")
+    return (requests.select("request_id", "budget")
+            .join(passing, "request_id", "left")
+            .select("request_id", "passing_assets",
+                    F.lit(top["symbol"]).cast("string").alias("top_symbol"),
+                    M.expected_profit_3m("budget", top_gain).alias("top_expected_profit_3m"),
+                    M.shares_to_buy("budget", top_price).alias("top_shares_to_buy")))
 
 
 # Reference SQL (DuckDB).

@@ -26,14 +26,13 @@ def _daily_best(df: DataFrame, fields: list[str]) -> DataFrame:
             .agg(F.max(F.struct(*fields)).alias("best")))
 
 
-def _as_of(daily: DataFrame, last_day: DataFrame) -> DataFrame:
+def _as_of(daily: DataFrame, last_day) -> DataFrame:
     """Every (day, symbol) from the symbol's first landing day to the last build
     day, with the running best row up to and including that day."""
-    one = F.lit(1).alias("_one")
     first = daily.groupBy("symbol").agg(F.min("day").alias("first_day"))
-    grid = (first.select("*", one).join(F.broadcast(last_day.select("hi", one)), "_one")
-            .select("symbol", F.explode(F.when(F.col("first_day") <= F.col("hi"),
-                                               F.sequence("first_day", "hi"))).alias("as_of_date")))
+    grid = first.select("symbol", F.explode(
+        F.when(F.col("first_day") <= F.lit(last_day),
+               F.sequence("first_day", F.lit(last_day)))).alias("as_of_date"))
     w = (Window.partitionBy("symbol").orderBy("as_of_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (grid.join(daily.withColumnRenamed("day", "as_of_date"), ["symbol", "as_of_date"], "left")
@@ -42,9 +41,14 @@ def _as_of(daily: DataFrame, last_day: DataFrame) -> DataFrame:
 
 def daily_advisor_history(raw_trades: DataFrame, targets: DataFrame,
                           recs: DataFrame) -> DataFrame:
-    # The last build day; the first is each symbol's own first landing day,
-    # since a symbol has no advisor row before its first trade lands.
-    last_day = raw_trades.agg(F.max(F.to_date("ingested_at")).alias("hi"))
+    # The last build day (one date read once); the first is each symbol's own
+    # first landing day, since a symbol has no advisor row before its first trade.
+    last_day = raw_trades.agg(F.max(F.to_date("ingested_at"))).first()[0]
+    if last_day is None:
+        return raw_trades.sparkSession.createDataFrame(
+            [], "as_of_date date, symbol string, current_price double, target_median double, "
+                "upside_potential_percent double, estimated_gain_3m_percent double, "
+                "consensus_rating string")
 
     trades = raw_trades.filter(F.col("price").isNotNull())
     price = _as_of(_daily_best(trades, ["timestamp", "trade_id", "price"]), last_day) \
