@@ -29,8 +29,7 @@ def test_count_at_least_matches_brute_force(spark):
                for i in range(120)]
     p = spark.createDataFrame(points, "symbol string, g double")
     q = spark.createDataFrame(queries, "request_id long, t double")
-    got = {r.request_id: r["count"] for r in count_at_least(p, "g", q, "t", "request_id",
-                                                            buckets=8).collect()}
+    got = {r.request_id: r["count"] for r in count_at_least(p, "g", q, "t", buckets=8).collect()}
     for rid, t in queries:
         want = None if t is None else sum(1 for _, g in points if g >= t)
         assert got[rid] == want, (rid, t)
@@ -39,5 +38,5 @@ def test_count_at_least_matches_brute_force(spark):
 def test_count_at_least_without_points(spark):
     p = spark.createDataFrame([], "symbol string, g double")
     q = spark.createDataFrame([(1, 5.0), (2, None)], "request_id long, t double")
-    got = {r.request_id: r["count"] for r in count_at_least(p, "g", q, "t", "request_id").collect()}
+    got = {r.request_id: r["count"] for r in count_at_least(p, "g", q, "t").collect()}
     assert got == {1: 0, 2: None}

@@ -120,7 +120,7 @@ def screener_for_requests(requests: DataFrame, advisor: DataFrame) -> DataFrame:
 
 
 def count_at_least(points: DataFrame, value: str, queries: DataFrame, threshold: str,
-                   key: str, buckets: int = 64) -> DataFrame:
+                   out: str = "count", buckets: int = 64) -> DataFrame:
     """For each query row, how many points have ``value >= threshold``.
 
     A range count computed without forming (query, point) pairs.  Points and
@@ -130,7 +130,8 @@ def count_at_least(points: DataFrame, value: str, queries: DataFrame, threshold:
     or above each query; the points of all higher ranges are added from a
     per-range total.  Equal values always share a range, and a point sorts
     before a query of the same value, so ties count as passing.
-    Returns ``key`` and ``count`` (null when the threshold is null).
+    Returns ``queries`` with the count added as ``out`` (null when the
+    threshold is null).
     """
     pts = points.select(F.col(value).cast("double").alias("_v"), F.lit(0).alias("_kind"))
     # Each distinct threshold is counted once, so a popular target value does
@@ -156,9 +157,9 @@ def count_at_least(points: DataFrame, value: str, queries: DataFrame, threshold:
     counted = (local.join(F.broadcast(higher), "_bucket", "left")
                .select(F.col("_v").alias("_t"),
                        (F.col("_local") + F.coalesce("_above", F.lit(0))).cast("bigint")
-                       .alias("count")))
-    keyed = queries.select(key, F.col(threshold).cast("double").alias("_t"))
-    return keyed.join(sized_broadcast(counted), "_t", "left").select(key, "count")
+                       .alias(out)))
+    keyed = queries.withColumn("_t", F.col(threshold).cast("double"))
+    return keyed.join(sized_broadcast(counted), "_t", "left").drop("_t")
 
 
 def best_asset_per_request(requests: DataFrame, advisor: DataFrame) -> DataFrame:
@@ -173,13 +174,13 @@ def best_asset_per_request(requests: DataFrame, advisor: DataFrame) -> DataFrame
     if top is None:
         return spark.createDataFrame([], "request_id long, passing_assets long, top_symbol string, "
                                          "top_expected_profit_3m double, top_shares_to_buy double")
-    passing = count_at_least(advisor, "estimated_gain_3m_percent", requests, "target_pct",
-                             "request_id").withColumnRenamed("count", "passing_assets")
+    counted = count_at_least(advisor, "estimated_gain_3m_percent",
+                             requests.select("request_id", "budget", "target_pct"), "target_pct",
+                             "passing_assets")
     # The top asset is one row, read once; it reaches every request as literals.
     top_price = F.lit(top["current_price"]).cast("double")
     top_gain = F.lit(top["estimated_gain_3m_percent"]).cast("double")
-    return (requests.select("request_id", "budget")
-            .join(passing, "request_id", "left")
+    return (counted
             .select("request_id", "passing_assets",
                     F.lit(top["symbol"]).cast("string").alias("top_symbol"),
                     M.expected_profit_3m("budget", top_gain).alias("top_expected_profit_3m"),
