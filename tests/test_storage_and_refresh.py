@@ -103,3 +103,15 @@ def test_change_log_compaction(spark, scratch):
     storage.write_changes(spark.createDataFrame([("B", 9.0, 4), ("C", 1.0, 1)], schema), root, 2)
     after = sorted(tuple(r) for r in storage.read_latest(spark, root, ["symbol"], st).collect())
     assert after == [("A", 5.0, 3), ("B", 9.0, 4), ("C", 1.0, 1)]
+
+
+def test_sized_broadcast_respects_its_bound(spark):
+    from tickvault.operators.joins import sized_broadcast
+    df = spark.range(5)
+    small = sized_broadcast(df, max_rows=10)
+    large = sized_broadcast(df, max_rows=2)
+    joined_small = spark.range(100).join(small, "id")
+    joined_large = spark.range(100).join(large, "id")
+    assert joined_small.count() == joined_large.count() == 5
+    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
