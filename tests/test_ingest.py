@@ -83,7 +83,11 @@ def _py_time(x):
         d = decimal.Decimal(str(x).strip())
     except decimal.InvalidOperation:
         return None
-    return None if d == 0 or not d.is_finite() else int(d)
+    if d == 0 or not d.is_finite():
+        return None
+    ms = int(d)
+    # The trade time column is a 64-bit integer; larger values cannot be stored.
+    return ms if -2**63 <= ms < 2**63 else None
 
 
 def py_ticks(value):
