@@ -115,3 +115,23 @@ def test_sized_broadcast_respects_its_bound(spark):
     assert joined_small.count() == joined_large.count() == 5
     assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
+
+
+def test_repeated_refresh_keeps_earlier_fact_loads(spark, sf001, scratch):
+    t = jobs.Tables(spark, sf001)
+    clean = (t.raw_trades.dropDuplicates(["trade_id"])
+             .filter("price IS NOT NULL AND volume IS NOT NULL"))
+    cut = F.to_timestamp(F.lit("2026-02-16 00:00:00"))
+    first = clean.filter(F.col("ingested_at") < cut)
+    warehouse.warehouse_refresh(spark, first, t.raw_price_targets, t.raw_recommendations,
+                                t.asset_list, scratch)
+    result = warehouse.warehouse_refresh(spark, clean, t.raw_price_targets,
+                                         t.raw_recommendations, t.asset_list, scratch)
+    assert {s for *_, s, _ in result.rows} == {"pass"}
+    fact = storage.read_appendable(spark, f"{scratch}/fct_trades", schemas.FCT_TRADES)
+    assert fact.count() == clean.count()
+    again = warehouse.warehouse_refresh(spark, clean, t.raw_price_targets,
+                                        t.raw_recommendations, t.asset_list, scratch)
+    assert {s for *_, s, _ in again.rows} == {"pass"}
+    assert storage.read_appendable(spark, f"{scratch}/fct_trades",
+                                   schemas.FCT_TRADES).count() == clean.count()

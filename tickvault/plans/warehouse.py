@@ -11,6 +11,8 @@ mart_investment_advisor <- stg_trades, dim_assets; dim_assets <- nothing.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +112,9 @@ def warehouse_refresh(spark: SparkSession, raw_trades: DataFrame, raw_price_targ
         skip("fct_trades")
     else:
         fact_path = f"{out_root}/fct_trades"
-        incremental.load_incremental(spark, stg, fact_path, "refresh", safe=True)
+        # Each refresh appends its own load; earlier loads are never replaced.
+        load_id = f"refresh-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        incremental.load_incremental(spark, stg, fact_path, load_id, safe=True)
         fact = storage.read_appendable(spark, fact_path, schemas.FCT_TRADES)
         record("fct_trades", _run_checks("fct_trades", fact))
 
