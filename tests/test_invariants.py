@@ -98,3 +98,56 @@ def test_generated_frames_match_python_reading(spark, seed):
     assert got == want
     yields = {r.frame_id: r.accepted for r in ingest.frame_yield(frames).collect()}
     assert all(yields[i] == len(py_ticks(v)) for i, v in enumerate(values))
+
+
+def _odd_number(rnd):
+    # Made-up analyst field values for the test, including malformed ones.
+    return rnd.choice([12, 12.0, 12.5, "12", " 7 ", "12.0", "-3", "x", "", None, True, 0, 0.0,
+                       "0", [1], {"a": 1}, 3.75, "2.5e1"])
+
+
+def _odd_response(rnd, i):
+    endpoint = rnd.choice(["price-target", "recommendation", "other"])
+    status = rnd.choice([200, 200, 200, 429, 404])
+    symbol = rnd.choice(["AAPL", "KALDEX:BTCUSD", "msft"])
+    if rnd.random() < 0.08:
+        return (i, symbol, endpoint, status, rnd.choice([None, "", "NOT_JSON", "{}", "[]", "42"]))
+    if endpoint == "price-target":
+        body = {}
+        for k in ("symbol", "targetHigh", "targetLow", "targetMean", "targetMedian",
+                  "numberOfAnalyst", "lastUpdated"):
+            if rnd.random() < 0.9:
+                if k == "symbol":
+                    body[k] = rnd.choice([symbol, symbol.lower(), None, 5])
+                elif k == "lastUpdated":
+                    body[k] = rnd.choice(["2026-01-02", "2026-01-02 10:00:00", None, 20260102])
+                else:
+                    body[k] = _odd_number(rnd)
+        return (i, symbol, endpoint, status, json.dumps(body))
+    rows = []
+    for _ in range(rnd.randint(0, 5)):
+        if rnd.random() < 0.05:
+            rows.append(rnd.choice([1, None, "x"]))
+            continue
+        e = {}
+        for k in ("symbol", "period", "strongBuy", "buy", "hold", "sell", "strongSell"):
+            if rnd.random() < 0.93:
+                e[k] = (rnd.choice([symbol, None]) if k == "symbol"
+                        else rnd.choice(["2026-02-01", "2026-01-01"]) if k == "period"
+                        else _odd_number(rnd))
+        rows.append(e)
+    return (i, symbol, endpoint, status, json.dumps(rows))
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_generated_responses_match_python_reading(spark, seed):
+    from test_ingest import _py_recs, _py_target
+    rnd = random.Random(seed)
+    rows = [_odd_response(rnd, i) for i in range(400)]
+    df = spark.createDataFrame([(*r, None) for r in rows], schemas.ANALYST_RESPONSES)
+    got_t = Counter(tuple(r)[:7] for r in ingest.price_target_ingest(df).collect())
+    got_r = Counter(tuple(r)[:7] for r in ingest.recommendation_ingest(df).collect())
+    want_t = Counter(t for (_, s, e, st, b) in rows if (t := _py_target(st, e, s, b)) is not None)
+    want_r = Counter(x for (_, s, e, st, b) in rows for x in _py_recs(st, e, s, b))
+    assert got_t == want_t
+    assert got_r == want_r
