@@ -199,3 +199,73 @@ def test_watchlist(spark, sf001):
     got = {r.symbol for r in jobs.watchlist_trade_ingest(spark, sf001).collect()}
     assert got <= {"ZNTQ", "KALDEX:BTCUSD", "GCZU"} and "ZNTQ" in got
     assert ingest.symbol_watchlist("ZNTQ, KALDEX:BTCUSD ,,GCZU") == ["ZNTQ", "KALDEX:BTCUSD", "GCZU"]
+
+
+def py_rejects(frame_id, value):
+    """Reject rows a plain-Python reading of the rules gives for one frame."""
+    try:
+        msg = json.loads(value)
+    except (json.JSONDecodeError, TypeError):
+        return [(frame_id, None, "unparsable")]
+    if not isinstance(msg, dict):
+        return [(frame_id, None, "unparsable")]
+    if msg.get("type") != "trade":
+        return [(frame_id, None, "not_trade")]
+    data = msg.get("data")
+    if not isinstance(data, list) or not data:
+        return [(frame_id, None, "no_data")]
+    out = []
+    for i, e in enumerate(data):
+        if not isinstance(e, dict):
+            reason = "not_object"
+        elif not isinstance(e.get("s"), str) or e.get("s") == "":
+            reason = "symbol"
+        elif _py_number(e.get("p")) is None:
+            reason = "price"
+        elif _py_number(e.get("v")) is None:
+            reason = "volume"
+        elif _py_time(e.get("t")) is None:
+            reason = "time"
+        else:
+            continue
+        out.append((frame_id, i, reason))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejects_match_python_reading(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    frames = spark.read.parquet(f"{d}/trade_frames.parquet").select("frame_id", "value").collect()
+    want = Counter(r for f in frames for r in py_rejects(f.frame_id, f.value))
+    got = Counter(tuple(r) for r in jobs.trade_frame_rejects(spark, d).collect())
+    assert got == want
+
+
+def test_watchlist_matches_python_reading(spark, sf001):
+    entries = {"ZNTQ", "KALDEX:BTCUSD", "GCZU"}
+    frames = spark.read.parquet(f"{sf001}/trade_frames.parquet").select("value").collect()
+    want = Counter(t for f in frames for t in py_ticks(f.value) if t[0] in entries)
+    got = Counter((r.symbol, r.price, r.volume, r.timestamp, tuple(r.conditions))
+                  for r in jobs.watchlist_trade_ingest(spark, sf001).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rows_written_per_response(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    resp = spark.read.parquet(f"{d}/analyst_responses.parquet").collect()
+    want = {r.response_id: (1 if _py_target(r.status, r.endpoint, r.symbol, r.body) else 0)
+            if r.endpoint == "price-target"
+            else len(_py_recs(r.status, r.endpoint, r.symbol, r.body)) for r in resp}
+    got = {r.response_id: r.rows_written for r in jobs.analyst_ingest(spark, d).collect()}
+    assert got == want
+
+
+def test_preview_rows_come_from_the_table(spark, sf001):
+    preview = jobs.raw_trades_preview(spark, sf001)
+    rows = preview.collect()
+    assert len(rows) == 10
+    table = spark.read.schema(schemas.RAW_TRADES).parquet(f"{sf001}/raw_trades.parquet")
+    matched = table.join(preview.select("trade_id", "ingested_at").distinct(),
+                         ["trade_id", "ingested_at"], "left_semi").count()
+    assert matched >= len({(r.trade_id, r.ingested_at) for r in rows})
