@@ -12,10 +12,10 @@ def _rows(seed: int, n: int):
 
 
 def test_ranked_matches_sorted_order(spark):
-    for seed, n, buckets in ((1, 300, 8), (2, 40, 32), (3, 1, 4)):
+    for seed, n, parts in ((1, 300, 8), (2, 40, 32), (3, 1, 4), (4, 500, 3)):
         rows = _rows(seed, n)
         df = spark.createDataFrame(rows, "symbol string, estimated_gain_3m_percent double")
-        got = {r.symbol: r["rank"] for r in ranked(df, buckets=buckets).collect()}
+        got = {r.symbol: r["rank"] for r in ranked(df, partitions=parts).collect()}
         want = {s: i + 1 for i, (s, _) in
                 enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
         assert got == want

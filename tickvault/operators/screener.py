@@ -3,8 +3,8 @@
 The advisor has one row per traded symbol, so its size is bounded by the
 number of instruments, not by trade volume.  Top-k views use ``orderBy`` +
 ``limit`` (a distributed take-ordered: each partition keeps k rows) and number
-only those k rows.  Ranking every advisor row uses one window over the
-advisor, which is a per-symbol table.
+only those k rows.  Ranking every advisor row uses range partitioning on the
+full order, so no single task sees all rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from tickvault.functions import metrics as M
 from tickvault.operators.joins import sized_broadcast
+from tickvault.session import shared_dir
 
 def gain_order() -> list:
     """Estimated 3-month gain descending, then symbol ascending."""
@@ -47,26 +48,36 @@ def _bucket_of(value: str, cuts: list[float]):
 
 
 def ranked(df: DataFrame, value: str = "estimated_gain_3m_percent", tiebreak: str = "symbol",
-           name: str = "rank", buckets: int = 32) -> DataFrame:
+           name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Number rows 1..n by ``value`` descending, then ``tiebreak`` ascending.
 
-    Distributed: rows are cut into value ranges at approximate quantiles; each
-    range is numbered by its own window (one task per range), and the number of
-    rows in all higher ranges is added from a per-range count (at most
-    ``buckets`` rows).  ``value`` must not be null."""
-    cuts = _value_cuts(df, value, buckets)
-    with_bucket = df.withColumn("_bucket", _bucket_of(value, cuts))
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    Distributed: Spark range-partitions the rows on the full order (sampled
+    bounds on both keys, so even a value shared by a third of the rows is split
+    across partitions by ``tiebreak``) and sorts within each partition; a row's
+    number is its position inside its partition plus the sizes of all earlier
+    partitions (one row per partition).  The partitioned rows are checkpointed
+    to the shared folder once, so partition numbers cannot change between the
+    two uses.  ``value`` must not be null."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
+    order = [F.col(value).desc(), F.col(tiebreak).asc()]
+    part = F.spark_partition_id()
+    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_part", part)
+              # Ids rise by one within a partition, from partition_index * 2^33.
+              .withColumn("_local", F.monotonically_increasing_id()
+                          - F.shiftleft(part.cast("long"), 33) + 1)
+              .checkpoint())
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy(F.col("_bucket").desc())
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part")
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_bucket").orderBy(F.col(value).desc(), F.col(tiebreak).asc())
-    return (with_bucket.withColumn("_local", F.row_number().over(local))
-            .join(F.broadcast(offsets), "_bucket")
+    return (placed.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-            .drop("_bucket", "_local", "_offset"))
+            .drop("_part", "_local", "_offset"))
 
 
 def _number(df: DataFrame, order, name: str) -> DataFrame:
@@ -133,17 +144,20 @@ def count_at_least(points: DataFrame, value: str, queries: DataFrame, threshold:
     Returns ``queries`` with the count added as ``out`` (null when the
     threshold is null).
     """
-    pts = points.select(F.col(value).cast("double").alias("_v"), F.lit(0).alias("_kind"))
-    # Each distinct threshold is counted once, so a popular target value does
-    # not pile up in one range; requests get their count back by equi-join.
+    # Points are counted per distinct value first (combined map-side), so a
+    # value shared by many points is one row, not a hot range.
+    pts = (points.select(F.col(value).cast("double").alias("_v"))
+           .filter(F.col("_v").isNotNull())
+           .groupBy("_v").agg(F.count(F.lit(1)).alias("_w"))
+           .withColumn("_kind", F.lit(0)))
     thresholds = (queries.select(F.col(threshold).cast("double").alias("_v"))
                   .filter(F.col("_v").isNotNull()).distinct()
-                  .withColumn("_kind", F.lit(1)))
-    events = pts.unionByName(thresholds).filter(F.col("_v").isNotNull())
+                  .withColumn("_w", F.lit(0).cast("long")).withColumn("_kind", F.lit(1)))
+    events = pts.unionByName(thresholds)
     cuts = _value_cuts(events, "_v", buckets)
     events = events.withColumn("_bucket", _bucket_of("_v", cuts))
     # Points per range, for every range holding a point or a threshold.
-    per_bucket = events.groupBy("_bucket").agg(F.sum(1 - F.col("_kind")).alias("_n"))
+    per_bucket = events.groupBy("_bucket").agg(F.sum("_w").alias("_n"))
     # Points in strictly higher ranges; one row per range, at most ``buckets`` rows.
     higher = per_bucket.select(
         "_bucket",
@@ -152,7 +166,7 @@ def count_at_least(points: DataFrame, value: str, queries: DataFrame, threshold:
                    F.lit(0)).alias("_above"))
     within = Window.partitionBy("_bucket").orderBy(F.col("_v").desc(), F.col("_kind").asc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = events.withColumn("_local", F.sum(1 - F.col("_kind")).over(within)) \
+    local = events.withColumn("_local", F.sum("_w").over(within)) \
         .filter(F.col("_kind") == 1)
     counted = (local.join(F.broadcast(higher), "_bucket", "left")
                .select(F.col("_v").alias("_t"),

@@ -69,6 +69,8 @@ def shared_dir(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="tickvault-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.conf.set(_CHECKPOINT_KEY, root)
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's checkpoint folder.
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
