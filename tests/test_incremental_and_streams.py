@@ -115,3 +115,24 @@ def test_approximate_reports_within_bounds(spark, sf001):
             lo = ps[max(0, int(q * n - 0.01 * n) - 1)]
             hi = ps[min(n - 1, int(q * n + 0.01 * n))]
             assert lo <= got <= hi or abs(got - ps[min(n - 1, int(q * n))]) <= 0.02 * abs(got)
+
+
+def test_interval_trigger_stops_gracefully_and_resumes(spark, sf001, scratch):
+    frames_all = spark.read.parquet(f"{sf001}/trade_frames.parquet")
+    landing = f"{scratch}/frames"
+    cut = F.to_timestamp(F.lit("2026-02-16 00:00:00"))
+    frames_all.filter(F.col("received_at") < cut).write.parquet(f"{landing}/a")
+    table, ck = f"{scratch}/raw", f"{scratch}/ck"
+    q = sing.start_trade_ingest(spark, f"{landing}/*", table, ck, processing_time="2 seconds",
+                                max_files_per_trigger=1)
+    sing.stop_gracefully(q)
+    first = storage.read_appendable(spark, table, schemas.RAW_TRADES).count()
+    frames_all.filter(F.col("received_at") >= cut).write.parquet(f"{landing}/b")
+    q = sing.start_trade_ingest(spark, f"{landing}/*", table, ck, processing_time="2 seconds",
+                                max_files_per_trigger=1)
+    sing.stop_gracefully(q)
+    got = storage.read_appendable(spark, table, schemas.RAW_TRADES)
+    want = jobs.trade_ingest_backfill(spark, sf001)
+    cols = ["symbol", "price", "volume", "timestamp"]
+    assert 0 < first < got.count()
+    assert _multiset(got, cols) == _multiset(want, cols)

@@ -88,6 +88,13 @@ def start_trade_ingest(spark: SparkSession, frames_path: str, table: str, checkp
                   name)
 
 
+def stop_gracefully(query: StreamingQuery) -> None:
+    """Write everything that has landed so far, then stop.  A later start on
+    the same checkpoint carries on from the next unprocessed file."""
+    query.processAllAvailable()
+    query.stop()
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait for an available-now query to write everything pending."""
     query.awaitTermination()
