@@ -135,3 +135,15 @@ def test_repeated_refresh_keeps_earlier_fact_loads(spark, sf001, scratch):
     assert {s for *_, s, _ in again.rows} == {"pass"}
     assert storage.read_appendable(spark, f"{scratch}/fct_trades",
                                    schemas.FCT_TRADES).count() == clean.count()
+
+
+def test_asset_seed_csv_round_trip(spark, sf001, scratch):
+    from tickvault.sources.tables import seed_csv_load
+    assets = jobs.Tables(spark, sf001).asset_list
+    (assets.coalesce(1).write.option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(f"{scratch}/assets_csv"))
+    loaded = seed_csv_load(spark, f"{scratch}/assets_csv")
+    key = ["symbol", "asset_name", "category"]
+    assert Counter(tuple(r) for r in loaded.select(key).collect()) == \
+        Counter(tuple(r) for r in assets.select(key).collect())

@@ -28,8 +28,13 @@ def raw_table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def seed_csv_load(spark: SparkSession, path: str) -> DataFrame:
-    """Load the asset list from a header CSV with an all-text declared schema."""
+    """Load the asset list from a header CSV with an all-text declared schema.
+
+    Values are kept exactly: blanks around a name are not trimmed."""
     return (spark.read.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("multiLine", "true")
             .schema(schemas.ASSET_LIST).csv(path))
 
 
