@@ -40,7 +40,14 @@ def check_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def model_checks(model: str, df: DataFrame, unique: list[str],
                  not_null: list[str]) -> DataFrame:
-    """The checks of one model as (model, column_name, check, failures)."""
+    """The checks of one model as (model, column_name, check, failures).
+
+    With one unique column, every check of the model comes from a single pass:
+    rows are counted per key (combined map-side, so a hot or null key is one
+    partial row per task) together with per-key null counts of the other
+    columns, and one roll-up turns those into the failure counts."""
+    if len(unique) == 1:
+        return _single_pass_checks(model, df, unique[0], not_null)
     parts = []
     for col in unique:
         parts.append(check_unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
@@ -54,6 +61,33 @@ def model_checks(model: str, df: DataFrame, unique: list[str],
     return reduce(DataFrame.unionByName, parts)
 
 
+def _single_pass_checks(model: str, df: DataFrame, key: str, not_null: list[str]) -> DataFrame:
+    others = [c for c in not_null if c != key]
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+                                  *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}")
+                                    for c in others])
+    # (column_name, check, failure count) for every check of the model.
+    checks = [(key, "unique", F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)))]
+    if key in not_null:
+        checks.append((key, "not_null",
+                       F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0))))
+    checks += [(c, "not_null", F.sum(f"_null_{c}")) for c in others]
+    rolled = per_key.agg(*[F.coalesce(v, F.lit(0)).cast("bigint").alias(f"_{i}")
+                           for i, (_, _, v) in enumerate(checks)])
+    stacked = ", ".join(f"'{col}', '{check}', `_{i}`" for i, (col, check, _) in enumerate(checks))
+    return (rolled.selectExpr(f"stack({len(checks)}, {stacked}) as (column_name, check, failures)")
+            .select(F.lit(model).alias("model"), "column_name", "check", "failures"))
+
+
+def relabel_checks(checks: DataFrame, model: str, columns: dict[str, str]) -> DataFrame:
+    """The same check results reported for another model whose columns are a
+    plain renaming of these (``columns`` maps old name to new name)."""
+    mapping = F.create_map(*[F.lit(x) for kv in columns.items() for x in kv])
+    return (checks.filter(F.col("column_name").isin(list(columns)))
+            .select(F.lit(model).alias("model"), mapping[F.col("column_name")].alias("column_name"),
+                    "check", "failures"))
+
+
 def quality_report(models: dict[str, DataFrame],
                    checks: dict[str, tuple[list[str], list[str]]] | None = None) -> DataFrame:
     """All declared checks over the given built models, with ``passed``."""
