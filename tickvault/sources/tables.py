@@ -38,14 +38,19 @@ def seed_csv_load(spark: SparkSession, path: str) -> DataFrame:
             .schema(schemas.ASSET_LIST).csv(path))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a landed input over all cores when it arrives in fewer
-    partitions than that (one small file), before row-local parsing work.
-    Inputs already split into enough partitions are left alone, so a large
-    many-file input is never shuffled."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+# Most partitions a small landed input is spread over: such an input is below
+# one file split (128 MB by default), so more tasks would only add overhead.
+SPREAD_MAX_PARTITIONS = 64
+
+
+def spread(df: DataFrame, max_partitions: int = SPREAD_MAX_PARTITIONS) -> DataFrame:
+    """Spread a landed input over the cores when it arrives in fewer partitions
+    than that (one small file), before row-local parsing work.  Inputs already
+    split into enough partitions are left alone, so a large many-file input is
+    never shuffled."""
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max_partitions)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
