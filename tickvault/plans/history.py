@@ -75,26 +75,26 @@ WITH days AS (
   SELECT unnest(generate_series(min(CAST(ingested_at AS DATE)),
                                 max(CAST(ingested_at AS DATE)), INTERVAL 1 DAY))::DATE AS d
   FROM raw_trades),
-lp AS (
+last_trade AS (
   SELECT d, symbol, arg_max(price, struct_pack(t := timestamp, k := trade_id)) AS current_price
   FROM days JOIN raw_trades ON ingested_at < d + INTERVAL 1 DAY
   WHERE price IS NOT NULL GROUP BY d, symbol),
-tg AS (
+current_target AS (
   SELECT d, symbol, arg_max(target_median, struct_pack(a := last_updated, b := ingested_at,
            c := target_median, e := target_mean, f := target_high, g := target_low,
            h := number_of_analyst)) AS target_median
   FROM days JOIN raw_price_targets ON ingested_at < d + INTERVAL 1 DAY GROUP BY d, symbol),
-rc AS (
+current_rating AS (
   SELECT d, symbol, arg_max(struct_pack(sb := strong_buy, b := buy, h := hold, s := sell,
            ss := strong_sell), struct_pack(p := period, i := ingested_at, sb := strong_buy,
            b := buy, h := hold, s := sell, ss := strong_sell)) AS r
   FROM days JOIN raw_recommendations ON ingested_at < d + INTERVAL 1 DAY GROUP BY d, symbol),
-j AS (
-  SELECT lp.d AS as_of_date, lp.symbol, lp.current_price,
-         coalesce(tg.target_median, 0.0) AS target_median,
-         coalesce(rc.r.sb, 0) AS sb, coalesce(rc.r.b, 0) AS b, coalesce(rc.r.h, 0) AS h,
-         coalesce(rc.r.s, 0) AS s, coalesce(rc.r.ss, 0) AS ss
-  FROM lp LEFT JOIN tg USING (d, symbol) LEFT JOIN rc USING (d, symbol))
+advice_inputs AS (
+  SELECT last_trade.d AS as_of_date, last_trade.symbol, last_trade.current_price,
+         coalesce(current_target.target_median, 0.0) AS target_median,
+         coalesce(current_rating.r.sb, 0) AS sb, coalesce(current_rating.r.b, 0) AS b, coalesce(current_rating.r.h, 0) AS h,
+         coalesce(current_rating.r.s, 0) AS s, coalesce(current_rating.r.ss, 0) AS ss
+  FROM last_trade LEFT JOIN current_target USING (d, symbol) LEFT JOIN current_rating USING (d, symbol))
 SELECT as_of_date, symbol, current_price, target_median,
        CASE WHEN current_price > 0 AND target_median > 0 THEN
          round_even((target_median - current_price) / current_price * 100.0 * 100.0, 0)::DOUBLE
@@ -106,4 +106,4 @@ SELECT as_of_date, symbol, current_price, target_median,
             WHEN (sb + b)::DOUBLE > (sb + b + h + s + ss)::DOUBLE * 0.5::DOUBLE THEN 'Buy'
             WHEN (s + ss)::DOUBLE > (sb + b + h + s + ss)::DOUBLE * 0.3::DOUBLE THEN 'Sell'
             ELSE 'Hold' END AS consensus_rating
-FROM j"""
+FROM advice_inputs"""
