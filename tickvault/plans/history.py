@@ -92,9 +92,12 @@ current_rating AS (
 advice_inputs AS (
   SELECT last_trade.d AS as_of_date, last_trade.symbol, last_trade.current_price,
          coalesce(current_target.target_median, 0.0) AS target_median,
-         coalesce(current_rating.r.sb, 0) AS sb, coalesce(current_rating.r.b, 0) AS b, coalesce(current_rating.r.h, 0) AS h,
+         coalesce(current_rating.r.sb, 0) AS sb, coalesce(current_rating.r.b, 0) AS b,
+         coalesce(current_rating.r.h, 0) AS h,
          coalesce(current_rating.r.s, 0) AS s, coalesce(current_rating.r.ss, 0) AS ss
-  FROM last_trade LEFT JOIN current_target USING (d, symbol) LEFT JOIN current_rating USING (d, symbol))
+  FROM last_trade
+  LEFT JOIN current_target USING (d, symbol)
+  LEFT JOIN current_rating USING (d, symbol))
 SELECT as_of_date, symbol, current_price, target_median,
        CASE WHEN current_price > 0 AND target_median > 0 THEN
          round_even((target_median - current_price) / current_price * 100.0 * 100.0, 0)::DOUBLE
