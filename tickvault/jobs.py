@@ -82,6 +82,8 @@ def trade_ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_frame_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed frame: whether it is a trade frame, its element count and how many ticks the
+    ingest keeps (a feed-health view)."""
     return ingest.frame_yield(spread(_t(spark, data_dir).trade_frames))
 
 
@@ -95,19 +97,26 @@ def trade_frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade ingest limited to the symbols of a comma-separated watchlist setting (exact match
+    after trimming each entry)."""
     trades = ingest.decode_trades(spread(_t(spark, data_dir).trade_frames))
     return ingest.symbol_subscription_filter(trades, WATCHLIST)
 
 
 def price_target_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted price-target responses appended to a new raw price-target table, one row per
+    response, without dedup."""
     t = _t(spark, data_dir)
     table = f"{run_dir(spark, 'raw_price_targets')}/raw_price_targets"
     storage.create_table_if_absent(spark, table, schemas.RAW_PRICE_TARGETS)
-    written = storage.append_load(ingest.price_target_ingest(spread(t.analyst_responses)), table, "load")
+    targets = ingest.price_target_ingest(spread(t.analyst_responses))
+    written = storage.append_load(targets, table, "load")
     return spark.read.schema(schemas.RAW_PRICE_TARGETS).parquet(written)
 
 
 def recommendation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted recommendation responses appended to a new raw recommendation table, up to
+    three rows per response."""
     t = _t(spark, data_dir)
     table = f"{run_dir(spark, 'raw_recommendations')}/raw_recommendations"
     storage.create_table_if_absent(spark, table, schemas.RAW_RECOMMENDATIONS)
@@ -135,6 +144,8 @@ def analyst_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyst_response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of the analyst fetches: responses, equity responses and empty bodies per endpoint
+    and HTTP status."""
     return ingest.response_status_summary(_t(spark, data_dir).analyst_responses)
 
 
@@ -155,22 +166,26 @@ def raw_tables_init(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- models
 
 def stg_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging view of raw trades (epoch-ms time as a timestamp), published for SQL."""
     return storage.materialize_view(models.stg_trades(_t(spark, data_dir).raw_trades),
                                     "stg_trades")
 
 
 def stg_price_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging view of raw price targets, passed through and published for SQL."""
     return storage.materialize_view(
         models.stg_price_targets(_t(spark, data_dir).raw_price_targets), "stg_price_targets")
 
 
 def stg_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging view of raw rating counts, passed through and published for SQL."""
     return storage.materialize_view(
         models.stg_recommendations(_t(spark, data_dir).raw_recommendations),
         "stg_recommendations")
 
 
 def dim_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset list published as the dimension table (values copied exactly)."""
     root = f"{run_dir(spark, 'dim_assets')}/dim_assets"
     storage.publish_table(spark, models.dim_assets(_t(spark, data_dir).asset_list), root)
     return storage.read_published(spark, root, schemas.ASSET_LIST)
@@ -184,6 +199,7 @@ def fct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_ingested_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade data's high-water mark: its latest landing second (the epoch when empty)."""
     return incremental.max_ingested_at(_t(spark, data_dir).raw_trades)
 
 
@@ -205,14 +221,20 @@ def _incremental(spark: SparkSession, data_dir: str, safe: bool) -> DataFrame:
 
 
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict incremental append to an existing fact: staged trades landed after its latest
+    landing second."""
     return _incremental(spark, data_dir, safe=False)
 
 
 def fact_incremental_load_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental append that also recovers trades landed in the mark's second but missing
+    from the fact."""
     return _incremental(spark, data_dir, safe=True)
 
 
 def staged_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of the daily incremental loads from an empty fact; rows appended and fact size
+    per day."""
     t = _t(spark, data_dir)
     fact_path = f"{run_dir(spark, 'fct_trades')}/fct_trades"
     return incremental.replay_daily_loads(spark, models.stg_trades(t.raw_trades), fact_path)
@@ -227,6 +249,7 @@ def raw_trades_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_trades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any ten landed trades, unchanged (a quick look at the raw table)."""
     return storage.table_preview(_t(spark, data_dir).raw_trades, 10)
 
 
@@ -246,39 +269,50 @@ def _bars(t: Tables) -> DataFrame:
 
 
 def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars per symbol and UTC trade date, by the hourly bars' rules."""
     return bars.daily_ohlcv(_fact(_t(spark, data_dir)))
 
 
 def minute_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars per symbol, by the hourly bars' rules."""
     return bars.minute_ohlcv(_fact(_t(spark, data_dir)))
 
 
 def bar_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row check that the hourly bars are internally consistent and account for every
+    usable trade."""
     t = _t(spark, data_dir)
     return bars.bar_consistency(_bars(t), _fact(t))
 
 
 def category_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, trades and active symbols per asset category and hour (unlisted symbols under
+    "")."""
     return reports.category_hourly_totals(_bars(_t(spark, data_dir)))
 
 
 def category_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard totals per asset category over all time."""
     return reports.category_kpi_totals(_bars(_t(spark, data_dir)))
 
 
 def most_volatile_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty hourly bars with the largest relative spread."""
     return reports.most_volatile_hours(_bars(_t(spark, data_dir)))
 
 
 def asset_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard totals per symbol: volume and trade count over usable trades, replays counted."""
     return reports.asset_kpi_totals(_t(spark, data_dir).raw_trades)
 
 
 def top_symbols_by_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most actively traded symbols."""
     return reports.top_symbols_by_trades(reports.asset_kpi_totals(_t(spark, data_dir).raw_trades))
 
 
 def symbol_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: first and last trade, trade count and active hours."""
     return reports.symbol_activity_span(_fact(_t(spark, data_dir)))
 
 
@@ -302,7 +336,8 @@ def late_trade_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     restated = spark.read.parquet(f"{run}/restated")
     root = f"{run}/mart_ohlcv_log"
     old_bars = bars.mart_ohlcv(
-        models.fct_trades(models.stg_trades(t.raw_trades.filter(F.col("ingested_at") < _cutover()))),
+        models.fct_trades(models.stg_trades(
+            t.raw_trades.filter(F.col("ingested_at") < _cutover()))),
         t.asset_list)
     storage.write_changes(old_bars, root, 0)
     storage.write_changes(bars.finish_hourly(restated.drop("old_trade_count"), t.asset_list),
@@ -346,49 +381,61 @@ def touched_bar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- advisor
 
 def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and time of each symbol's latest trade by (time, id)."""
     return adv.latest_price(_t(spark, data_dir).raw_trades)
 
 
 def latest_price_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's current analyst price target (latest snapshot)."""
     return adv.latest_price_target(_t(spark, data_dir).raw_price_targets)
 
 
 def latest_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's current rating counts (latest period, latest landing)."""
     return adv.latest_recommendation(_t(spark, data_dir).raw_recommendations)
 
 
 def mart_investment_advisor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advisor snapshot, published clustered by symbol: latest price, targets, ratings,
+    upside, 3-month gain and consensus."""
     root = f"{run_dir(spark, 'mart_investment_advisor')}/mart_investment_advisor"
     storage.publish_table(spark, _advisor(_t(spark, data_dir)), root, ["symbol"])
     return storage.read_published(spark, root)
 
 
 def consensus_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consensus rating history: each symbol's rating for every month with counts."""
     return adv.consensus_by_period(_t(spark, data_dir).raw_recommendations)
 
 
 def daily_advisor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advisor as each daily build would have shown it, per day and traded symbol."""
     t = _t(spark, data_dir)
     return history.daily_advisor_history(t.raw_trades, t.raw_price_targets,
                                          t.raw_recommendations)
 
 
 def investment_screener(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screener for a 10,000 budget and a 10% target: every advisor asset ranked, with
+    shares, profit and pass/fail."""
     t = _t(spark, data_dir)
     return screener.investment_screener(_written_advisor(spark, t), SCREENER_BUDGET,
                                         SCREENER_TARGET_PCT)
 
 
 def rank_by_estimated_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten assets with the highest estimated 3-month gain."""
     return screener.rank_by_estimated_gain(_advisor(_t(spark, data_dir)), 10)
 
 
 def screener_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored screener request answered for every advisor asset."""
     t = _t(spark, data_dir)
     return screener.screener_for_requests(t.screener_requests, _written_advisor(spark, t))
 
 
 def best_asset_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored request: assets meeting its target and what the top asset would earn."""
     t = _t(spark, data_dir)
     return screener.best_asset_per_request(t.screener_requests, _written_advisor(spark, t))
 
@@ -396,10 +443,12 @@ def best_asset_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- quality
 
 def trade_id_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade ids occurring more than once in staging (no rows: the check passes)."""
     return quality.check_unique(models.stg_trades(_t(spark, data_dir).raw_trades), "trade_id")
 
 
 def trade_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the staged-trade columns that must be filled."""
     stg = models.stg_trades(_t(spark, data_dir).raw_trades)
     return quality.check_not_null(stg, ["trade_id", "symbol", "price", "volume", "trade_timestamp"])
 
@@ -429,6 +478,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily build: every declared check with pass, fail or skipped (models downstream of a
+    failure are not built)."""
     t = _t(spark, data_dir)
     result = warehouse.warehouse_refresh(spark, t.raw_trades, t.raw_price_targets,
                                          t.raw_recommendations, t.asset_list,
@@ -439,45 +490,56 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- dedup
 
 def raw_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trades without replayed inserts (first landing per id), written as a new table."""
     root = f"{run_dir(spark, 'raw_trades_dedup')}/raw_trades_dedup"
     storage.publish_table(spark, dedup.first_landing(_t(spark, data_dir).raw_trades), root)
     return storage.read_published(spark, root, schemas.RAW_TRADES)
 
 
 def price_target_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price-target snapshots collapsed to distinct snapshots with copy counts."""
     return dedup.price_target_dedup(_t(spark, data_dir).raw_price_targets)
 
 
 def recommendation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating snapshots collapsed to distinct snapshots with copy counts."""
     return dedup.recommendation_dedup(_t(spark, data_dir).raw_recommendations)
 
 
 # ----------------------------------------------------------------------- reports
 
 def unknown_symbol_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded symbols missing from the asset list, and whether trimming and upper-casing would
+    match one."""
     t = _t(spark, data_dir)
     return reports.unknown_symbol_report(t.raw_trades, t.asset_list)
 
 
 def analyst_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per traded symbol: listed, has targets, has ratings, is a pair (where the advisor falls
+    back to zeros)."""
     t = _t(spark, data_dir)
     return reports.analyst_coverage_gaps(t.raw_trades, t.raw_price_targets,
                                          t.raw_recommendations, t.asset_list)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: rows, rows landed over an hour late, and the worst delay in seconds."""
     return reports.late_arrival_report(_t(spark, data_dir).raw_trades)
 
 
 def ingest_volume_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing throughput per minute: rows, symbols and late rows."""
     return reports.ingest_volume_by_minute(_t(spark, data_dir).raw_trades)
 
 
 def trade_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile price per symbol."""
     return reports.trade_price_quantiles_approx(_t(spark, data_dir).raw_trades)
 
 
 def trade_id_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: rows and an approximate count of distinct trade ids."""
     return reports.trade_id_distinct_approx(_t(spark, data_dir).raw_trades)
 
 
@@ -501,6 +563,8 @@ def trade_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyst_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyst responses read as a stream into both raw analyst tables; rows written per
+    response."""
     root = run_dir(spark, "analyst_ingest_stream")
     _run_twice(lambda: streaming_ingest.start_analyst_ingest(
         spark, table_path(data_dir, "analyst_responses"), root, f"{root}/_checkpoint",
@@ -510,6 +574,7 @@ def analyst_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ohlcv_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars kept current from raw trades read as a stream; late trades always count."""
     t = _t(spark, data_dir)
     root = run_dir(spark, "ohlcv_bars_stream")
     _run_twice(lambda: streaming_marts.start_bars_stream(
@@ -519,6 +584,7 @@ def ohlcv_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest price maintained from raw trades read as a stream."""
     root = run_dir(spark, "latest_price_stream")
     _run_twice(lambda: streaming_marts.start_latest_price_stream(
         spark, table_path(data_dir, "raw_trades"), f"{root}/latest_price",
@@ -527,6 +593,7 @@ def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running volume and trade-count totals per symbol from raw trades read as a stream."""
     root = run_dir(spark, "asset_kpi_stream")
     _run_twice(lambda: streaming_marts.start_asset_kpi_stream(
         spark, table_path(data_dir, "raw_trades"), f"{root}/asset_kpis",
@@ -535,6 +602,7 @@ def asset_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trades read as a stream, passing each trade id once (its first landing)."""
     root = run_dir(spark, "raw_trade_dedup_stream")
     table = f"{root}/raw_trades_dedup"
     _run_twice(lambda: streaming_marts.start_dedup_stream(
