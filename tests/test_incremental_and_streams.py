@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tickvault import jobs, schemas
-from tickvault.operators import models
+from tickvault.operators import bars, models
 from tickvault.plans import incremental, storage
 from tickvault.streaming import ingest as sing
 from tickvault.streaming import marts
@@ -26,13 +26,26 @@ def test_incremental_rerun_adds_nothing(spark, sf001, scratch):
     assert safe.count() == 0
 
 
-def test_safe_load_completes_the_fact(spark, sf001):
+def test_safe_load_completes_the_fact(spark, sf001, scratch):
     cols = ["trade_key", "symbol", "price", "volume", "trade_timestamp", "ingested_at"]
-    t = jobs.Tables(spark, sf001)
-    existing = jobs._existing_fact(t)
-    added = jobs.fact_incremental_load_safe(spark, sf001)
-    full = models.fct_trades(models.stg_trades(t.raw_trades))
+    raw = spark.read.schema(schemas.RAW_TRADES).parquet(f"{sf001}/raw_trades.parquet")
+    stg = models.stg_trades(raw)
+    full = models.fct_trades(stg)
+    # A fact whose last load stopped part-way through a landing second that
+    # holds trade ids on both sides of the split.
+    low = F.substring("trade_key", 1, 1) < "8"
+    cut = (full.groupBy("ingested_at")
+           .agg(F.count_if(low).alias("lo"), F.count_if(~low).alias("hi"))
+           .filter("lo > 0 AND hi > 0").agg(F.max("ingested_at")).first()[0])
+    cut = F.lit(cut)
+    existing = full.filter((F.col("ingested_at") < cut) | ((F.col("ingested_at") == cut) & low))
+    fact = f"{scratch}/fct"
+    storage.append_load(existing, fact, "existing")
+    strict = incremental.high_watermark_filter(stg, existing)
+    added = incremental.load_incremental(spark, stg, fact, "next", safe=True)
     assert _multiset(existing, cols) + _multiset(added, cols) == _multiset(full, cols)
+    # The strict load loses the rest of the boundary second.
+    assert strict.count() < added.count()
 
 
 def test_trade_stream_survives_a_failed_write(spark, sf001, scratch):
@@ -136,3 +149,32 @@ def test_interval_trigger_stops_gracefully_and_resumes(spark, sf001, scratch):
     cols = ["symbol", "price", "volume", "timestamp"]
     assert 0 < first < got.count()
     assert _multiset(got, cols) == _multiset(want, cols)
+
+
+def test_late_trade_restates_its_old_bar(spark, scratch):
+    from tickvault.plans import restatement
+    import datetime as dt
+    s0, s1 = dt.datetime(2026, 2, 15, 23, 0, 5), dt.datetime(2026, 2, 16, 9, 0, 0)
+    t = 1771196400000  # 2026-02-15 23:00:00 UTC
+    rows = [("a", "ZNTQ", 10.0, 1.0, t + 1000, [], s0),
+            ("b", "ZNTQ", 12.0, 2.0, t + 2000, [], s0),
+            ("c", "ZNTQ", 9.0, 1.0, t + 500, [], s1),       # lands ten hours late
+            ("d", "GCZU", 5.0, 1.0, t + 36000000, [], s1)]  # a new trade in a new hour
+    raw = spark.createDataFrame(rows, schemas.RAW_TRADES)
+    assets = spark.createDataFrame([("ZNTQ", "Z", "Stock")], schemas.ASSET_LIST)
+    table = f"{scratch}/bars"
+    before = raw.filter(F.col("ingested_at") < F.lit(s1))
+    storage.write_changes(bars.mart_ohlcv(models.fct_trades(models.stg_trades(before)), assets),
+                          table, 0)
+    since = "2026-02-16 00:00:00"
+    got = restatement.restate_late_bars(spark, raw, assets, table, since, 1, f"{scratch}/work")
+    r = got.collect()
+    assert [(x.symbol, x.old_trade_count, x.new_trade_count, x.new_open, x.new_close)
+            for x in r] == [("ZNTQ", 2, 3, 9.0, 12.0)]
+    refreshed = restatement.refresh_touched_bars(spark, raw, assets, table, since, 2)
+    assert sorted((x.symbol, x.trade_count) for x in refreshed.collect()) == \
+        [("GCZU", 1), ("ZNTQ", 3)]
+    current = marts.read_bars(spark, table)
+    want = bars.mart_ohlcv(models.fct_trades(models.stg_trades(raw)), assets)
+    cols = ["symbol", "window_start", "open", "close", "trade_count", "asset_category"]
+    assert _multiset(current, cols) == _multiset(want, cols)

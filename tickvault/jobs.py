@@ -8,28 +8,18 @@ what they wrote, read back; the others return the computed DataFrame.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import schemas
-from tickvault.functions.timefn import HOUR_MS, hour_bucket
 from tickvault.operators import advisor as adv
 from tickvault.operators import bars, dedup, ingest, models, quality, reports, screener
-from tickvault.operators.joins import sized_broadcast
 from tickvault.plans import history, incremental, storage, warehouse
 from tickvault.session import run_dir
 from tickvault.sources import Tables, spread, table_path
 from tickvault.streaming import ingest as streaming_ingest
 from tickvault.streaming import marts as streaming_marts
 
-# The cut-over second of the incremental and restatement jobs: trades landed
-# before it form the existing tables, trades landed from it on are new.
-CUTOVER = "2026-02-16 00:00:00"
-# Existing fact rows at exactly the cut-over second: those whose trade_id
-# starts with a character below this one (a deterministic partial load).
-CUTOVER_LOADED_BELOW = "8"
 SCREENER_BUDGET = 10_000.0
 SCREENER_TARGET_PCT = 10.0
 WATCHLIST = "ZNTQ, KALDEX:BTCUSD ,,GCZU"
@@ -39,17 +29,6 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def _cutover():
-    return F.to_timestamp(F.lit(CUTOVER))
-
-
-def _cutover_ms() -> int:
-    """The cut-over as epoch milliseconds, for filters on the raw trade time
-    column (which reach the Parquet scan; filters on derived columns do not)."""
-    return int(dt.datetime.strptime(CUTOVER, "%Y-%m-%d %H:%M:%S")
-               .replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-
-
 def _fact(t: Tables) -> DataFrame:
     return models.fct_trades(models.stg_trades(t.raw_trades))
 
@@ -203,35 +182,6 @@ def max_ingested_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.max_ingested_at(_t(spark, data_dir).raw_trades)
 
 
-def _existing_fact(t: Tables) -> DataFrame:
-    """The fact as loaded before the cut-over: everything landed earlier plus
-    part of the cut-over second."""
-    fact = _fact(t)
-    at_cut = ((F.col("ingested_at") == _cutover())
-              & (F.substring("trade_key", 1, 1) < F.lit(CUTOVER_LOADED_BELOW)))
-    return fact.filter((F.col("ingested_at") < _cutover()) | at_cut)
-
-
-def _incremental(spark: SparkSession, data_dir: str, safe: bool) -> DataFrame:
-    t = _t(spark, data_dir)
-    fact_path = f"{run_dir(spark, 'fct_trades')}/fct_trades"
-    storage.append_load(_existing_fact(t), fact_path, "existing")
-    return incremental.load_incremental(spark, models.stg_trades(t.raw_trades), fact_path,
-                                        "incremental", safe=safe)
-
-
-def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict incremental append to an existing fact: staged trades landed after its latest
-    landing second."""
-    return _incremental(spark, data_dir, safe=False)
-
-
-def fact_incremental_load_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental append that also recovers trades landed in the mark's second but missing
-    from the fact."""
-    return _incremental(spark, data_dir, safe=True)
-
-
 def staged_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay of the daily incremental loads from an empty fact; rows appended and fact size
     per day."""
@@ -316,68 +266,6 @@ def symbol_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.symbol_activity_span(_fact(_t(spark, data_dir)))
 
 
-def late_trade_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars before the cut-over that trades landing later change, upserted into
-    the bar table built before the cut-over.
-
-    Only trades timed before the cut-over can belong to an earlier hour, so the
-    scan is limited to them (a filter on the raw time column, pushed into the
-    Parquet reader); one aggregate then counts each bar's trades landed before
-    and from the cut-over, and a bar is restated when any landed later."""
-    t = _t(spark, data_dir)
-    early = models.fct_trades(models.stg_trades(
-        t.raw_trades.filter(F.col("timestamp") < F.lit(_cutover_ms()))))
-    extra = [F.count_if(F.col("ingested_at") < _cutover()).alias("old_trade_count"),
-             F.count_if(F.col("ingested_at") >= _cutover()).alias("_new")]
-    run = run_dir(spark, "late_trade_restatement")
-    # Written once to the shared folder; the upsert and the report both read it.
-    (bars.ohlcv(early, hour_bucket("trade_timestamp"), extra=extra)
-     .filter(F.col("_new") > 0).drop("_new").write.parquet(f"{run}/restated"))
-    restated = spark.read.parquet(f"{run}/restated")
-    root = f"{run}/mart_ohlcv_log"
-    old_bars = bars.mart_ohlcv(
-        models.fct_trades(models.stg_trades(
-            t.raw_trades.filter(F.col("ingested_at") < _cutover()))),
-        t.asset_list)
-    storage.write_changes(old_bars, root, 0)
-    storage.write_changes(bars.finish_hourly(restated.drop("old_trade_count"), t.asset_list),
-                          root, 1)
-    return restated.select("symbol", "window_start", "old_trade_count",
-                           F.col("trade_count").alias("new_trade_count"),
-                           F.col("open").alias("new_open"), F.col("close").alias("new_close"),
-                           F.col("volume").alias("new_volume"))
-
-
-def touched_bar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute only the hourly bars that trades landed from the cut-over touch.
-
-    The touched (symbol, hour) keys come from the new trades alone (a pushed
-    ``ingested_at`` filter).  The scan of all trades is then narrowed to the
-    touched hours' time range (a pushed filter on the raw time column) and to
-    the touched keys (a semi join with a size-checked key set)."""
-    t = _t(spark, data_dir)
-    raw = t.raw_trades
-    new = models.usable_trades(models.fct_trades(models.stg_trades(
-        raw.filter(F.col("ingested_at") >= _cutover()))))
-    touched = new.select("symbol", hour_bucket("trade_timestamp").alias("window_start")).distinct()
-    span = touched.agg(F.unix_millis(F.min("window_start")).alias("lo"),
-                       F.unix_millis(F.max("window_start")).alias("hi")).first()
-    if span["lo"] is None:
-        return spark.createDataFrame([], bars.mart_ohlcv(_fact(t), t.asset_list).schema)
-    in_span = raw.filter((F.col("timestamp") >= F.lit(span["lo"]))
-                         & (F.col("timestamp") < F.lit(span["hi"] + HOUR_MS)))
-    keyed = (models.usable_trades(models.fct_trades(models.stg_trades(in_span)))
-             .withColumn("window_start", hour_bucket("trade_timestamp"))
-             .join(sized_broadcast(touched), ["symbol", "window_start"], "left_semi"))
-    refreshed = bars.finish_hourly(
-        keyed.groupBy("symbol", "window_start").agg(*bars.bar_aggregates()), t.asset_list)
-    root = f"{run_dir(spark, 'mart_ohlcv')}/mart_ohlcv_log"
-    before = models.fct_trades(models.stg_trades(raw.filter(F.col("ingested_at") < _cutover())))
-    storage.write_changes(bars.mart_ohlcv(before, t.asset_list), root, 0)
-    storage.write_changes(refreshed, root, 1)
-    return spark.read.parquet(f"{root}/batch={1:012d}")
-
-
 # ----------------------------------------------------------------------- advisor
 
 def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -619,33 +507,3 @@ SELECT 'raw_trades' AS table_name, count(*)::BIGINT AS row_count, 7 AS column_co
 FROM raw_trades
 UNION ALL SELECT 'raw_price_targets', count(*)::BIGINT, 8 FROM raw_price_targets
 UNION ALL SELECT 'raw_recommendations', count(*)::BIGINT, 8 FROM raw_recommendations"""
-
-
-def _restatement_sql() -> str:
-    from tickvault.operators.bars import bars_sql
-    before = f"ingested_at < TIMESTAMP '{CUTOVER}'"
-    hour = "date_trunc('hour', trade_timestamp)"
-    old = f"SELECT symbol, window_start, trade_count FROM ({bars_sql(hour, where=before)})"
-    return f"""
-SELECT n.symbol, n.window_start, coalesce(o.trade_count, 0)::BIGINT AS old_trade_count,
-       n.trade_count AS new_trade_count, n.open AS new_open, n.close AS new_close,
-       n.volume AS new_volume
-FROM ({bars_sql(hour)}) n LEFT JOIN ({old}) o USING (symbol, window_start)
-WHERE n.window_start < TIMESTAMP '{CUTOVER}'
-  AND (o.trade_count IS NULL OR o.trade_count <> n.trade_count)"""
-
-
-LATE_TRADE_RESTATEMENT_SQL = _restatement_sql()
-
-
-def _touched_sql() -> str:
-    from tickvault.operators.bars import MART_OHLCV_SQL
-    from tickvault.operators.models import USABLE_TRADES_SQL
-    return f"""
-SELECT * FROM ({MART_OHLCV_SQL}) m
-WHERE (symbol, window_start) IN (
-  SELECT (symbol, date_trunc('hour', trade_timestamp)) FROM ({USABLE_TRADES_SQL})
-  WHERE ingested_at >= TIMESTAMP '{CUTOVER}')"""
-
-
-TOUCHED_BAR_REFRESH_SQL = _touched_sql()

@@ -111,24 +111,6 @@ SELECT coalesce(max(ingested_at), TIMESTAMP '1970-01-01 00:00:00') AS high_water
 FROM raw_trades"""
 
 
-def incremental_load_sql(cutover: str, loaded_below: str, safe: bool) -> str:
-    """Rows an incremental load appends to a fact holding everything landed
-    before ``cutover`` plus the cut-over second's ids below ``loaded_below``."""
-    from tickvault.operators.models import FCT_TRADES_SQL
-    existing = (f"SELECT * FROM ({FCT_TRADES_SQL}) WHERE ingested_at < TIMESTAMP '{cutover}' "
-                f"OR (ingested_at = TIMESTAMP '{cutover}' "
-                f"AND substr(trade_key, 1, 1) < '{loaded_below}')")
-    mark = ("(SELECT coalesce(max(ingested_at), TIMESTAMP '1970-01-01 00:00:00') "
-            "FROM existing)")
-    sql = (f"WITH existing AS ({existing}) "
-           f"SELECT * FROM ({FCT_TRADES_SQL}) WHERE ingested_at > {mark}")
-    if safe:
-        sql += (f" UNION ALL SELECT * FROM ({FCT_TRADES_SQL}) f WHERE f.ingested_at = {mark} "
-                f"AND f.trade_key NOT IN (SELECT trade_key FROM existing "
-                f"WHERE ingested_at = {mark})")
-    return sql
-
-
 STAGED_DAILY_LOADS_SQL = """
 WITH days AS (
   SELECT unnest(generate_series(min(CAST(ingested_at AS DATE)),
