@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRADE_VALUE_COLUMNS = ["symbol", "price", "volume", "timestamp", "conditions"]
-RAW_TRADE_COLUMNS = ["trade_id", *TRADE_VALUE_COLUMNS, "ingested_at"]
 
 
 def first_landing(trades: DataFrame) -> DataFrame:

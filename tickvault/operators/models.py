@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.timefn import epoch_ms_to_timestamp
 
-STG_TRADES_COLUMNS = ["trade_id", "symbol", "price", "volume", "trade_timestamp", "conditions",
-                      "ingested_at"]
-FCT_TRADES_COLUMNS = ["trade_key", "symbol", "price", "volume", "trade_timestamp", "conditions",
-                      "ingested_at"]
-
 
 def stg_trades(raw_trades: DataFrame) -> DataFrame:
     return raw_trades.select(

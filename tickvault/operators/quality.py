@@ -21,8 +21,6 @@ DECLARED_CHECKS: dict[str, tuple[list[str], list[str]]] = {
     "mart_investment_advisor": (["symbol"], ["symbol"]),
 }
 
-REPORT_COLUMNS = ["model", "column_name", "check", "failures"]
-
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Values of ``column`` occurring more than once, with their counts."""

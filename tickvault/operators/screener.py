@@ -25,8 +25,6 @@ SCREENER_COLUMNS = ["rank", "symbol", "current_price", "estimated_gain_3m_percen
                     "consensus_rating", "shares_to_buy", "expected_profit_3m", "meets_target"]
 REQUEST_SCREEN_COLUMNS = ["request_id", "symbol", "rank", "estimated_gain_3m_percent",
                           "shares_to_buy", "expected_profit_3m", "meets_target"]
-BEST_ASSET_COLUMNS = ["request_id", "passing_assets", "top_symbol", "top_expected_profit_3m",
-                      "top_shares_to_buy"]
 
 
 def _value_cuts(df: DataFrame, value: str, buckets: int) -> list[float]:

@@ -19,9 +19,6 @@ from tickvault.operators import bars, models
 from tickvault.operators.joins import sized_broadcast
 from tickvault.plans import storage
 
-RESTATEMENT_COLUMNS = ["symbol", "window_start", "old_trade_count", "new_trade_count", "new_open",
-                       "new_close", "new_volume"]
-
 
 def _since_ms(since: str) -> int:
     """A UTC ``YYYY-MM-DD HH:MM:SS`` as epoch milliseconds, for filters on the

@@ -30,7 +30,6 @@ UPSTREAM = {
     "mart_ohlcv": ["fct_trades", "dim_assets"],
     "mart_investment_advisor": ["stg_trades", "dim_assets"],
 }
-BUILD_ORDER = ["dim_assets", "stg_trades", "fct_trades", "mart_ohlcv", "mart_investment_advisor"]
 REPORT_SCHEMA = "model string, column_name string, check string, status string, failures bigint"
 
 
