@@ -9,6 +9,11 @@ Parquet folders have no transactions, so this module keeps three simple rules:
   with overwrite, so a retried batch replaces its own earlier attempt.
 - Upserts go to a keyed change log: each batch of changed rows is a
   ``batch=N`` folder; a read keeps, per key, the row of the highest batch.
+  Compaction folds the log into a base snapshot named by a ``_base`` pointer,
+  after which reads scan the base and only the later batches.
+
+Pointer files and folder listings go through the Hadoop FileSystem of the
+path, so the same code works on local disks, HDFS and object stores.
 """
 
 from __future__ import annotations
