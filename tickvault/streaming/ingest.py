@@ -69,14 +69,17 @@ def start_trade_ingest(spark: SparkSession, frames_path: str, table: str, checkp
                        max_files_per_trigger: int = DEFAULT_MAX_FILES,
                        trade_id: Column | None = None, now: Column | None = None,
                        before_write: Callable[[int], None] | None = None,
-                       name: str | None = None) -> StreamingQuery:
+                       name: str | None = None,
+                       max_bytes_per_trigger: str | None = None) -> StreamingQuery:
     """Continuously append accepted trades from landed frames to ``table``.
 
     The raw table is created (empty, with its declared schema) when absent;
-    existing rows are kept.  ``before_write`` is a hook called with the batch
-    id before each write (used to inject failures in tests)."""
+    existing rows are kept.  Each micro-batch takes at most
+    ``max_files_per_trigger`` files (and ``max_bytes_per_trigger`` bytes when
+    given).  ``before_write`` is a hook called with the batch id before each
+    write (used to inject failures in tests)."""
     storage.create_table_if_absent(spark, table, schemas.RAW_TRADES)
-    frames = trade_frame_stream(spark, frames_path, max_files_per_trigger)
+    frames = trade_frame_stream(spark, frames_path, max_files_per_trigger, max_bytes_per_trigger)
 
     def write(df: DataFrame, batch_id: int) -> None:
         if before_write is not None:

@@ -40,6 +40,8 @@ def landed_stream(spark: SparkSession, path: str, schema: StructType,
 
 
 def trade_frame_stream(spark: SparkSession, path: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Landed tick-feed frames (one frame text per row) as an unbounded stream."""
-    return landed_stream(spark, path, schemas.TRADE_FRAMES, max_files_per_trigger)
+    return landed_stream(spark, path, schemas.TRADE_FRAMES, max_files_per_trigger,
+                         max_bytes_per_trigger)
