@@ -89,7 +89,7 @@ def test_stream_marts_equal_batch_over_split_landings(spark, sf001, scratch):
     raw.filter(F.col("ingested_at") >= cut).write.parquet(f"{landing}/part2")
     sing.drain(marts.start_bars_stream(spark, src, assets, bars_root, ck, available_now=True,
                                        compact_every=1))
-    assert storage.current_version(spark, bars_root, storage.BASE_POINTER) is not None
+    assert storage.compacted_base(spark, bars_root) is not None
     got = marts.read_bars(spark, bars_root)
     want = jobs.mart_ohlcv(spark, sf001)
     cols = ["symbol", "window_start", "open", "close", "trade_count"]

@@ -3,16 +3,17 @@
 Parquet folders have no transactions, so this module keeps three simple rules:
 
 - A fully replaced table is written to a new version folder and becomes
-  visible only when a one-line ``_current`` pointer names it, after the write
-  (and any checks) finished.  Readers never see a half-written table.
+  visible only when a new marker in ``_current/`` names it, after the write
+  (and any checks) finished; the latest marker wins.  Readers never see a
+  half-written table, and nothing earlier is rewritten or removed.
 - Appends and micro-batches go into their own ``load_id=...`` folder, written
   with overwrite, so a retried batch replaces its own earlier attempt.
 - Upserts go to a keyed change log: each batch of changed rows is a
   ``batch=N`` folder; a read keeps, per key, the row of the highest batch.
-  Compaction folds the log into a base snapshot named by a ``_base`` pointer,
-  after which reads scan the base and only the later batches.
+  Compaction folds the log into a base snapshot named by a marker in
+  ``_base/``, after which reads scan the base and only the later batches.
 
-Pointer files and folder listings go through the Hadoop FileSystem of the
+Marker files and folder listings go through the Hadoop FileSystem of the
 path, so the same code works on local disks, HDFS and object stores.
 """
 
@@ -55,38 +56,45 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str,
     """Write a new version of the table at ``root`` and make it current.
 
     ``check`` (optional) is called with the written version read back; if it
-    raises, the pointer is not moved and readers keep the previous version.
+    raises, no marker is added and readers keep the previous version.
     """
-    version = f"{root}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    version = f"{root}/v-{_stamp()}"
     if sort_keys:
         sorted_table_write(df, version, sort_keys)
     else:
         df.write.mode("overwrite").parquet(version)
     if check is not None:
         check(spark.read.parquet(version))
-    _write_pointer(spark, f"{root}/{CURRENT_POINTER}", version)
+    _add_marker(spark, f"{root}/{CURRENT_POINTER}", version.rsplit("/", 1)[1], version)
     return version
 
 
-def _write_pointer(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a one-line pointer file: written beside it, then renamed over it."""
-    fs, hpath = _fs(spark, path)
+def _stamp() -> str:
+    """A name that sorts by creation time: epoch milliseconds, then a random suffix."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def _add_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Add a one-line marker file; markers are never rewritten or removed, and
+    the one whose name sorts last is the current one."""
+    fs, _ = _fs(spark, folder)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"), False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
 
 
-def current_version(spark: SparkSession, root: str, pointer: str = CURRENT_POINTER) -> str | None:
-    fs, hpath = _fs(spark, f"{root}/{pointer}")
+def _latest_marker(spark: SparkSession, folder: str, key=None) -> str | None:
+    fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
         return None
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
+    if not names:
+        return None
+    latest = max(names, key=key) if key else max(names)
     jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+        fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{latest}")), "UTF-8"))
     try:
         line = reader.readLine()
     finally:
@@ -94,6 +102,11 @@ def current_version(spark: SparkSession, root: str, pointer: str = CURRENT_POINT
     return line.strip() if line else None
 
 
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the table's current version, or None before the first publish."""
+    return _latest_marker(spark, f"{root}/{CURRENT_POINTER}")
+
+
 def read_published(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
@@ -158,9 +171,10 @@ def write_changes(df: DataFrame, root: str, batch: int) -> None:
 BASE_POINTER = "_base"
 
 
-def _base(spark: SparkSession, root: str) -> tuple[str, int] | None:
+def compacted_base(spark: SparkSession, root: str) -> tuple[str, int] | None:
     """The compacted base of a change log: (folder, last batch it covers)."""
-    line = current_version(spark, root, BASE_POINTER)
+    line = _latest_marker(spark, f"{root}/{BASE_POINTER}",
+                          key=lambda name: (int(name.split("-", 1)[0]), name))
     if not line:
         return None
     path, batch = line.rsplit(",", 1)
@@ -174,7 +188,7 @@ def read_latest(spark: SparkSession, root: str, keys: list[str],
     Reads the compacted base (if any) and only the batches after it; the
     batch filter prunes older folders before any file is opened."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    base = _base(spark, root)
+    base = compacted_base(spark, root)
     try:
         log = spark.read.option("basePath", root).parquet(root)
         log = log.select(*schema.fieldNames(), F.col("batch").cast("long").alias("batch"))
@@ -206,7 +220,7 @@ def compact_changes(spark: SparkSession, root: str, keys: list[str],
     current = read_latest(spark, root, keys, schema)
     path = f"{root}/_compacted-{upto:012d}-{uuid.uuid4().hex[:8]}"
     current.write.parquet(path)
-    _write_pointer(spark, f"{root}/{BASE_POINTER}", f"{path},{upto}")
+    _add_marker(spark, f"{root}/{BASE_POINTER}", f"{upto:012d}-{_stamp()}", f"{path},{upto}")
     return path
 
 
