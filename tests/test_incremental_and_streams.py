@@ -178,3 +178,27 @@ def test_late_trade_restates_its_old_bar(spark, scratch):
     want = bars.mart_ohlcv(models.fct_trades(models.stg_trades(raw)), assets)
     cols = ["symbol", "window_start", "open", "close", "trade_count", "asset_category"]
     assert _multiset(current, cols) == _multiset(want, cols)
+
+
+def test_latest_price_and_kpi_streams_over_split_landings(spark, sf001, scratch):
+    raw = spark.read.schema(schemas.RAW_TRADES).parquet(f"{sf001}/raw_trades.parquet")
+    cut = F.to_timestamp(F.lit("2026-02-16 00:00:00"))
+    landing = f"{scratch}/landing"
+    raw.filter(F.col("ingested_at") < cut).write.parquet(f"{landing}/part1")
+    src = f"{landing}/*"
+    prices, kpis = f"{scratch}/prices", f"{scratch}/kpis"
+    for part in ("part1", "part2"):
+        if part == "part2":
+            raw.filter(F.col("ingested_at") >= cut).write.parquet(f"{landing}/part2")
+        sing.drain(marts.start_latest_price_stream(spark, src, prices, f"{scratch}/ck1",
+                                                   available_now=True))
+        sing.drain(marts.start_asset_kpi_stream(spark, src, kpis, f"{scratch}/ck2",
+                                                available_now=True))
+    cols_p = ["symbol", "current_price", "last_trade_timestamp"]
+    assert _multiset(marts.read_latest_prices(spark, prices), cols_p) == \
+        _multiset(jobs.latest_price(spark, sf001), cols_p)
+    got = {r.symbol: (r.trade_count, round(r.total_volume, 6))
+           for r in marts.read_asset_kpis(spark, kpis).collect()}
+    want = {r.symbol: (r.trade_count, round(r.total_volume, 6))
+            for r in jobs.asset_kpi_totals(spark, sf001).collect()}
+    assert got == want
