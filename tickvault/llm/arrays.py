@@ -16,12 +16,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shuffle_slots(spark: SparkSession) -> int:
-    """Number of slots that packed rows are dealt to: a few for each shuffle partition.
+    """Number of slots that packed rows are dealt to: one for each shuffle partition.
 
-    It grows with ``spark.sql.shuffle.partitions``, which is sized to the input,
-    so that one slot stays small.  An odd number spreads regular ids evenly.
+    It grows with ``spark.sql.shuffle.partitions``, which is sized to the input (some
+    10 to 30 MB for each), so that one slot stays small.  An odd number spreads
+    regular ids evenly.
     """
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) | 1
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,7 +137,7 @@ def _rows(kind: int, slots: np.ndarray, columns: dict[str, np.ndarray]) -> Itera
 
 
 def _parse(batches: Iterator[pa.RecordBatch], slots: int, match_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Phrases by trigger (kind 0), and ranges already known as repeats by document (kind 1)."""
+    """Phrases by trigger (kind 0), and ranges already known as repeats (kind 1)."""
     pool, size = [], 0
 
     def settle() -> Iterator[pa.RecordBatch]:
@@ -169,7 +170,8 @@ def _columns(table: pa.Table, names: list[str]) -> list[np.ndarray]:
 
 def _compare_phrases(table: pa.Table, slots: int) -> pa.Table:
     """Whole phrases that an earlier document holds (kind 1), and the dictionary (kind 2)."""
-    trigger, phrase, doc, start, length = _columns(table, list(_FIELDS))
+    known = _columns(table.filter(pc.field("kind") == 1), ["doc", "start", "length"])
+    trigger, phrase, doc, start, length = _columns(table.filter(pc.field("kind") == 0), list(_FIELDS))
     order = np.lexsort((doc, phrase, trigger))
     trigger, phrase, doc, start, length = (x[order] for x in (trigger, phrase, doc, start, length))
     same = group_starts(trigger, phrase)
@@ -178,7 +180,8 @@ def _compare_phrases(table: pa.Table, slots: int) -> pa.Table:
     near = group_starts(trigger)
     several = np.minimum.reduceat(first, near) < np.maximum.reduceat(first, near) if len(near) else near
     part = np.repeat(several, np.diff(np.r_[near, len(doc)])).astype(bool) & ~repeat
-    found = [*_rows(1, doc[repeat] % slots, {"doc": doc[repeat], "start": start[repeat], "length": length[repeat]}),
+    whole = [np.r_[x, y[repeat]] for x, y in zip(known, (doc, start, length), strict=True)]
+    found = [*_rows(1, whole[0] % slots, dict(zip(("doc", "start", "length"), whole, strict=True))),
              *_rows(2, doc[part] % slots, {"trigger": trigger[part], "doc": doc[part], "start": start[part], "length": length[part]})]
     return pa.Table.from_batches(found, _schema()) if found else _schema().empty_table()
 
@@ -279,15 +282,14 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 50, digest: bool = False)
     slots = shuffle_slots(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     placed = docs.select(F.expr(f"pmod(doc_id, {slots})").alias("slot"), "doc_id", "text").groupBy("slot")
-    # The parse feeds two consumers; a reliable checkpoint keeps it from being made twice.
-    parsed = docs.mapInArrow(partial(_parse, slots=slots, match_bytes=match_bytes), _PACKED).checkpoint()
-    compared = (parsed.where("kind = 0").groupBy("slot")
+    # Two later steps read the comparison; a reliable checkpoint keeps it from being made twice.
+    compared = (docs.mapInArrow(partial(_parse, slots=slots, match_bytes=match_bytes), _PACKED).groupBy("slot")
                 .applyInArrow(lambda table: _compare_phrases(table, slots), _PACKED).checkpoint())
     texts = placed.cogroup(compared.where("kind = 2").groupBy("slot")).applyInArrow(
         lambda left, right: _phrase_texts(left, right, slots, match_bytes), _TEXTS)
     parts = texts.groupBy("slot").applyInArrow(
         lambda table: _sort_suffixes(table, slots, match_bytes), _PACKED)
-    repeats = parsed.where("kind = 1").unionByName(compared.where("kind = 1")).unionByName(parts)
+    repeats = compared.where("kind = 1").unionByName(parts)
     return placed.cogroup(repeats.groupBy("slot")).applyInArrow(
         lambda left, right: _cut(left, right, match_bytes, digest),
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, "
