@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,3 +73,29 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.arange(total) + np.repeat(starts - before, lengths)
+
+
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A random word for each byte, and the powers of an odd base and of its inverse."""
+    base = 0x9E3779B97F4A7C15
+    up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64), np.cumprod(up), np.cumprod(down)
+
+
+def hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums that hash any part of ``data``: ``(sums[end] - sums[start]) * down[start]``.
+
+    Equal parts have equal hashes, wherever they lie.
+    """
+    words, up, down = _powers(max(1 << 22, 1 << len(data).bit_length()) if len(data) else 1 << 22)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(words[data] * up[:len(data)], out=sums[1:])
+    return sums, down
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the entropy of 64-bit hashes over all their bits."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))

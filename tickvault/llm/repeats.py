@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.arrays import (by_slot, group_starts, pack, ranges, read_table, shuffle_slots,
-                                  text_buffer, unpack)
+from tickvault.llm.arrays import (by_slot, group_starts, hash_sums, mix, pack, ranges, read_table,
+                                  shuffle_slots, text_buffer, unpack)
 
 #: Bytes of text that are hashed at once.
 CHUNK = 1 << 21
@@ -45,28 +45,12 @@ LONGEST = 64
 #: Seeds are this much shorter than a match, so that each match holds some trigger.
 SEED_SHARE = 0.4
 
-_PRIME = 0x9E3779B97F4A7C15
 _PACKED = "slot long, kind int, trigger binary, phrase binary, doc binary, start binary, length binary"
 _TEXTS = "slot long, trigger binary, doc binary, start binary, length binary, text binary"
 _FIELDS = {"trigger": (np.uint32, None), "phrase": (np.uint64, 6), "doc": (np.int64, None),
            "start": (np.int64, 5), "length": (np.uint8, None)}
 
 
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random word for each byte, and the powers of an odd base and of its inverse."""
-    words = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
-    up = np.full(n, _PRIME, np.uint64)
-    down = np.full(n, pow(_PRIME, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return words, np.cumprod(up), np.cumprod(down)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     span = 1
     while span * 2 <= width:
@@ -86,10 +70,8 @@ def phrases(data: np.ndarray, offsets: np.ndarray, match_bytes: int) -> tuple[np
     if n < match_bytes:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     seed = max(1, int(match_bytes * SEED_SHARE))
-    words, up, down = _powers(CHUNK + 2 * match_bytes)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(words[data] * up[:n], out=sums[1:])
-    seeds = _mix((sums[seed:] - sums[:-seed]) * down[:n - seed + 1])
+    sums, down = hash_sums(data)
+    seeds = mix((sums[seed:] - sums[:-seed]) * down[:n - seed + 1])
     trigger = _sliding_min(seeds, match_bytes - seed + 1)
     text_starts, text_ends = offsets[:-1], offsets[1:] - match_bytes + 1
     changes = np.flatnonzero(trigger[1:] != trigger[:-1]) + 1
@@ -103,7 +85,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray, match_bytes: int) -> tuple[np
     text, ends = np.repeat(text, parts), np.repeat(ends, parts)
     starts = np.repeat(starts, parts) + nth * LONGEST
     length = np.minimum(ends - starts, LONGEST)
-    whole = _mix((sums[starts + length + match_bytes - 1] - sums[starts]) * down[starts] + length.astype(np.uint64))
+    whole = mix((sums[starts + length + match_bytes - 1] - sums[starts]) * down[starts] + length.astype(np.uint64))
     return trigger[starts], whole, text, starts - offsets[text], length
 
 
