@@ -146,6 +146,16 @@ def _votes(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[
         yield pa.record_batch([pa.array(votes), pa.array(count)], ["votes", "n"])
 
 
+def _marked(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    """Label, votes and lexicon terms of each labelled document; the texts stay where they are."""
+    for batch in batches:
+        docs, found, votes = model.marks(batch.column(0))
+        order = np.argsort(docs, kind="stable")
+        rows = np.split(found[order], np.searchsorted(docs[order], np.arange(1, len(batch)))) if len(batch) else []
+        yield pa.record_batch([batch.column(1).cast(pa.int64()), pa.array(votes), pa.array(rows, pa.list_(pa.int64()))],
+                              ["toxic", "votes", "terms"])
+
+
 def label_model(votes: np.ndarray, counts: np.ndarray, labelled: np.ndarray, share: float) -> np.ndarray:
     """Posterior probability of label 1 for each pattern of votes.
 
@@ -212,11 +222,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     # The number of vote patterns is bounded, however many documents there are.
     patterns = docs.select("text").mapInArrow(partial(_votes, model=model), "votes long, n long").groupBy("votes").agg(F.sum("n").alias("n"))
     counts = {x.votes: x.n for x in patterns.collect()}
-    texts = sample.toArrow()
-    column = pa.chunked_array(texts.column("text")).combine_chunks() if len(texts) else pa.array([], pa.string())
-    column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
-    toxic = texts.column("toxic").to_numpy()
-    doc, term, votes = model.marks(column)
+    marked = sample.mapInArrow(partial(_marked, model=model), "toxic long, votes long, terms array<long>").toArrow()
+    toxic, votes = marked.column("toxic").to_numpy(), marked.column("votes").to_numpy()
+    found = marked.column("terms").to_pylist()
+    doc = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    term = np.array([x for row in found for x in row], np.int64)
     seen = np.unique(np.r_[np.array(list(counts), np.int64), votes])
     matrix = (seen[:, None] >> np.arange(VOTERS)) & 1
     labelled = np.stack([np.bincount(np.searchsorted(seen, votes[toxic == y]), minlength=len(seen)) for y in (0, 1)]).astype(float)
