@@ -38,7 +38,7 @@ def _matrix(column: pa.Array, dimension: int, scale: int) -> tuple[np.ndarray, n
             if np.isfinite(x).all():
                 rows.append(i)
                 vectors.append(np.pad(x, (0, dimension - len(x))))
-    return np.array(rows, np.int64), np.floor(scale * np.array(vectors).reshape(-1, dimension))
+    return np.array(rows, np.int64), np.floor(scale * np.array(vectors).reshape(len(vectors), dimension))
 
 
 def _lift(vectors: np.ndarray, square: float) -> np.ndarray:
