@@ -202,3 +202,18 @@ def test_latest_price_and_kpi_streams_over_split_landings(spark, sf001, scratch)
     want = {r.symbol: (r.trade_count, round(r.total_volume, 6))
             for r in jobs.asset_kpi_totals(spark, sf001).collect()}
     assert got == want
+
+
+def test_streams_on_a_new_checkpoint_add_to_their_tables(spark, scratch):
+    schema = schemas.RAW_TRADES
+    def land(price, t, trade):
+        row = (trade, "A", price, 1.0, t, [], __import__("datetime").datetime(2026, 2, 2))
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{scratch}/raw")
+    land(1.0, 1000, "a")
+    marts.start_latest_price_stream(spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/c1", available_now=True).awaitTermination()
+    land(2.0, 2000, "b")
+    marts.start_latest_price_stream(spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/c2", available_now=True).awaitTermination()
+    assert [r.current_price for r in marts.read_latest_prices(spark, f"{scratch}/out").collect()] == [2.0]
+    for c in ("d1", "d2"):
+        marts.start_dedup_stream(spark, f"{scratch}/raw", f"{scratch}/dedup", f"{scratch}/{c}", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/dedup").count() == 4

@@ -147,3 +147,24 @@ def test_asset_seed_csv_round_trip(spark, sf001, scratch):
     key = ["symbol", "asset_name", "category"]
     assert Counter(tuple(r) for r in loaded.select(key).collect()) == \
         Counter(tuple(r) for r in assets.select(key).collect())
+
+
+def test_repeated_loads_keep_earlier_rows(spark, scratch):
+    df = spark.createDataFrame([(1,)], "x int")
+    for _ in range(2):
+        storage.append_load(df, f"{scratch}/t", "backfill")
+    assert spark.read.parquet(f"{scratch}/t").count() == 2
+
+
+def test_change_log_with_a_missing_column_keeps_its_rows(spark, scratch):
+    schema = spark.createDataFrame([], "k int, v int").schema
+    assert storage.read_latest(spark, f"{scratch}/log", ["k"], schema).count() == 0
+    storage.write_changes(spark.createDataFrame([(1, 5)], schema), f"{scratch}/log", 0)
+    storage.write_changes(spark.createDataFrame([(2,)], "k int"), f"{scratch}/log", 1)
+    assert {tuple(r) for r in storage.read_latest(spark, f"{scratch}/log", ["k"], schema).collect()} == {(1, 5), (2, None)}
+
+
+def test_out_of_range_time_becomes_null(spark):
+    from tickvault.functions.timefn import epoch_ms_to_timestamp
+    times = spark.createDataFrame([(1769990402713,), (1769990402713000000,)], "t bigint")
+    assert [r[0] is None for r in times.select(epoch_ms_to_timestamp("t")).collect()] == [False, True]

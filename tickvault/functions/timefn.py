@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 EPOCH = "1970-01-01 00:00:00"
 HOUR_MS = 3_600_000
+MAX_EPOCH_MS = (2**63 - 1) // 1000  # timestamps hold microseconds in 64 bits
 
 
 def epoch_ms_to_timestamp(col: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp, exact to the millisecond."""
-    return F.timestamp_millis(F.col(col) if isinstance(col, str) else col)
+    """Epoch milliseconds to a timestamp, exact to the millisecond.
+
+    Null for a time that no timestamp can hold, such as one sent in nanoseconds."""
+    ms = F.col(col) if isinstance(col, str) else col
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
 def hour_bucket(ts: Column | str) -> Column:

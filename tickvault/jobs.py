@@ -344,15 +344,12 @@ def trade_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fifteen checks over every model built in memory; nothing is written.
 
-    The fact is built from every staged row with ``trade_id`` renamed, so its
-    key and symbol checks are the staging checks reported again rather than a
-    second pass over the trades."""
+    Each model is checked on its own rows, the fact included."""
     t = _t(spark, data_dir)
     stg = models.stg_trades(t.raw_trades)
     fact = models.fct_trades(stg)
     stg_checks = quality.model_checks("stg_trades", stg, *quality.DECLARED_CHECKS["stg_trades"])
-    fct_checks = quality.relabel_checks(stg_checks, "fct_trades",
-                                        {"trade_id": "trade_key", "symbol": "symbol"})
+    fct_checks = quality.model_checks("fct_trades", fact, *quality.DECLARED_CHECKS["fct_trades"])
     built = {
         "dim_assets": models.dim_assets(t.asset_list),
         "mart_ohlcv": bars.mart_ohlcv(fact, t.asset_list),

@@ -77,15 +77,6 @@ def _single_pass_checks(model: str, df: DataFrame, key: str, not_null: list[str]
             .select(F.lit(model).alias("model"), "column_name", "check", "failures"))
 
 
-def relabel_checks(checks: DataFrame, model: str, columns: dict[str, str]) -> DataFrame:
-    """The same check results reported for another model whose columns are a
-    plain renaming of these (``columns`` maps old name to new name)."""
-    mapping = F.create_map(*[F.lit(x) for kv in columns.items() for x in kv])
-    return (checks.filter(F.col("column_name").isin(list(columns)))
-            .select(F.lit(model).alias("model"), mapping[F.col("column_name")].alias("column_name"),
-                    "check", "failures"))
-
-
 def quality_report(models: dict[str, DataFrame],
                    checks: dict[str, tuple[list[str], list[str]]] | None = None) -> DataFrame:
     """All declared checks over the given built models, with ``passed``."""

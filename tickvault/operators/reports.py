@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.timefn import hour_bucket, ingest_lag_ms, minute_bucket
+from tickvault.functions.timefn import epoch_ms_to_timestamp, hour_bucket, ingest_lag_ms, minute_bucket
 from tickvault.operators.joins import sized_broadcast
 from tickvault.operators.models import usable_trades
 from tickvault.operators.screener import top_k
@@ -108,8 +108,8 @@ def unknown_symbol_report(raw: DataFrame, assets: DataFrame) -> DataFrame:
     return (unknown.withColumn("_clean", _clean_symbol("symbol"))
             .join(cleaned, "_clean", "left")
             .select("symbol", "trades",
-                    F.timestamp_millis("_first").alias("first_trade"),
-                    F.timestamp_millis("_last").alias("last_trade"),
+                    epoch_ms_to_timestamp("_first").alias("first_trade"),
+                    epoch_ms_to_timestamp("_last").alias("last_trade"),
                     F.coalesce("_hit", F.lit(False)).alias("listed_after_cleanup")))
 
 

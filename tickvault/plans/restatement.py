@@ -36,13 +36,13 @@ def restate_late_bars(spark: SparkSession, raw_trades: DataFrame, assets: DataFr
                       bar_table: str, since: str, batch: int, work_dir: str) -> DataFrame:
     """Bars of hours before ``since`` that trades landed from ``since`` change.
 
-    Only trades timed before ``since`` can belong to such an hour, so the scan
-    is limited to them; one aggregate counts each bar's trades landed before
+    The hour that holds ``since`` counts as one of them.  The scan is limited to
+    trades timed before its end; one aggregate counts each bar's trades landed before
     and from ``since``, and a bar is restated when any landed later.  The
     restated bars replace theirs in ``bar_table`` as change batch ``batch``.
     Returns the restated bars with their old and new trade counts."""
     early = models.fct_trades(models.stg_trades(
-        raw_trades.filter(F.col("timestamp") < F.lit(_since_ms(since)))))
+        raw_trades.filter(F.col("timestamp") < F.lit(-(-_since_ms(since) // HOUR_MS) * HOUR_MS))))
     extra = [F.count_if(F.col("ingested_at") < _since(since)).alias("old_trade_count"),
              F.count_if(F.col("ingested_at") >= _since(since)).alias("_new")]
     # Written once to the shared folder; the upsert and the report both read it.

@@ -6,8 +6,8 @@ Parquet folders have no transactions, so this module keeps three simple rules:
   visible only when a new marker in ``_current/`` names it, after the write
   (and any checks) finished; the latest marker wins.  Readers never see a
   half-written table, and nothing earlier is rewritten or removed.
-- Appends and micro-batches go into their own ``load_id=...`` folder, written
-  with overwrite, so a retried batch replaces its own earlier attempt.
+- Appends go into a ``load_id=...`` folder of their own.  Only a micro-batch that
+  its stream replays replaces anything: its own earlier attempt.
 - Upserts go to a keyed change log: each batch of changed rows is a
   ``batch=N`` folder; a read keeps, per key, the row of the highest batch.
   Compaction folds the log into a base snapshot named by a marker in
@@ -19,13 +19,13 @@ path, so the same code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 CURRENT_POINTER = "_current"
 
@@ -91,10 +91,13 @@ def _latest_marker(spark: SparkSession, folder: str, key=None) -> str | None:
     names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
     if not names:
         return None
-    latest = max(names, key=key) if key else max(names)
+    return _first_line(spark, f"{folder}/{max(names, key=key) if key else max(names)}")
+
+
+def _first_line(spark: SparkSession, path: str) -> str | None:
+    fs, hpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
-        fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{latest}")), "UTF-8"))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
     try:
         line = reader.readLine()
     finally:
@@ -145,16 +148,36 @@ def raw_tables_init(spark: SparkSession, root: str, tables: dict[str, StructType
 
 
 def append_load(df: DataFrame, path: str, load_id: str) -> str:
-    """Write one load (a batch backfill or a micro-batch) into its own folder.
+    """Append one batch load in a folder of its own; earlier loads always stay,
+    also those of the same ``load_id``."""
+    target = f"{path}/load_id={load_id}-{_stamp()}"
+    df.write.parquet(target)
+    return target
+
+
+def append_batch(df: DataFrame, path: str, stream: str, batch: int) -> str:
+    """Append one micro-batch of a stream.
 
-    Overwrite scope is that folder only, so re-running the same ``load_id``
-    (a retried micro-batch) replaces its earlier attempt instead of adding
-    rows twice."""
-    target = f"{path}/load_id={load_id}"
+    A replayed batch has the same ``stream`` and number and replaces its earlier
+    attempt; a stream on a new checkpoint has another name and adds to the table."""
+    target = f"{path}/load_id=stream-{stream}-{batch:012d}"
     df.write.mode("overwrite").parquet(target)
     return target
 
 
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream's checkpoint; it survives restarts."""
+    return json.loads(_first_line(spark, f"{checkpoint}/metadata"))["id"]
+
+
+def first_batch(spark: SparkSession, root: str, stream: str) -> int:
+    """Change-log number of a stream's batch 0: behind all that the log held when the stream began."""
+    marker = f"{root}/_streams/{stream}"
+    if not path_exists(spark, marker):
+        _add_marker(spark, f"{root}/_streams", stream, str(latest_batch(spark, root) + 1))
+    return int(_first_line(spark, marker))
+
+
 def read_appendable(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All loads of an appendable table, with the declared columns only."""
     return (spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -189,13 +212,12 @@ def read_latest(spark: SparkSession, root: str, keys: list[str],
     batch filter prunes older folders before any file is opened."""
     values = [f.name for f in schema.fields if f.name not in keys]
     base = compacted_base(spark, root)
-    try:
-        log = spark.read.option("basePath", root).parquet(root)
-        log = log.select(*schema.fieldNames(), F.col("batch").cast("long").alias("batch"))
+    log = None
+    if latest_batch(spark, root) > (base[1] if base else -1):
+        declared = StructType([*schema.fields, StructField("batch", LongType())])
+        log = spark.read.schema(declared).option("basePath", root).parquet(root)
         if base is not None:
             log = log.filter(F.col("batch") > F.lit(base[1]))
-    except AnalysisException:
-        log = None
     if base is not None:
         snap = (spark.read.schema(schema).parquet(base[0])
                 .withColumn("batch", F.lit(base[1]).cast("long")))

@@ -4,7 +4,7 @@ Frames are decoded by exactly the same expressions as the batch backfill
 (``operators.ingest``), inside ``foreachBatch`` so a micro-batch that arrived
 as a single file can first be spread over all cores.  Each micro-batch is
 written into
-its own ``load_id=stream-<batch>`` folder of the raw table, with overwrite
+its own ``load_id=stream-<stream>-<batch>`` folder of the raw table, with overwrite
 scoped to that folder.  Spark logs a batch's source offsets before running
 it, so after a crash the restarted query replays exactly the unfinished batch
 and its write replaces the partial attempt: no frame is lost or repeated even
@@ -75,8 +75,8 @@ def start_trade_ingest(spark: SparkSession, frames_path: str, table: str, checkp
 
     The raw table is created (empty, with its declared schema) when absent;
     existing rows are kept.  Each micro-batch takes at most
-    ``max_files_per_trigger`` files (and ``max_bytes_per_trigger`` bytes when
-    given).  ``before_write`` is a hook called with the batch id before each
+    ``max_files_per_trigger`` files, or ``max_bytes_per_trigger`` bytes when
+    given.  ``before_write`` is a hook called with the batch id before each
     write (used to inject failures in tests)."""
     storage.create_table_if_absent(spark, table, schemas.RAW_TRADES)
     frames = trade_frame_stream(spark, frames_path, max_files_per_trigger, max_bytes_per_trigger)
@@ -85,7 +85,7 @@ def start_trade_ingest(spark: SparkSession, frames_path: str, table: str, checkp
         if before_write is not None:
             before_write(batch_id)
         trades = ingest.decode_trades(spread(df), trade_id=trade_id, now=now)
-        storage.append_load(trades, table, f"stream-{batch_id:012d}")
+        storage.append_batch(trades, table, storage.stream_name(spark, checkpoint), batch_id)
 
     return _start(frames.select("value"), write, checkpoint, available_now, processing_time,
                   name)
@@ -121,15 +121,15 @@ def start_analyst_ingest(spark: SparkSession, responses_path: str, root: str, ch
                               max_files_per_trigger)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        load = f"stream-{batch_id:012d}"
+        load = storage.stream_name(spark, checkpoint), batch_id
         decoded = ingest.analyst_decoded(spread(df)).persist()
         try:
-            storage.append_load(ingest.price_targets_from(decoded, now),
-                                f"{root}/raw_price_targets", load)
-            storage.append_load(ingest.recommendations_from(decoded, now),
-                                f"{root}/raw_recommendations", load)
-            storage.append_load(decoded.select("response_id", "endpoint", "rows_written"),
-                                f"{root}/ingest_report", load)
+            storage.append_batch(ingest.price_targets_from(decoded, now),
+                                f"{root}/raw_price_targets", *load)
+            storage.append_batch(ingest.recommendations_from(decoded, now),
+                                f"{root}/raw_recommendations", *load)
+            storage.append_batch(decoded.select("response_id", "endpoint", "rows_written"),
+                                f"{root}/ingest_report", *load)
         finally:
             decoded.unpersist()
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvault import schemas
-from tickvault.functions.timefn import hour_bucket
+from tickvault.functions.timefn import epoch_ms_to_timestamp, hour_bucket
 from tickvault.operators import bars, dedup, models
 from tickvault.operators.joins import sized_broadcast
 from tickvault.plans import storage
@@ -46,10 +46,12 @@ def _trades(spark: SparkSession, trades_path: str, max_files: int) -> DataFrame:
     return landed_stream(spark, trades_path, schemas.RAW_TRADES, max_files)
 
 
-def _upsert_into(root: str, finish=None, keys: list[str] | None = None,
+def _upsert_into(root: str, checkpoint: str, finish=None, keys: list[str] | None = None,
                  schema: T.StructType | None = None, compact_every: int | None = COMPACT_EVERY):
     def write(df: DataFrame, batch_id: int) -> None:
-        storage.write_changes(finish(df) if finish else df, root, batch_id)
+        stream = storage.stream_name(df.sparkSession, checkpoint)
+        batch = storage.first_batch(df.sparkSession, root, stream) + batch_id
+        storage.write_changes(finish(df) if finish else df, root, batch)
         if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
             storage.compact_changes(df.sparkSession, root, keys, schema)
     return write
@@ -66,7 +68,7 @@ def start_bars_stream(spark: SparkSession, trades_path: str, assets: DataFrame,
                .groupBy("symbol", hour_bucket("trade_timestamp").alias("window_start"))
                .agg(*bars.bar_aggregates()))
     dim = sized_broadcast(assets)
-    write = _upsert_into(root, lambda df: bars.finish_hourly(df, dim), BAR_KEYS, _BAR_SCHEMA,
+    write = _upsert_into(root, checkpoint, lambda df: bars.finish_hourly(df, dim), BAR_KEYS, _BAR_SCHEMA,
                          compact_every)
     return _start_update(changed, write, checkpoint, available_now, processing_time)
 
@@ -115,8 +117,8 @@ def start_latest_price_stream(spark: SparkSession, trades_path: str, root: str,
                           F.col("price").alias("p"))).alias("_best")
     changed = trades.groupBy("symbol").agg(best).select(
         "symbol", F.col("_best.p").alias("current_price"),
-        F.timestamp_millis(F.col("_best.t")).alias("last_trade_timestamp"))
-    write = _upsert_into(root, keys=["symbol"], schema=_ddl(LATEST_PRICE_SCHEMA))
+        epoch_ms_to_timestamp(F.col("_best.t")).alias("last_trade_timestamp"))
+    write = _upsert_into(root, checkpoint, keys=["symbol"], schema=_ddl(LATEST_PRICE_SCHEMA))
     return _start_update(changed, write, checkpoint, available_now, processing_time)
 
 
@@ -127,7 +129,7 @@ def start_asset_kpi_stream(spark: SparkSession, trades_path: str, root: str, che
     trades = models.usable_trades(_trades(spark, trades_path, max_files_per_trigger))
     changed = trades.groupBy("symbol").agg(F.sum("volume").alias("total_volume"),
                                            F.count(F.lit(1)).alias("trade_count"))
-    write = _upsert_into(root, keys=["symbol"], schema=_ddl(KPI_SCHEMA))
+    write = _upsert_into(root, checkpoint, keys=["symbol"], schema=_ddl(KPI_SCHEMA))
     return _start_update(changed, write, checkpoint, available_now, processing_time)
 
 
@@ -152,7 +154,7 @@ def start_dedup_stream(spark: SparkSession, trades_path: str, table: str, checkp
         first = (df.filter(F.col("_first_seen") == F.col("_last_seen"))
                  .select("trade_id", *[F.col(f"_f.{c}").alias(c) for c in values],
                          F.col("_f.ingested_at").alias("ingested_at")))
-        storage.append_load(first, table, f"stream-{batch_id:012d}")
+        storage.append_batch(first, table, storage.stream_name(spark, checkpoint), batch_id)
 
     storage.create_table_if_absent(spark, table, schemas.RAW_TRADES)
     return _start_update(state, write, checkpoint, available_now, processing_time)

@@ -32,10 +32,10 @@ def landed_stream(spark: SparkSession, path: str, schema: StructType,
     fs, hpath = _fs(spark, path)
     source = _exact_glob(path) if fs.exists(hpath) and fs.isFile(hpath) else path
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_bytes_per_trigger:
+    if max_bytes_per_trigger:  # Spark takes one of the two limits
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    elif max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
 
 
