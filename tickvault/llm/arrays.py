@@ -89,7 +89,7 @@ def hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Equal parts have equal hashes, wherever they lie.
     """
-    words, up, down = _powers(max(1 << 22, 1 << len(data).bit_length()) if len(data) else 1 << 22)
+    words, up, down = _powers(max(1 << 21, 1 << len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(words[data] * up[:len(data)], out=sums[1:])
     return sums, down

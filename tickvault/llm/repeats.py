@@ -37,9 +37,9 @@ from tickvault.llm.arrays import (by_slot, group_starts, hash_sums, mix, pack, r
                                   shuffle_slots, text_buffer, unpack)
 
 #: Bytes of text that are hashed at once.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 #: Phrases that a task gathers before it compares and passes them on.
-POOL = 1 << 21
+POOL = 1 << 19
 #: Longest phrase, in start positions; repetitive text would else form endless ones.
 LONGEST = 64
 #: Seeds are this much shorter than a match, so that each match holds some trigger.
