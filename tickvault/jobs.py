@@ -218,6 +218,17 @@ def _bars(t: Tables) -> DataFrame:
     return bars.mart_ohlcv(_fact(t), t.asset_list)
 
 
+def symbol_alias_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars with mis-spelled symbols folded into their listed symbol."""
+    t = _t(spark, data_dir)
+    return bars.symbol_alias_bars(_fact(t), t.asset_list)
+
+
+def hourly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken hourly price line per traded symbol, with its rate of change."""
+    return bars.hourly_price_trend(_bars(_t(spark, data_dir)))
+
+
 def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars per symbol and UTC trade date, by the hourly bars' rules."""
     return bars.daily_ohlcv(_fact(_t(spark, data_dir)))

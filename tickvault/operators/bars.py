@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickvault.functions import metrics as M
 from tickvault.functions.timefn import hour_bucket, minute_bucket
@@ -82,6 +83,49 @@ def minute_ohlcv(fact: DataFrame) -> DataFrame:
             .select("symbol", "window_start", *BAR_MEASURES))
 
 
+def symbol_alias_bars(fact: DataFrame, assets: DataFrame) -> DataFrame:
+    """Hourly bars with mis-spelled symbols folded into the listed symbol they stand for.
+
+    A symbol that is not listed, but is once trimmed and upper-cased, belongs to that
+    listed symbol; ``folded_trades`` counts a bar's trades stored under another spelling.
+    Trades are first reduced to one row per stored symbol and hour, so that the asset
+    list is only joined with those."""
+    order, price = trade_order(), F.col("price")
+    parts = (usable_trades(fact).groupBy("symbol", hour_bucket("trade_timestamp").alias("window_start"))
+             .agg(F.min(F.struct(order.alias("o"), price.alias("p"))).alias("first"),
+                  F.max(F.struct(order.alias("o"), price.alias("p"))).alias("last"), F.max("price").alias("high"),
+                  F.min("price").alias("low"), F.sum("volume").alias("volume"), F.sum("price").alias("total"),
+                  F.count(F.lit(1)).alias("n")))
+    listed = assets.select(F.col("symbol").alias("listed")).distinct()
+    clean = F.upper(F.regexp_replace("symbol", r"(?U)^\s+|\s+$", ""))
+    spelled = (parts.select("symbol").distinct().join(listed, F.col("symbol") == F.col("listed"), "left_anti")
+               .join(listed, clean == F.col("listed")))
+    folded = F.coalesce("listed", "symbol")
+    merged = (parts.join(spelled, "symbol", "left").withColumn("folded", F.when(F.col("listed").isNotNull(), F.col("n")).otherwise(0))
+              .groupBy(folded.alias("symbol"), "window_start")
+              .agg(F.min("first").getField("p").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                   F.max("last").getField("p").alias("close"), F.sum("volume").alias("volume"), F.sum("n").alias("trade_count"),
+                   (F.sum("total") / F.sum("n")).alias("avg_price"), F.sum("folded").cast("bigint").alias("folded_trades")))
+    return with_spreads(attach_assets(merged, assets)).select(*MART_OHLCV_COLUMNS, "folded_trades")
+
+
+def hourly_price_trend(bars: DataFrame) -> DataFrame:
+    """Closing price and its change for every hour from a symbol's first to its last bar.
+
+    An hour without trades keeps the last close.  ``change_percent`` compares with the hour
+    before; it is null in the first hour and after a close of 0 or less."""
+    order = Window.partitionBy("symbol").orderBy("window_start")
+    hour = F.expr("INTERVAL 1 HOUR")
+    until = F.coalesce(F.lead("window_start").over(order) - hour, "window_start")
+    hours = bars.select("symbol", "close", F.lag("close").over(order).alias("before"), F.col("window_start").alias("bar"),
+                        F.sequence("window_start", until, hour).alias("hours"))
+    rows = hours.select("symbol", "close", "before", "bar", F.explode("hours").alias("window_start"))
+    traded = F.col("window_start") == F.col("bar")
+    last = F.when(traded, F.col("before")).otherwise(F.col("close"))
+    return rows.select("symbol", "window_start", "close", traded.alias("traded"),
+                       F.when(last > 0, (F.col("close") - last) / last * 100).alias("change_percent"))
+
+
 def bar_consistency(bars: DataFrame, fact: DataFrame) -> DataFrame:
     """One row: bar count, internally inconsistent bars, and whether the bars
     account for every usable fact row."""
