@@ -217,3 +217,10 @@ def test_streams_on_a_new_checkpoint_add_to_their_tables(spark, scratch):
     for c in ("d1", "d2"):
         marts.start_dedup_stream(spark, f"{scratch}/raw", f"{scratch}/dedup", f"{scratch}/{c}", available_now=True).awaitTermination()
     assert spark.read.parquet(f"{scratch}/dedup").count() == 4
+
+
+def test_full_refresh_replaces_earlier_loads(spark, sf001, scratch):
+    stg = models.stg_trades(spark.read.schema(schemas.RAW_TRADES).parquet(f"{sf001}/raw_trades.parquet").limit(50))
+    for full in (False, False, True, False):
+        incremental.load_incremental(spark, stg, f"{scratch}/fact", "same", full_refresh=full)
+        assert storage.read_appendable(spark, f"{scratch}/fact", schemas.FCT_TRADES).count() == 50

@@ -65,11 +65,12 @@ def load_incremental(spark: SparkSession, stg: DataFrame, fact_path: str, load_i
                      safe: bool = False, full_refresh: bool = False) -> DataFrame:
     """Append new staged trades to the fact at ``fact_path`` and return them.
 
-    With no fact table (or ``full_refresh``), everything staged is loaded.
-    A rerun with nothing new appends an empty load."""
-    if full_refresh or not storage.path_exists(spark, fact_path):
-        new = fct_trades(stg)
-        mode_path = storage.append_load(new, fact_path, load_id)
+    With no fact table everything staged is loaded; ``full_refresh`` does the same
+    in place of all earlier loads.  A rerun with nothing new appends an empty load."""
+    if full_refresh:
+        mode_path = storage.replace_loads(fct_trades(stg), fact_path, load_id)
+    elif not storage.path_exists(spark, fact_path):
+        mode_path = storage.append_load(fct_trades(stg), fact_path, load_id)
     else:
         fact = storage.read_appendable(spark, fact_path, schemas.FCT_TRADES)
         new = high_watermark_filter(stg, fact, safe)

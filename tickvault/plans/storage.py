@@ -25,9 +25,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 CURRENT_POINTER = "_current"
+FULL_LOADS = "_full_loads"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -179,9 +180,20 @@ def first_batch(spark: SparkSession, root: str, stream: str) -> int:
 
 
 def read_appendable(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All loads of an appendable table, with the declared columns only."""
-    return (spark.read.schema(schema).option("basePath", path).parquet(path)
-            .select(*schema.fieldNames()))
+    """All loads of an appendable table since its last full load, with the declared columns only."""
+    declared = StructType([*schema.fields, StructField("load_id", StringType())])
+    loads = spark.read.schema(declared).option("basePath", path).parquet(path)
+    if since := _latest_marker(spark, f"{path}/{FULL_LOADS}"):
+        loads = loads.filter(F.right("load_id", F.lit(len(since))) >= since)
+    return loads.select(*schema.fieldNames())
+
+
+def replace_loads(df: DataFrame, path: str, load_id: str) -> str:
+    """Write a full load that stands for all earlier ones, which readers skip once it is complete."""
+    target = append_load(df, path, load_id)
+    stamp = target[-len(_stamp()):]
+    _add_marker(df.sparkSession, f"{path}/{FULL_LOADS}", stamp, stamp)
+    return target
 
 
 # ------------------------------------------------------------------ keyed change log
