@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.session import shared_dir
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of ``edges`` (``a``, ``b``: bigint).
@@ -14,6 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of the graph's size.  Smallest neighbours are found with partial
     aggregates, so that a node with many neighbours is no bottleneck.
     """
+    shared_dir(edges.sparkSession)  # checkpoints go there
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     last = None
     while True:

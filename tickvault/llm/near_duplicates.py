@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.arrays import group_starts, hash_sums, mix, ranges, read_table, shuffle_slots, text_buffer
 from tickvault.llm.components import connected_components
+from tickvault.session import shared_dir
 
 #: Min-hashes in a signature, of 16 bits each.
 PLACES = 48
@@ -223,7 +224,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Returns a row for each of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     id that links lead to, its own included) and ``kept``, true for that document.
     """
-    spark, slots, most = docs.sparkSession, shuffle_slots(docs.sparkSession), most_differences(percent / 100)
+    shared_dir(docs.sparkSession)  # checkpoints go there
+    slots, most = shuffle_slots(docs.sparkSession), most_differences(percent / 100)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     features = docs.mapInArrow(partial(_features, words=words), _FEATURES).checkpoint()
     classes = (features.where("n_shingles > 0").groupBy("high", "low", "n_shingles")

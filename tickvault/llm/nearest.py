@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvault.llm.arrays import by_slot, read_table
+from tickvault.session import shared_dir
 
 #: Vectors among which pivots are chosen, pivots, and rings around each.
 SAMPLE, PIVOTS, RINGS = 2048, 16, 8
@@ -165,6 +166,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, scal
     sample of ``SAMPLE`` rows and only steer the search; every row is indexed and the
     result is exact.
     """
+    shared_dir(vectors.sparkSession)  # checkpoints go there
     spark = vectors.sparkSession
     vectors, queries = (x.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>"))
                         .where("vec_id IS NOT NULL") for x in (vectors, queries))

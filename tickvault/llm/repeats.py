@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.arrays import (by_slot, group_starts, hash_sums, mix, pack, ranges, read_table,
                                   shuffle_slots, text_buffer, unpack)
+from tickvault.session import shared_dir
 
 #: Bytes of text that are hashed at once.
 CHUNK = 1 << 20
@@ -261,6 +262,7 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 50, digest: bool = False)
     """
     if match_bytes < 2:
         raise ValueError("match_bytes must be 2 or more")
+    shared_dir(docs.sparkSession)  # checkpoints go there
     slots = shuffle_slots(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     placed = docs.select(F.expr(f"pmod(doc_id, {slots})").alias("slot"), "doc_id", "text").groupBy("slot")

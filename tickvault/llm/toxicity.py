@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.llm.arrays import group_starts, read_table, text_buffer
+from tickvault.session import shared_dir
 
 #: Labelled documents that the lexicons and the classifier are fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -203,6 +204,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     votes are counted over all documents.  Rows with null ids or labels are ignored.
     Without any labelled documents the model knows its own list of insults only.
     """
+    shared_dir(docs.sparkSession)  # checkpoints go there
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TRAINING_ROWS))
     sample = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
