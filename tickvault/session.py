@@ -51,10 +51,12 @@ def build_session(master: str | None = None, app_name: str = "tickvault",
     return builder.getOrCreate()
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Make the session interpret timestamps in UTC (hour and day buckets)."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def pin_session(spark: SparkSession) -> None:
+    """Read timestamps in UTC (hour and day buckets), and accept JSON objects that repeat
+    a key, whose last value then counts."""
+    for key, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

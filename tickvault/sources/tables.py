@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault import schemas
-from tickvault.session import pin_utc
+from tickvault.session import pin_session
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,7 +23,7 @@ def raw_table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table by name with its declared schema."""
     if name not in schemas.TABLES:
         raise KeyError(f"unknown table {name!r}; known: {sorted(schemas.TABLES)}")
-    pin_utc(spark)
+    pin_session(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
@@ -60,7 +60,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        pin_utc(spark)
+        pin_session(spark)
 
     @property
     def raw_trades(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tickvault import schemas
 from tickvault.plans.storage import _fs
-from tickvault.session import pin_utc
+from tickvault.session import pin_session
 
 
 def _exact_glob(path: str) -> str:
@@ -28,7 +28,7 @@ def landed_stream(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None,
                   max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Read a landed Parquet table (a folder of files, or one file) as a stream."""
-    pin_utc(spark)
+    pin_session(spark)
     fs, hpath = _fs(spark, path)
     source = _exact_glob(path) if fs.exists(hpath) and fs.isFile(hpath) else path
     reader = spark.readStream.schema(schema)
