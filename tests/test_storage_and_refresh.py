@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickvault import jobs, schemas
+from tickvault.operators import bars, models
 from tickvault.plans import storage, warehouse
 from tickvault.streaming import ingest as sing
 
@@ -130,6 +131,12 @@ def test_repeated_refresh_keeps_earlier_fact_loads(spark, sf001, scratch):
     assert {s for *_, s, _ in result.rows} == {"pass"}
     fact = storage.read_appendable(spark, f"{scratch}/fct_trades", schemas.FCT_TRADES)
     assert fact.count() == clean.count()
+    # The second build only aggregated the bars that newly landed trades touch.
+    built = storage.read_published(spark, f"{scratch}/mart_ohlcv")
+    measures = [F.round(c, 6) for c in ("open", "high", "low", "close", "volume", "avg_price", "relative_spread")]
+    columns = ["symbol", "asset_name", "asset_category", "window_start", "trade_count", *measures]
+    whole = bars.mart_ohlcv(models.fct_trades(models.stg_trades(clean)), t.asset_list)
+    assert Counter(map(tuple, built.select(*columns).collect())) == Counter(map(tuple, whole.select(*columns).collect()))
     again = warehouse.warehouse_refresh(spark, clean, t.raw_price_targets,
                                         t.raw_recommendations, t.asset_list, scratch)
     assert {s for *_, s, _ in again.rows} == {"pass"}

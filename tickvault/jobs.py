@@ -2,8 +2,10 @@
 
 ``data_dir`` holds the landed tables as ``<name>.parquet``.  Jobs whose
 purpose includes writing a table (the marts, the fact, ingest and dedup
-outputs) write it under a fresh folder of the shared work folder and return
-what they wrote, read back; the others return the computed DataFrame.
+outputs) return what they wrote, read back; the others return the computed
+DataFrame.  Tables go to a fresh folder of the shared work folder, or to
+``warehouse`` where a job takes one: a lasting folder in which ingests add to the
+raw tables and builds replace the marts.  It can be a later job's ``data_dir``.
 """
 
 from __future__ import annotations
@@ -29,6 +31,19 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _table(spark: SparkSession, warehouse_dir: str | None, name: str) -> str:
+    """Folder of a built table, in the warehouse or in a new folder of this run."""
+    return f"{warehouse_dir or run_dir(spark, name)}/{name}"
+
+
+def _append_raw(spark: SparkSession, rows: DataFrame, warehouse_dir: str | None, name: str) -> DataFrame:
+    """Add a load to a raw table, created if absent; returns the load."""
+    table = table_path(warehouse_dir or run_dir(spark, name), name)
+    storage.create_table_if_absent(spark, table, schemas.TABLES[name])
+    written = storage.append_load(rows, table, "load")
+    return spark.read.schema(schemas.TABLES[name]).parquet(written)
+
+
 def _fact(t: Tables) -> DataFrame:
     return models.fct_trades(models.stg_trades(t.raw_trades))
 
@@ -51,13 +66,10 @@ def _written_advisor(spark: SparkSession, t: Tables) -> DataFrame:
 
 # ----------------------------------------------------------------------- ingest
 
-def trade_ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_ingest_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Batch load of landed frames into a raw trades table (created if absent)."""
-    t = _t(spark, data_dir)
-    table = f"{run_dir(spark, 'raw_trades')}/raw_trades"
-    storage.create_table_if_absent(spark, table, schemas.RAW_TRADES)
-    written = storage.append_load(ingest.decode_trades(spread(t.trade_frames)), table, "backfill")
-    return spark.read.schema(schemas.RAW_TRADES).parquet(written)
+    trades = ingest.decode_trades(spread(_t(spark, data_dir).trade_frames))
+    return _append_raw(spark, trades, warehouse_dir, "raw_trades")
 
 
 def trade_frame_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,50 +87,38 @@ def trade_frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("frame_id", "element_index", "reason"))
 
 
-def watchlist_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_trade_ingest(spark: SparkSession, data_dir: str, watchlist: str = WATCHLIST) -> DataFrame:
     """Trade ingest limited to the symbols of a comma-separated watchlist setting (exact match
     after trimming each entry)."""
     trades = ingest.decode_trades(spread(_t(spark, data_dir).trade_frames))
-    return ingest.symbol_subscription_filter(trades, WATCHLIST)
+    return ingest.symbol_subscription_filter(trades, watchlist)
 
 
-def price_target_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted price-target responses appended to a new raw price-target table, one row per
+def price_target_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Accepted price-target responses appended to the raw price-target table, one row per
     response, without dedup."""
-    t = _t(spark, data_dir)
-    table = f"{run_dir(spark, 'raw_price_targets')}/raw_price_targets"
-    storage.create_table_if_absent(spark, table, schemas.RAW_PRICE_TARGETS)
-    targets = ingest.price_target_ingest(spread(t.analyst_responses))
-    written = storage.append_load(targets, table, "load")
-    return spark.read.schema(schemas.RAW_PRICE_TARGETS).parquet(written)
+    targets = ingest.price_target_ingest(spread(_t(spark, data_dir).analyst_responses))
+    return _append_raw(spark, targets, warehouse_dir, "raw_price_targets")
 
 
-def recommendation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted recommendation responses appended to a new raw recommendation table, up to
+def recommendation_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Accepted recommendation responses appended to the raw recommendation table, up to
     three rows per response."""
-    t = _t(spark, data_dir)
-    table = f"{run_dir(spark, 'raw_recommendations')}/raw_recommendations"
-    storage.create_table_if_absent(spark, table, schemas.RAW_RECOMMENDATIONS)
-    written = storage.append_load(ingest.recommendation_ingest(spread(t.analyst_responses)), table,
-                                  "load")
-    return spark.read.schema(schemas.RAW_RECOMMENDATIONS).parquet(written)
+    ratings = ingest.recommendation_ingest(spread(_t(spark, data_dir).analyst_responses))
+    return _append_raw(spark, ratings, warehouse_dir, "raw_recommendations")
 
 
-def analyst_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyst_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load every response into both raw analyst tables; rows written per response.
 
     Responses are decoded once and the decoded rows are checkpointed to the
     shared folder, so the two table writes and the report share one parse."""
     t = _t(spark, data_dir)
-    root = run_dir(spark, "analyst_ingest")
-    storage.create_table_if_absent(spark, f"{root}/raw_price_targets", schemas.RAW_PRICE_TARGETS)
-    storage.create_table_if_absent(spark, f"{root}/raw_recommendations",
-                                   schemas.RAW_RECOMMENDATIONS)
-    decoded = ingest.analyst_decoded(spread(t.analyst_responses))
-    decoded.write.mode("overwrite").parquet(f"{root}/decoded")
-    decoded = spark.read.parquet(f"{root}/decoded")
-    storage.append_load(ingest.price_targets_from(decoded), f"{root}/raw_price_targets", "load")
-    storage.append_load(ingest.recommendations_from(decoded), f"{root}/raw_recommendations", "load")
+    path = f"{run_dir(spark, 'analyst_ingest')}/decoded"
+    ingest.analyst_decoded(spread(t.analyst_responses)).write.parquet(path)
+    decoded = spark.read.parquet(path)
+    _append_raw(spark, ingest.price_targets_from(decoded), warehouse_dir, "raw_price_targets")
+    _append_raw(spark, ingest.recommendations_from(decoded), warehouse_dir, "raw_recommendations")
     return decoded.select("response_id", "endpoint", "rows_written")
 
 
@@ -134,8 +134,8 @@ def raw_tables_init(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.raw_tables_init(spark, data_dir, schemas.RAW_TABLES)
     parts = [getattr(t, name).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count",
-                     F.lit(len(schema.fields)).alias("column_count"))
-             for name, schema in schemas.RAW_TABLES.items()]
+                     F.lit(len(storage.table_columns(spark, table_path(data_dir, name)))).alias("column_count"))
+             for name in schemas.RAW_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -163,16 +163,16 @@ def stg_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         "stg_recommendations")
 
 
-def dim_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_assets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The asset list published as the dimension table (values copied exactly)."""
-    root = f"{run_dir(spark, 'dim_assets')}/dim_assets"
+    root = _table(spark, warehouse_dir, "dim_assets")
     storage.publish_table(spark, models.dim_assets(_t(spark, data_dir).asset_list), root)
     return storage.read_published(spark, root, schemas.ASSET_LIST)
 
 
-def fct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_trades(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Full build of the fact, clustered by symbol and trade time."""
-    root = f"{run_dir(spark, 'fct_trades')}/fct_trades"
+    root = _table(spark, warehouse_dir, "fct_trades")
     storage.publish_table(spark, _fact(_t(spark, data_dir)), root, ["symbol", "trade_timestamp"])
     return storage.read_published(spark, root, schemas.FCT_TRADES)
 
@@ -205,10 +205,10 @@ def raw_trades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------- bars
 
-def mart_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_ohlcv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Hourly bars, published clustered by (asset_category, symbol, window_start)."""
     t = _t(spark, data_dir)
-    root = f"{run_dir(spark, 'mart_ohlcv')}/mart_ohlcv"
+    root = _table(spark, warehouse_dir, "mart_ohlcv")
     storage.publish_table(spark, bars.mart_ohlcv(_fact(t), t.asset_list), root,
                           bars.MART_OHLCV_SORT)
     return storage.read_published(spark, root)
@@ -294,10 +294,10 @@ def latest_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return adv.latest_recommendation(_t(spark, data_dir).raw_recommendations)
 
 
-def mart_investment_advisor(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_investment_advisor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The advisor snapshot, published clustered by symbol: latest price, targets, ratings,
     upside, 3-month gain and consensus."""
-    root = f"{run_dir(spark, 'mart_investment_advisor')}/mart_investment_advisor"
+    root = _table(spark, warehouse_dir, "mart_investment_advisor")
     storage.publish_table(spark, _advisor(_t(spark, data_dir)), root, ["symbol"])
     return storage.read_published(spark, root)
 
@@ -314,12 +314,12 @@ def daily_advisor_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                          t.raw_recommendations)
 
 
-def investment_screener(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screener for a 10,000 budget and a 10% target: every advisor asset ranked, with
-    shares, profit and pass/fail."""
+def investment_screener(spark: SparkSession, data_dir: str, budget: float = SCREENER_BUDGET,
+                        target_pct: float = SCREENER_TARGET_PCT) -> DataFrame:
+    """The screener for a budget and a 3-month target in percent: every advisor asset ranked,
+    with shares, profit and pass/fail."""
     t = _t(spark, data_dir)
-    return screener.investment_screener(_written_advisor(spark, t), SCREENER_BUDGET,
-                                        SCREENER_TARGET_PCT)
+    return screener.investment_screener(_written_advisor(spark, t), budget, target_pct)
 
 
 def rank_by_estimated_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,13 +373,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0)
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The daily build: every declared check with pass, fail or skipped (models downstream of a
     failure are not built)."""
     t = _t(spark, data_dir)
     result = warehouse.warehouse_refresh(spark, t.raw_trades, t.raw_price_targets,
                                          t.raw_recommendations, t.asset_list,
-                                         run_dir(spark, "warehouse"))
+                                         warehouse_dir or run_dir(spark, "warehouse"))
     return warehouse.refresh_report(spark, result)
 
 

@@ -18,18 +18,15 @@ the next bar rebuild restates its hour.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickvault import schemas
 from tickvault.functions.timefn import epoch_timestamp
 from tickvault.operators.models import fct_trades
 from tickvault.plans import storage
 
-_DAY_US = 86_400_000_000
-
 
 def max_ingested_at(df: DataFrame) -> DataFrame:
     """One row: the latest landing second, or the epoch for an empty table."""
@@ -79,31 +76,21 @@ def load_incremental(spark: SparkSession, stg: DataFrame, fact_path: str, load_i
 
 
 def replay_daily_loads(spark: SparkSession, stg: DataFrame, fact_path: str) -> DataFrame:
-    """Run one strict incremental load per UTC landing day, oldest first,
-    starting from an empty fact; report rows appended and fact size per day.
-
-    Each day's load sees staging cut at the end of that day, exactly as a
-    daily scheduled build would."""
-    bounds = stg.agg(F.unix_date(F.min(F.to_date("ingested_at"))).alias("lo"),
-                     F.unix_date(F.max(F.to_date("ingested_at"))).alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "load_date date, rows_appended bigint, fact_rows bigint")
+    """One strict incremental load per UTC landing day, starting from an empty fact;
+    rows appended and fact size per day.
+
+    A daily load finds everything landed before its day already loaded and appends
+    just the trades landed on it, so one pass writes all days, each as its own load."""
     storage.create_table_if_absent(spark, fact_path, schemas.FCT_TRADES)
-    report = []
-    fact_rows = 0
-    mark = None  # the fact starts empty: the first load takes everything staged
-    for day in range(bounds["lo"], bounds["hi"] + 1):  # days since the epoch
-        staged = fct_trades(stg.filter(F.col("ingested_at") < micros((day + 1) * _DAY_US)))
-        new = staged if mark is None else staged.filter(F.col("ingested_at") > micros(mark))
-        appended = storage.append_load(new, fact_path, f"day-{day}")
-        # The fact's new mark is the larger of the old one and this load's maximum.
-        added, load_max = spark.read.parquet(appended).agg(
-            F.count(F.lit(1)), F.unix_micros(F.max("ingested_at"))).first()
-        if load_max is not None and (mark is None or load_max > mark):
-            mark = load_max
-        fact_rows += added
-        report.append((dt.date(1970, 1, 1) + dt.timedelta(days=day), added, fact_rows))
-    return spark.createDataFrame(report, "load_date date, rows_appended bigint, fact_rows bigint")
+    landed = fct_trades(stg).filter(F.col("ingested_at").isNotNull())
+    day = F.to_date("ingested_at")
+    loads = storage.append_loads(landed, fact_path, F.concat(F.lit("day-"), day.cast("string")))
+    per_day = loads.groupBy(day.alias("load_date")).agg(F.count(F.lit(1)).alias("appended"))
+    days = per_day.agg(F.sequence(F.min("load_date"), F.max("load_date")).alias("days"))
+    so_far = Window.orderBy("load_date")  # one row per day
+    return (days.select(F.explode("days").alias("load_date")).join(per_day, "load_date", "left")
+            .select("load_date", F.coalesce("appended", F.lit(0)).alias("rows_appended"))
+            .withColumn("fact_rows", F.sum("rows_appended").over(so_far)))
 
 
 # Reference SQL (DuckDB).

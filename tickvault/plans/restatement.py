@@ -1,23 +1,29 @@
 """Keeping the hourly bar table right when trades land late.
 
 A trade can land hours or days after it happened.  Nothing is dropped for
-lateness: the bar of its hour is recomputed and replaced in the bar table
-(a keyed change log, ``plans.storage``).  Both jobs here take the raw trades,
-the asset list, the bar table and the landing second ``since`` from which
-trades count as new.
+lateness: the bar of its hour is recomputed and replaced in the bar table.
+``updated_bars`` does so for the published table of the daily build; the other
+two jobs upsert into a keyed change log (``plans.storage``) the bars of trades
+landed from the second ``since``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.timefn import HOUR_MS, hour_bucket
 from tickvault.operators import bars, models
 from tickvault.operators.joins import sized_broadcast
 from tickvault.plans import storage
+from tickvault.session import shared_dir
+
+BAR_KEYS = ["symbol", "window_start"]
+DAY_MS = 24 * HOUR_MS
 
 
 def _since_ms(since: str) -> int:
@@ -57,29 +63,54 @@ def restate_late_bars(spark: SparkSession, raw_trades: DataFrame, assets: DataFr
                            F.col("volume").alias("new_volume"))
 
 
+def touched_bars(new: DataFrame) -> DataFrame:
+    """Symbol and hour of each bar that the fact rows ``new`` change, worked out once."""
+    shared_dir(new.sparkSession)
+    return (models.usable_trades(new).select("symbol", hour_bucket("trade_timestamp").alias("window_start"))
+            .distinct().checkpoint())
+
+
+def on_touched_days(touched: DataFrame, time: str, from_ms=F.lit) -> Column:
+    """True for trades on a day with a touched bar.
+
+    ``from_ms`` turns epoch milliseconds into the type of the column ``time``.  The
+    bounds are literals, one pair for each run of days, so the scan skips other files."""
+    days = {r[0] for r in touched.select(F.unix_date(F.to_date("window_start"))).distinct().collect()}
+    starts, ends = ([d for d in sorted(days) if d + step not in days] for step in (-1, 1))
+    runs = [(F.col(time) >= from_ms(F.lit(a * DAY_MS))) & (F.col(time) < from_ms(F.lit((b + 1) * DAY_MS)))
+            for a, b in zip(starts, ends)]
+    return reduce(or_, runs, F.lit(False))
+
+
+def rebuild_bars(fact: DataFrame, touched: DataFrame) -> DataFrame:
+    """The touched hourly bars, aggregated again from all their trades."""
+    trades = models.usable_trades(fact).withColumn("window_start", hour_bucket("trade_timestamp"))
+    return (trades.join(sized_broadcast(touched), BAR_KEYS, "left_semi")
+            .groupBy(*BAR_KEYS).agg(*bars.bar_aggregates()))
+
+
 def refresh_touched_bars(spark: SparkSession, raw_trades: DataFrame, assets: DataFrame,
                          bar_table: str, since: str, batch: int) -> DataFrame:
     """Recompute only the hourly bars that trades landed from ``since`` touch,
     and upsert them into ``bar_table`` as change batch ``batch``.
 
-    The touched (symbol, hour) keys come from the new trades alone (a pushed
-    ``ingested_at`` filter).  The scan of all trades is then narrowed to the
-    touched hours' time range (a pushed filter on the raw time column) and to
-    the touched keys (a semi join with a size-checked key set).  Returns the
+    The touched bars come from the new trades alone (a pushed ``ingested_at``
+    filter), and only the days that hold one are scanned again.  Returns the
     refreshed bars as written."""
-    new = models.usable_trades(models.fct_trades(models.stg_trades(
-        raw_trades.filter(F.col("ingested_at") >= _since(since)))))
-    touched = new.select("symbol", hour_bucket("trade_timestamp").alias("window_start")).distinct()
-    span = touched.agg(F.unix_millis(F.min("window_start")).alias("lo"),
-                       F.unix_millis(F.max("window_start")).alias("hi")).first()
-    if span["lo"] is None:
-        return spark.createDataFrame([], bars.mart_ohlcv(new, assets).schema)
-    in_span = raw_trades.filter((F.col("timestamp") >= F.lit(span["lo"]))
-                                & (F.col("timestamp") < F.lit(span["hi"] + HOUR_MS)))
-    keyed = (models.usable_trades(models.fct_trades(models.stg_trades(in_span)))
-             .withColumn("window_start", hour_bucket("trade_timestamp"))
-             .join(sized_broadcast(touched), ["symbol", "window_start"], "left_semi"))
-    refreshed = bars.finish_hourly(
-        keyed.groupBy("symbol", "window_start").agg(*bars.bar_aggregates()), assets)
-    storage.write_changes(refreshed, bar_table, batch)
+    def fact(raw: DataFrame) -> DataFrame:
+        return models.fct_trades(models.stg_trades(raw))
+    touched = touched_bars(fact(raw_trades.filter(F.col("ingested_at") >= _since(since))))
+    rebuilt = rebuild_bars(fact(raw_trades.filter(on_touched_days(touched, "timestamp"))), touched)
+    storage.write_changes(bars.finish_hourly(rebuilt, assets), bar_table, batch)
     return spark.read.parquet(f"{bar_table}/batch={batch:012d}")
+
+
+def updated_bars(published: DataFrame, fact: DataFrame, new: DataFrame, assets: DataFrame) -> DataFrame:
+    """The whole bar table once the trades ``new`` are part of ``fact``.
+
+    Equal to a full rebuild, but only the bars that ``new`` touches are aggregated
+    again; the others keep their measures and get the current asset names."""
+    touched = touched_bars(new)
+    rebuilt = rebuild_bars(fact.filter(on_touched_days(touched, "trade_timestamp", F.timestamp_millis)), touched)
+    kept = published.join(sized_broadcast(touched), BAR_KEYS, "left_anti").select(*rebuilt.columns)
+    return bars.finish_hourly(kept.unionByName(rebuilt), assets)

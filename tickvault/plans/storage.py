@@ -23,7 +23,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -148,6 +148,11 @@ def raw_tables_init(spark: SparkSession, root: str, tables: dict[str, StructType
             for name, schema in tables.items()}
 
 
+def table_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a raw table's files hold."""
+    return spark.read.parquet(path).drop("load_id").columns
+
+
 def append_load(df: DataFrame, path: str, load_id: str) -> str:
     """Append one batch load in a folder of its own; earlier loads always stay,
     also those of the same ``load_id``."""
@@ -156,6 +161,14 @@ def append_load(df: DataFrame, path: str, load_id: str) -> str:
     return target
 
 
+def append_loads(df: DataFrame, path: str, load_id: Column) -> DataFrame:
+    """Append many loads in one pass, each in a folder of its own; returns what was written."""
+    stamp = _stamp()
+    named = df.withColumn("load_id", F.concat(load_id, F.lit(f"-{stamp}")))
+    named.write.mode("append").partitionBy("load_id").parquet(path)
+    return read_appendable(df.sparkSession, path, df.schema, since=stamp)
+
+
 def append_batch(df: DataFrame, path: str, stream: str, batch: int) -> str:
     """Append one micro-batch of a stream.
 
@@ -179,11 +192,23 @@ def first_batch(spark: SparkSession, root: str, stream: str) -> int:
     return int(_first_line(spark, marker))
 
 
-def read_appendable(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All loads of an appendable table since its last full load, with the declared columns only."""
+def last_full_load(spark: SparkSession, path: str) -> str:
+    """Time stamp of the load that stands for all before it, or "" without one."""
+    return _latest_marker(spark, f"{path}/{FULL_LOADS}") or ""
+
+
+def version_stamp(version: str) -> str:
+    """Time stamp of a published version's folder; it sorts among those of loads."""
+    return version.rsplit("/v-", 1)[1]
+
+
+def read_appendable(spark: SparkSession, path: str, schema: StructType, since: str = "") -> DataFrame:
+    """All loads of an appendable table since its last full load, with the declared columns only.
+
+    ``since`` also leaves out the batch loads begun before that time stamp."""
     declared = StructType([*schema.fields, StructField("load_id", StringType())])
     loads = spark.read.schema(declared).option("basePath", path).parquet(path)
-    if since := _latest_marker(spark, f"{path}/{FULL_LOADS}"):
+    if since := max(since, last_full_load(spark, path)):
         loads = loads.filter(F.right("load_id", F.lit(len(since))) >= since)
     return loads.select(*schema.fieldNames())
 

@@ -21,7 +21,7 @@ from tickvault import schemas
 from tickvault.operators import advisor as adv
 from tickvault.operators import bars, models
 from tickvault.operators.quality import DECLARED_CHECKS, model_checks
-from tickvault.plans import incremental, storage
+from tickvault.plans import incremental, restatement, storage
 
 UPSTREAM = {
     "stg_trades": [],
@@ -59,6 +59,17 @@ def _order_rows(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda r: pos[(r[0], r[1], r[2])])
 
 
+def current_bars(spark: SparkSession, bar_table: str, fact_path: str, fact: DataFrame,
+                 assets: DataFrame) -> DataFrame:
+    """The hourly bars of ``fact``: the published ones, updated by the fact loads made
+    since, or all of them anew for the first build and after a full load of the fact."""
+    version = storage.current_version(spark, bar_table)
+    if version is None or storage.last_full_load(spark, fact_path) > storage.version_stamp(version):
+        return bars.mart_ohlcv(fact, assets)
+    new = storage.read_appendable(spark, fact_path, schemas.FCT_TRADES, since=storage.version_stamp(version))
+    return restatement.updated_bars(storage.read_published(spark, bar_table), fact, new, assets)
+
+
 def warehouse_refresh(spark: SparkSession, raw_trades: DataFrame, raw_price_targets: DataFrame,
                       raw_recommendations: DataFrame, asset_list: DataFrame,
                       out_root: str) -> RefreshResult:
@@ -124,7 +135,8 @@ def warehouse_refresh(spark: SparkSession, raw_trades: DataFrame, raw_price_targ
         skip("mart_ohlcv")
     else:
         fact = storage.read_appendable(spark, f"{out_root}/fct_trades", schemas.FCT_TRADES)
-        publish_checked("mart_ohlcv", bars.mart_ohlcv(fact, dim_pub), bars.MART_OHLCV_SORT)
+        publish_checked("mart_ohlcv", current_bars(spark, f"{out_root}/mart_ohlcv", f"{out_root}/fct_trades",
+                                                   fact, dim_pub), bars.MART_OHLCV_SORT)
 
     if blocked("mart_investment_advisor"):
         skip("mart_investment_advisor")

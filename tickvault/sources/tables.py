@@ -20,11 +20,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def raw_table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table by name with its declared schema."""
+    """Read one landed table by name with its declared columns only, also where an
+    ingest wrote it load by load."""
     if name not in schemas.TABLES:
         raise KeyError(f"unknown table {name!r}; known: {sorted(schemas.TABLES)}")
     pin_session(spark)
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
 def seed_csv_load(spark: SparkSession, path: str) -> DataFrame:
