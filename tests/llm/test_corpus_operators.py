@@ -173,6 +173,16 @@ def test_url_lists_count_at_fetch_time(spark):
     assert {(r.page_id, r.fetched_at) for r in got if r.blocked} == {(1, 10), (1, 19), (1, 35), (2, 5)}
 
 
+def test_url_list_entries_may_hold_spare_slashes(spark):
+    changes = spark.createDataFrame([("p", "host.example/a/", "add", 0), ("p", "host.example/a", "remove", 10), ("p", "host.example//b//c", "add", 0),
+                                     ("d", "bad.example/", "add", 0)], "list_name string, entry string, action string, changed_at int")
+    rows = [(1, "http://host.example/a/", 5), (2, "http://host.example/a/x", 5), (3, "http://host.example/a/", 15), (4, "http://host.example/b/c/", 5),
+            (5, "http://host.example/b", 5), (6, "http://www.bad.example", 5)]
+    got = url_lists.filter_captures(spark.createDataFrame(rows, "page_id long, url string, fetched_at int"), changes).collect()
+    assert {r.page_id: r.entries for r in got if r.blocked} == {
+        1: ["host.example/a"], 2: ["host.example/a"], 4: ["host.example/b/c"], 6: ["bad.example"]}
+
+
 def test_disguised_personal_data_maps_back(docs):
     # Made-up addresses and numbers.
     texts = ["mail bob (at) example dot com now", "jоhn@exаmple.com", "plain ann@example.org", "4111 1111 1111 1111",

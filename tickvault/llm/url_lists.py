@@ -22,11 +22,12 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     ``changed_at``.  An interval runs from an addition to the next removal, which it
     excludes; without one it stays open (null ``valid_to``).  Repeated additions and
     removals change nothing, a removal at the time of an addition comes first, and rows
-    with a null or another action are ignored.
+    with a null or another action are ignored.  Case, empty path segments and a final
+    slash do not tell entries apart, as they do not in ``lookup_keys``.
     """
     changes = (changes.where("list_name IS NOT NULL AND entry IS NOT NULL AND changed_at IS NOT NULL "
                              "AND action IN ('add', 'remove')")
-               .select("list_name", F.lower(F.trim("entry")).alias("entry"), "action", "changed_at"))
+               .select("list_name", F.regexp_replace(F.lower(F.trim("entry")), "/+(?=/|$)", "").alias("entry"), "action", "changed_at"))
     order = Window.partitionBy("list_name", "entry").orderBy("changed_at", F.desc("action"))
     turns = (changes.withColumn("before", F.lag("action").over(order))
              .where("before IS NULL AND action = 'add' OR before <> action"))
