@@ -162,6 +162,16 @@ def test_leaks_are_found_with_edits(spark, docs):
     assert leaks.find_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_any_white_space(spark, docs):
+    words = prose(72, 40).split()
+    copies = ["".join(w + gap * (1 + i % 9) for i, w in enumerate(words)).strip() for gap in (" ", "\n\t", "\u00a0", "\u3000 ")]
+    table = docs(*((i, f"é  \n {x}   {prose(9)}") for i, x in enumerate(copies)))
+    for item in (" ".join(words), copies[2]):
+        bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+        got = {r.doc_id: r for r in leaks.find_leaks(table, bench).collect()}
+        assert {i: (r.edits, r.start, r.end) for i, r in got.items()} == {i: (0, 5, 5 + len(x)) for i, x in enumerate(copies)}
+
+
 def test_url_lists_count_at_fetch_time(spark):
     changes = spark.createDataFrame([("l", "bad.example", "add", 10), ("l", "bad.example", "remove", 20), ("l", "bad.example", "add", 30),
                                      ("p", "ok.example/x", "add", 0), ("l", None, "add", 0)],

@@ -34,8 +34,11 @@ CHUNK = 1 << 18
 #: Bytes of benchmark text that one pass over the documents compares with.
 ITEM_BLOCK = 8 << 20
 
-_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
-#: White space to blanks, A-Z to a-z; offsets stay as they are.
+_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+#: White space of more than one byte, filled up to three, and the bytes that begin it.
+_WIDE = np.array([int.from_bytes(c.encode().ljust(3, b"\0")) for c in map(chr, range(0x80, 0x3001)) if c.isspace()])
+_WIDE_LEAD = np.isin(np.arange(256), _WIDE >> 16)
+#: White space to blanks, A-Z to a-z.
 _FOLD = np.where(_SPACE, 32, np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90))).astype(np.uint8)
 _MATCHES = "doc_id long, item_id long, start long, end long, edits int, similarity double"
 
@@ -52,6 +55,22 @@ def _rules() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _MOVES, _SAMPLED, _WORDS = _rules()
 
 
+def fold(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text in lower case with one blank for each run of white space, and where each of its bytes lay."""
+    text = _FOLD[data]
+    lead = np.flatnonzero(_WIDE_LEAD[data])
+    if len(lead):
+        a, b, c = (data.take(lead + i, mode="clip").astype(np.int64) for i in range(3))
+        wide = np.isin(a << 16 | b << 8 | np.where(a == 0xC2, 0, c), _WIDE)  # 0xC2 begins two bytes, the others three
+        text[lead[wide]] = text[lead[wide] + 1] = 32
+        text[lead[wide & (a != 0xC2)] + 2] = 32
+    space = text == 32
+    space[1:] &= space[:-1].copy()
+    space[:1] = False
+    kept = np.flatnonzero(~space)
+    return text[kept], kept
+
+
 def word_starts(text: np.ndarray) -> np.ndarray:
     space = text == 32
     return np.flatnonzero(~space & np.r_[True, space[:-1]])
@@ -73,7 +92,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.ids = [x for x, _ in items]
-        self.texts = [_FOLD[np.frombuffer(" ".join(text.split()).encode(), np.uint8)] for _, text in items]
+        self.texts = [fold(np.frombuffer(text.strip().encode(), np.uint8))[0] for _, text in items]
         keys, owners, offsets = [], [], []
         for i, text in enumerate(self.texts):
             starts = word_starts(text)
@@ -186,8 +205,8 @@ def _matches(texts: pa.Array, index: ItemIndex, similarity: float) -> Iterator[t
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK, "right")) - 1)
         low = int(offsets[first])
-        chunk = _FOLD[data[low:offsets[last]]]
-        borders = offsets[first:last + 1] - low
+        chunk, places = fold(data[low:offsets[last]])
+        borders = np.searchsorted(places, offsets[first:last + 1] - low)
         padded = np.r_[chunk, np.zeros(STEPS + 1, np.uint8)]
         owners, begins = [], []
         # A long text is walked in steps; its windows may still reach over their end.
@@ -204,7 +223,8 @@ def _matches(texts: pa.Array, index: ItemIndex, similarity: float) -> Iterator[t
             for i in np.unique(text).tolist():
                 own = text == i
                 if found := find_in_text(chunk[borders[i]:borders[i + 1]], index, owners[own], begins[own] - borders[i], similarity):
-                    yield first + i, found
+                    at = places[borders[i]:] - (offsets[first + i] - low)
+                    yield first + i, [(item, int(at[start]), int(at[end - 1]) + 1, *rest) for item, start, end, *rest in found]
         first = last
 
 
@@ -242,9 +262,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     """Benchmark items inside documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
-    columns are ignored.  Case and the kind of white space do not count.  An item is
-    found where the edits between it and the passage are at most ``1 - similarity`` of
-    its bytes.  Items of fewer than ``STEPS`` bytes are too short to tell from chance
+    columns are ignored.  Case does not count, nor do the kind and length of white
+    space.  An item is found where the edits between it and the passage are at most
+    ``1 - similarity`` of its bytes.  Items of fewer than ``STEPS`` bytes are too short to tell from chance
     and match nothing, as do null texts.
 
     Returns the closest passage for each row of ``docs`` and item: ``doc_id``, ``item_id``,
