@@ -172,6 +172,20 @@ def test_leaks_are_found_in_any_white_space(spark, docs):
         assert {i: (r.edits, r.start, r.end) for i, r in got.items()} == {i: (0, 5, 5 + len(x)) for i, x in enumerate(copies)}
 
 
+@pytest.mark.parametrize("size", [60, 250])
+def test_leaks_are_found_up_to_the_limit_of_edits(size):
+    chance = random.Random(size)
+    items = [(i, prose(1000 + i, 60)[:size].strip()) for i in range(200)]
+    texts = []
+    for _, item in items:
+        letters = list(item)
+        for at in chance.sample(range(len(item)), len(item) // 5):
+            letters[at] = chance.choice(["", "x", letters[at] + "q"])
+        texts.append(f"{prose(chance.random())} {''.join(letters)} {prose(chance.random())}")
+    found = {(i, x[0]) for i, rows in leaks._matches(pa.array(texts), leaks.ItemIndex(items), 0.8) for x in rows}
+    assert sum((i, i) in found for i in range(200)) >= 190
+
+
 def test_url_lists_count_at_fetch_time(spark):
     changes = spark.createDataFrame([("l", "bad.example", "add", 10), ("l", "bad.example", "remove", 20), ("l", "bad.example", "add", 30),
                                      ("p", "ok.example/x", "add", 0), ("l", None, "add", 0)],

@@ -3,8 +3,8 @@
 The CGK random walk turns edit distance into Hamming distance: it reads a string
 byte by byte and, by a random rule for each step, either moves on or reads the same
 byte again.  Strings that differ by few edits walk together for most steps.  A few
-sampled steps of the walk make one hash; several walks with their own rules and
-samples make several chances to meet.
+sampled steps of the walk make one hash; several walks with their own rules, and
+several samples of each, make many chances to meet.
 
 A window of a document starts at each of its words, and so do the windows of an
 item.  A leak thus meets the index at any of its words, and an edit spoils only the
@@ -25,14 +25,18 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.arrays import read_table, text_buffer
 
-#: Steps of a walk, steps sampled from it, and number of walks.
-STEPS, SAMPLED, WALKS = 32, 13, 2
-#: Steps walked each way from a meeting, and the share of them that must agree before edits are counted.
-LONG_WALK, AGREEMENT = 160, 0.35
+#: Steps of a walk, steps in one sample of it, samples of each walk, and number of walks.  They are set to find 95 %
+#: of the items with as many edits as the limit of 20 % allows, from items of 50 bytes on.
+STEPS, SAMPLED, SAMPLES, WALKS = 32, 11, 8, 6
+#: Items from this size on have so many windows that fewer walks find as many of them.
+LONG, LONG_WALKS = 80, 2
+#: Bytes of an item that are compared first where it meets a text, how far they may be shifted there, and the
+#: share of edits up to which the whole item is compared; edits may lie closer here than in all of the item.
+PIECE, SHIFT, ROUGH = 64, 12, 0.45
 #: Bytes of text that are walked at once.
 CHUNK = 1 << 18
 #: Bytes of benchmark text that one pass over the documents compares with.
-ITEM_BLOCK = 8 << 20
+ITEM_BLOCK = 1 << 20
 
 _SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 #: White space of more than one byte, filled up to three, and the bytes that begin it.
@@ -44,12 +48,12 @@ _MATCHES = "doc_id long, item_id long, start long, end long, edits int, similari
 
 
 def _rules() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each walk and step: which bytes move it on, whether it is sampled, and a random word for each byte."""
+    """For each walk and step: which bytes move it on, which samples hold it, and a random word for each byte."""
     random = np.random.default_rng(7)
     moves = random.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int64)
-    sampled = np.array([np.isin(np.arange(STEPS), random.choice(np.arange(2, STEPS), SAMPLED, replace=False))
+    sampled = np.array([[np.isin(np.arange(STEPS), random.choice(STEPS, SAMPLED, replace=False)) for _ in range(SAMPLES)]
                         for _ in range(WALKS)])
-    return moves, sampled, random.integers(0, 1 << 63, (WALKS, STEPS, 256), dtype=np.uint64) * np.uint64(2)
+    return moves, sampled, random.integers(0, 1 << 64, (WALKS, STEPS, 256), dtype=np.uint64)
 
 
 _MOVES, _SAMPLED, _WORDS = _rules()
@@ -77,69 +81,91 @@ def word_starts(text: np.ndarray) -> np.ndarray:
 
 
 def walk_hashes(text: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
-    """Hash of the sampled steps for each start; ``text`` needs ``STEPS`` bytes behind the last."""
-    at, total = starts.copy(), np.zeros(len(starts), np.uint64)
+    """A row of hashes for each sample of the walk from each start; ``text`` needs ``STEPS`` bytes behind the last."""
+    at, total = starts.copy(), np.zeros((SAMPLES, len(starts)), np.uint64)
     for step in range(STEPS):
         read = text.take(at).astype(np.int64)
-        if _SAMPLED[walk, step]:
-            total += _WORDS[walk, step].take(read)
+        words = _WORDS[walk, step].take(read)
+        for sample in np.flatnonzero(_SAMPLED[walk, :, step]):
+            total[sample] += words
         at += _MOVES[walk, step].take(read)
     return total
 
 
 class ItemIndex:
-    """Walk hashes of benchmark items, with a bit table that most other hashes fail."""
+    """Walk hashes of benchmark items, with a bit table for each sample that most other hashes fail."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.ids = [x for x, _ in items]
         self.texts = [fold(np.frombuffer(text.strip().encode(), np.uint8))[0] for _, text in items]
+        self.walks = WALKS if any(STEPS <= len(x) < LONG for x in self.texts) else LONG_WALKS
         keys, owners, offsets = [], [], []
+        self.bits = np.zeros((self.walks, SAMPLES, 1 << 18), bool)
         for i, text in enumerate(self.texts):
             starts = word_starts(text)
-            starts = starts[starts <= len(text) - STEPS]
-            for walk in range(WALKS):
-                keys.append(walk_hashes(text, starts, walk) + np.uint64(walk))
-                owners.append(np.full(len(starts), i))
-                offsets.append(starts)
+            # A walk reads about half as many bytes as it has steps; one that leaves the item meets nothing.
+            starts = starts[starts <= len(text) - STEPS // 2] if len(text) >= STEPS else starts[:0]
+            text = np.r_[text, np.zeros(STEPS, np.uint8)]
+            for walk in range(self.walks):
+                hashes = walk_hashes(text, starts, walk)
+                self.bits[walk, np.arange(SAMPLES)[:, None], (hashes >> np.uint64(46)).astype(np.int64)] = True
+                keys.append(hashes.ravel())
+                owners.append(np.full(len(keys[-1]), i))
+                offsets.append(np.tile(starts, SAMPLES))
         keys = np.concatenate([*keys, np.zeros(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
         self.owners = np.concatenate([*owners, np.zeros(0, np.int64)])[order]
         self.offsets = np.concatenate([*offsets, np.zeros(0, np.int64)])[order]
-        self.flat = np.concatenate([np.zeros(1, np.uint8), *(np.r_[x, np.uint8(0)] for x in self.texts)])
-        self.bases = 1 + np.cumsum([0, *(len(x) + 1 for x in self.texts)])
-        self.bits = np.zeros(1 << 22, bool)
-        self.bits[(self.keys >> np.uint64(42)).astype(np.int64)] = True
+        self.pieces = np.cumsum([0, *(max(0, len(x) - PIECE // 2 - 1) // (PIECE // 2) + 1 for x in self.texts)])
+        self.sizes = np.array([len(x) for x in self.texts], np.int64)
+        # For each piece, the places of each byte; bytes share 32 classes, which can only lower the edits.
+        self.masks = np.zeros((self.pieces[-1], 32), np.uint64)
+        for i, text in enumerate(self.texts):
+            rows = np.arange(self.pieces[i], self.pieces[i + 1])
+            places = np.arange(min(PIECE, len(text)))
+            begins = np.minimum((rows - rows[0]) * (PIECE // 2), max(0, len(text) - PIECE))
+            np.bitwise_or.at(self.masks, (rows[:, None], text[begins[:, None] + places] & 31), np.uint64(1) << places.astype(np.uint64))
 
     def meetings(self, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items met, and where in the text they would begin."""
-        owners, begins = [], []
-        for walk in range(WALKS):
-            keys = walk_hashes(text, starts, walk) + np.uint64(walk)
-            near = np.flatnonzero(self.bits[(keys >> np.uint64(42)).astype(np.int64)])
-            low = np.searchsorted(self.keys, keys[near])
-            count = np.searchsorted(self.keys, keys[near], "right") - low
-            at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            met = np.repeat(starts[near], count)
-            like = self.agreement(text, met, self.bases[self.owners[at]] + self.offsets[at]) >= AGREEMENT
-            owners.append(self.owners[at][like])
-            begins.append((met - self.offsets[at])[like])
-        return np.concatenate(owners), np.concatenate(begins)
-
-    def agreement(self, text: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Share of steps in which a text and an item read the same byte, walking both ways from where they met."""
-        same, steps = np.zeros(len(starts)), np.zeros(len(starts))
-        for way in (1, -1):
-            here, there = starts.copy(), places.copy()
-            for step in range(LONG_WALK):
-                moves = _MOVES[0, step % STEPS]
-                a, b = text.take(here, mode="clip").astype(np.int64), self.flat.take(there).astype(np.int64)
-                inside = b > 0  # items end in a zero
-                same += inside & (a == b)
-                steps += inside
-                here += way * moves.take(a)
-                there += way * (moves.take(b) & inside)
-        return same / np.maximum(steps, 1)
+        met, places = [], []
+        for walk in range(self.walks):
+            for bits, keys in zip(self.bits[walk], walk_hashes(text, starts, walk), strict=True):
+                near = np.flatnonzero(bits.take((keys >> np.uint64(46)).astype(np.int64)))
+                low = np.searchsorted(self.keys, keys[near])
+                count = np.searchsorted(self.keys, keys[near], "right") - low
+                at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                met.append(np.repeat(starts[near], count))
+                places.append(at)
+        met, at = np.concatenate(met), np.concatenate(places)
+        owners, begins = self.owners[at], met - self.offsets[at]
+        rows = np.minimum(self.offsets[at] // (PIECE // 2), np.diff(self.pieces)[owners] - 1)
+        # Several samples and words may meet at the same place.
+        _, once = np.unique((self.pieces[owners] + rows) * (2 * len(text)) + begins + len(text), return_index=True)
+        owners, begins, rows = owners[once], begins[once], rows[once]
+        like = self.rough_edits(text, owners, begins, rows) <= ROUGH * np.minimum(self.sizes[owners], PIECE)
+        return owners[like], begins[like]
+
+    def rough_edits(self, text: np.ndarray, owners: np.ndarray, begins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """At most the fewest edits between a piece of each item and the text near its place; ``closest`` for many at once."""
+        sizes = self.sizes[owners]
+        at = begins + np.minimum(rows * (PIECE // 2), np.maximum(0, sizes - PIECE)) - SHIFT
+        masks, base = self.masks.ravel(), (self.pieces[owners] + rows) * 32
+        one, top = np.uint64(1), (np.minimum(sizes, PIECE) - 1).astype(np.uint64)
+        plus, minus = np.full(len(at), ~np.uint64(0)), np.zeros(len(at), np.uint64)
+        edits = np.minimum(sizes, PIECE)
+        best = edits.copy()
+        for step in range(PIECE + 2 * SHIFT):
+            same = masks.take(base + (text.take(at + step, mode="clip") & 31))
+            across = same | minus
+            diagonal = (((same & plus) + plus) ^ plus) | same
+            up, down = minus | ~(diagonal | plus), plus & diagonal
+            edits += (up >> top & one).astype(np.int64) - (down >> top & one).astype(np.int64)
+            np.minimum(best, edits, out=best)
+            up, down = up << one, down << one
+            plus, minus = down | ~(across | up), up & across
+        return best
 
 
 def closest(pattern: bytes, text: bytes) -> tuple[int, int]:
@@ -175,7 +201,7 @@ def find_in_text(text: np.ndarray, index: ItemIndex, owners: np.ndarray, begins:
     owners, begins = owners[order], begins[order]
     for item in np.unique(owners).tolist():
         pattern = index.texts[item]
-        slack = int((1 - similarity) * len(pattern)) + 1
+        slack = int((1 - similarity) * len(pattern) + 1e-6) + 1  # one more than the edits allowed
         own = np.unique(begins[owners == item])
         best = None
         for group in np.split(own, np.flatnonzero(np.diff(own) > slack) + 1):
@@ -186,7 +212,7 @@ def find_in_text(text: np.ndarray, index: ItemIndex, owners: np.ndarray, begins:
                 edits, start, end = 0, at, at + len(pattern)
             else:
                 edits, end = closest(pattern.tobytes(), window)
-                if edits >= slack or 1 - edits / len(pattern) < similarity:
+                if edits >= slack:
                     continue
                 start = end - closest(pattern[::-1].tobytes(), window[:end][::-1])[1]
             if best is None or edits < best[2]:
@@ -264,7 +290,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
     columns are ignored.  Case does not count, nor do the kind and length of white
     space.  An item is found where the edits between it and the passage are at most
-    ``1 - similarity`` of its bytes.  Items of fewer than ``STEPS`` bytes are too short to tell from chance
+    ``1 - similarity`` of its bytes; close to a limit of 20 %, a few in a hundred are missed,
+    and more of those below 50 bytes.  Items of fewer than ``STEPS`` bytes are too short to tell from chance
     and match nothing, as do null texts.
 
     Returns the closest passage for each row of ``docs`` and item: ``doc_id``, ``item_id``,
