@@ -115,6 +115,14 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert [pages.main_text(x) for x in (None, "", "<p>", "plain  text", "<a<a<")] == ["", "", "", "plain text", "<a<a<"]
 
 
+def test_main_text_keeps_headlines_and_every_part_without_an_article_element():
+    menu = "<div><a href=/a>Some menu entry</a> <a href=/b>Another entry</a></div>"
+    parts = ["".join(f"<p>{prose(i, n)}</p>" for i in range(a, b)) for a, b, n in ((0, 6, 60), (6, 10, 40))]
+    texts = [prose(i, 60 if i < 6 else 40) for i in range(10)]
+    assert pages.main_text(f"<body>{menu}<h1>Head line</h1><div>{parts[0]}</div></body>") == "\n".join(["Head line", *texts[:6]])
+    assert pages.main_text(f"<body>{menu}<div>{parts[0]}</div><div>{parts[1]}</div>{menu}</body>") == "\n".join(texts)
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     # Made-up insults: beginnings "zork" and "quab" with any ending.
     chance = random.Random(4)

@@ -3,7 +3,8 @@
 Every block element gets its characters per tag, lowered by the share of link
 text.  An element's density sum adds up its children's densities; the main text is
 the subtree with the largest sum, widened while the elements around it stay as
-dense as the path from there to the body asks.
+dense as the path from there to the body asks.  Headlines and text beside it belong to
+it as well, unless they are mostly links.
 """
 
 from __future__ import annotations
@@ -164,7 +165,24 @@ def _densest(root: _Node, nodes: list[_Node]) -> _Node:
         if around.density <= least or around is root:
             break
         best = around
-    return best if best.chars >= 0.5 * root.chars else root
+    return _with_text_beside(best, root)
+
+
+def _with_text_beside(best: _Node, root: _Node) -> _Node:
+    """The page without the blocks around ``best`` that are mostly links; all of it if they hold most of its text."""
+    kept, chars, inner = [], best.chars, best
+    while around := inner.parent:
+        blocks = [x for x in around.parts if isinstance(x, _Node) and not x.skip]
+        loose = around.chars - sum(x.chars for x in blocks)
+        plain = 2 * (around.links - sum(x.links for x in blocks)) <= loose
+        menus = {x for x in blocks if x is not inner and 2 * x.links > x.chars}
+        kept.append((around, [x for x in around.parts if (plain if isinstance(x, str) else x not in menus)]))
+        chars += sum(x.chars for x in blocks if x is not inner and x not in menus) + plain * loose
+        inner = around
+    if chars >= 0.5 * root.chars:
+        for around, parts in kept:
+            around.parts = parts
+    return root
 
 
 def main_text(html: str | None) -> str:
