@@ -123,6 +123,14 @@ def test_main_text_keeps_headlines_and_every_part_without_an_article_element():
     assert pages.main_text(f"<body>{menu}<div>{parts[0]}</div><div>{parts[1]}</div>{menu}</body>") == "\n".join(texts)
 
 
+def test_only_hidden_elements_are_left_out():
+    for shown in ('style="overflow:hidden"', "data-x='hidden'", 'title="is hidden here"', "aria-hidden=false", 'data-hidden="1"'):
+        assert pages.main_text(f"<body><div {shown}><p>text</p></div></body>") == "text"
+    assert pages.main_text('<p>see <a href="/hidden/x">this</a> page</p>') == "see this page"
+    for hidden in ("hidden", 'class=a HIDDEN=""', 'style="color:red; display: none"', "style='visibility:hidden'", "aria-hidden=true"):
+        assert pages.main_text(f"<body><div {hidden}><p>gone</p></div><p>text</p></body>") == "text"
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     # Made-up insults: beginnings "zork" and "quab" with any ending.
     chance = random.Random(4)

@@ -41,7 +41,9 @@ MARKED = frozenset("ad ads advert adverts advertisement advertising banner bread
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_MAY_HIDE = re.compile("hidden|none", re.I)
+_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b")
 
 
 class _Node:
@@ -55,12 +57,20 @@ class _Node:
         self.density = self.total = 0.0
 
 
+def _hidden(attributes: str) -> bool:
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and _UNSEEN.search(value):
+            return True
+    return False
+
+
 def _unwanted(tag: str, attributes: str, around: _Node) -> bool:
     if tag in BOILERPLATE or tag == "header" and not _inside(around, "article", "main"):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    if _HIDDEN.search(attributes):
+    if _MAY_HIDE.search(attributes) and _hidden(attributes):
         return True
     return any(not MARKED.isdisjoint(re.split(r"[^a-z0-9]+", "".join(x).lower())) for x in _NAMES.findall(attributes))
 
