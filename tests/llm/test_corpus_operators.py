@@ -234,3 +234,12 @@ def test_disguised_personal_data_maps_back(docs):
                    4: [(texts[4][5:], "phone", True)], 5: [], 6: []}
     masked = {r.doc_id: r.text for r in personal.mask_personal_data(docs(*enumerate(texts))).collect()}
     assert masked[0] == "mail <email> now" and masked[6] is None
+
+
+def test_a_disguised_address_is_found_in_full_where_a_part_is_plain(docs):
+    # Made-up addresses with a Cyrillic letter.
+    table = docs((1, "to annа.smith@example.com now"), (2, "to ann@mail.exаmple.com now"))
+    got = {r.doc_id: {(r.text[x.start:x.end], x.disguised) for x in r.spans} for r in personal.find_personal_data(table).collect()}
+    assert got == {1: {("annа.smith@example.com", True), (".smith@example.com", False)},
+                   2: {("ann@mail.exаmple.com", True), ("ann@mail.ex", False)}}
+    assert {r.text for r in personal.mask_personal_data(table).collect()} == {"to <email> now"}

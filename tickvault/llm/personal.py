@@ -112,7 +112,7 @@ def reveal(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
 
 
 def disguised_spans(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Identifiers that only the revealed text shows, in source offsets."""
+    """Identifiers that only the revealed text shows in full, in source offsets."""
     lower = text.lower()
     if not (not text.isascii() and _ALIKE.search(text) or _BRACKETED.search(text) or " dot " in lower
             or not _DIGIT_WORDS.isdisjoint(re.split(r"[ -]", lower))):
@@ -130,7 +130,7 @@ def disguised_spans(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[
             low += start - begins[first]
         if not sources[last][2]:
             high = sources[last][0] + end - begins[last]
-        if not any(a < high and low < b and k == kind for a, b, k in plain):
+        if not any(a <= low and high <= b and k == kind for a, b, k in plain):
             found.append((low, high, kind))
     return found
 
