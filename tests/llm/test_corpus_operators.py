@@ -243,3 +243,11 @@ def test_a_disguised_address_is_found_in_full_where_a_part_is_plain(docs):
     assert got == {1: {("annа.smith@example.com", True), (".smith@example.com", False)},
                    2: {("ann@mail.exаmple.com", True), ("ann@mail.ex", False)}}
     assert {r.text for r in personal.mask_personal_data(table).collect()} == {"to <email> now"}
+
+
+def test_clear_disguises_count_with_any_domain_ending():
+    # Made-up addresses; the second has a Cyrillic letter.
+    for text in ("jan [at] firma [dot] pl", "jаn@firma.se", "jan (at) firma dot dk", "jan at firma {dot} mx"):
+        assert (0, len(text), "email") in personal.disguised_spans(text, personal.plain_spans(text))
+    for text in ("we met at noon dot then", "x [at] y [dot] 5"):
+        assert personal.disguised_spans(text, personal.plain_spans(text)) == []

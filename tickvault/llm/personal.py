@@ -51,7 +51,7 @@ _ALIKE = re.compile(f"[{''.join(LOOK_ALIKES)}]")
 _BRACKETED = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]", re.I)
 #: Words for digits that are not articles as well.
 _DIGIT_WORDS = frozenset(_VALUE) - {"un", "uno", "eins"}
-#: Last part of a disguised address; other words around "at" and "dot" are plain prose.
+#: Last part of an address disguised by bare words only; other words around "at" and "dot" are plain prose.
 _ENDINGS = frozenset("com org net edu gov info biz io co eu de fr es uk us ca ch at it nl be ru jp cn in br au mil int test example".split())
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("disguised", pa.bool_())]))
@@ -86,28 +86,31 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def reveal(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
-    """The text without disguises; where its parts begin, and for each part its source range and whether it is rewritten."""
+def reveal(text: str) -> tuple[str, list[int], list[tuple[int, int, str]]]:
+    """The text without disguises; where its parts begin, and for each part its source range and disguise.
+
+    That is "sign" for brackets and look-alikes, "word" for bare words, and empty for text left as it is.
+    """
     parts, begins, sources, size, done = [], [], [], 0, 0
 
-    def put(value: str, start: int, end: int, rewritten: bool) -> None:
+    def put(value: str, start: int, end: int, disguise: str) -> None:
         nonlocal size
         if value:
             parts.append(value)
             begins.append(size)
-            sources.append((start, end, rewritten))
+            sources.append((start, end, disguise))
             size += len(value)
 
     for match in _DISGUISE.finditer(text):
-        put(text[done:match.start()], done, match.start(), False)
+        put(text[done:match.start()], done, match.start(), "")
         if match.lastgroup in ("digits", "digit"):
             for word in re.finditer(r"\w+", match[0]):
-                put(_VALUE[word[0].lower()], match.start() + word.start(), match.start() + word.end(), True)
+                put(_VALUE[word[0].lower()], match.start() + word.start(), match.start() + word.end(), "word")
         else:
             value = {"at": "@", "dot": ".", "plus": "+"}.get(match.lastgroup) or LOOK_ALIKES[match[0]]
-            put(value, *match.span(), True)
+            put(value, *match.span(), "sign" if match.lastgroup == "alike" or match[0].strip()[0] in "([{<" else "word")
         done = match.end()
-    put(text[done:], done, len(text), False)
+    put(text[done:], done, len(text), "")
     return "".join(parts), begins, sources
 
 
@@ -121,9 +124,11 @@ def disguised_spans(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[
     found = []
     for start, end, kind in plain_spans(revealed):
         first, last = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
-        if not any(x[2] for x in sources[first:last + 1]):
+        disguises = {x[2] for x in sources[first:last + 1]} - {""}
+        if not disguises:
             continue
-        if kind == "email" and revealed[start:end].rpartition(".")[2].lower() not in _ENDINGS:
+        ending = revealed[start:end].rpartition(".")[2].lower()
+        if kind == "email" and ending not in _ENDINGS and not ("sign" in disguises and len(ending) > 1 and ending.isalpha()):
             continue
         low, high = sources[first][0], sources[last][1]
         if not sources[first][2]:
