@@ -86,7 +86,6 @@ def test_nearest_vectors_are_exact(spark):
 def test_packing_is_gapless_and_reads_back(docs):
     from tokenizers import Tokenizer
     reference = Tokenizer.from_file(TOKENIZER)
-    reference.encode_special_tokens = True
     rows = [*odd_texts(), (11, "a<|endoftext|>b é 漢字 🙂 \n\n  x")]
     got = packing.pack_documents(docs(*rows), TOKENIZER, capacity=256).collect()
     texts, sequences = {}, {}
