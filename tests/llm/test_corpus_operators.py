@@ -171,9 +171,9 @@ def test_leaks_are_found_with_edits(spark, docs):
     bench = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "short")], "item_id long, text string")
     table = docs((1, f"{prose(8)} {item} {prose(9)}"), (2, f"é {edited}"), (3, prose(10)), (4, None), (5, "short"), (6, item[:100]))
     got = {(r.doc_id, r.item_id): r for r in leaks.find_leaks(table, bench).collect()}
-    assert set(got) == {(1, 1), (2, 1)} and got[1, 1].edits == 0 < got[2, 1].edits
+    assert set(got) == {(1, 1), (2, 1), (5, 4)} and got[1, 1].edits == 0 < got[2, 1].edits
     assert table.where("doc_id = 1").first().text[got[1, 1].start:got[1, 1].end] == item
-    assert {r.doc_id for r in leaks.drop_leaks(table, bench).collect()} == {3, 4, 5, 6}
+    assert {r.doc_id for r in leaks.drop_leaks(table, bench).collect()} == {3, 4, 6}
     assert leaks.find_leaks(table, bench.limit(0)).count() == 0
 
 

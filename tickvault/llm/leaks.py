@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.arrays import read_table, text_buffer
+from tickvault.llm.arrays import hash_sums, ranges, read_table, text_buffer
 
 #: Steps of a walk, steps in one sample of it, samples of each walk, and number of walks.  They are set to find 95 %
 #: of the items with as many edits as the limit of 20 % allows, from items of 50 bytes on.
@@ -92,6 +92,11 @@ def walk_hashes(text: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
     return total
 
 
+def part_hashes(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of ``size`` bytes from each start, by the sums of ``hash_sums``."""
+    return (sums[0][starts + size] - sums[0][starts]) * sums[1][starts]
+
+
 class ItemIndex:
     """Walk hashes of benchmark items, with a bit table for each sample that most other hashes fail."""
 
@@ -119,6 +124,13 @@ class ItemIndex:
         self.offsets = np.concatenate([*offsets, np.zeros(0, np.int64)])[order]
         self.pieces = np.cumsum([0, *(max(0, len(x) - PIECE // 2 - 1) // (PIECE // 2) + 1 for x in self.texts)])
         self.sizes = np.array([len(x) for x in self.texts], np.int64)
+        # Items too short for a walk are looked up word for word: by size, their hashes and positions.
+        self.short = {}
+        for size in np.unique(self.sizes[(self.sizes > 0) & (self.sizes < STEPS)]).tolist():
+            same = np.flatnonzero(self.sizes == size)
+            hashes = np.array([part_hashes(hash_sums(self.texts[i]), np.zeros(1, np.int64), size)[0] for i in same], np.uint64)
+            order = np.argsort(hashes)
+            self.short[size] = hashes[order], same[order]
         # For each piece, the places of each byte; bytes share 32 classes, which can only lower the edits.
         self.masks = np.zeros((self.pieces[-1], 32), np.uint64)
         for i, text in enumerate(self.texts):
@@ -127,6 +139,24 @@ class ItemIndex:
             begins = np.minimum((rows - rows[0]) * (PIECE // 2), max(0, len(text) - PIECE))
             np.bitwise_or.at(self.masks, (rows[:, None], text[begins[:, None] + places] & 31), np.uint64(1) << places.astype(np.uint64))
 
+    def short_meetings(self, text: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Short items that stand word for word in one of the texts between ``borders``, and where."""
+        met, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if self.short:
+            starts = np.union1d(word_starts(text), borders[:-1][np.diff(borders) > 0])
+            ends = borders[np.searchsorted(borders, starts, "right")]
+            sums = hash_sums(text)
+            for size, (hashes, items) in self.short.items():
+                own = starts[starts + size <= ends]
+                end = own + size
+                own = own[(end == ends[starts + size <= ends]) | (text.take(end, mode="clip") == 32)]
+                found = part_hashes(sums, own, size)
+                low = np.searchsorted(hashes, found)
+                count = np.searchsorted(hashes, found, "right") - low
+                met.append(items[ranges(low, count)])
+                places.append(np.repeat(own, count))
+        return np.concatenate(met), np.concatenate(places)
+
     def meetings(self, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items met, and where in the text they would begin."""
         met, places = [], []
@@ -234,14 +264,14 @@ def _matches(texts: pa.Array, index: ItemIndex, similarity: float) -> Iterator[t
         chunk, places = fold(data[low:offsets[last]])
         borders = np.searchsorted(places, offsets[first:last + 1] - low)
         padded = np.r_[chunk, np.zeros(STEPS + 1, np.uint8)]
-        owners, begins = [], []
+        owners, begins = ([x] for x in index.short_meetings(chunk, borders))
         # A long text is walked in steps; its windows may still reach over their end.
         for at in range(0, len(chunk), CHUNK):
             starts = word_starts(chunk[at:at + CHUNK]) + at
             x, y = index.meetings(padded, starts)
             owners.append(x)
             begins.append(y)
-        if owners and len(owners := np.concatenate(owners)):
+        if len(owners := np.concatenate(owners)):
             begins = np.concatenate(begins)
             # An item that begins before its text does, by a few edits, still belongs to the text that it met.
             middle = begins + np.array([len(x) // 2 for x in index.texts])[owners]
@@ -291,8 +321,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     columns are ignored.  Case does not count, nor do the kind and length of white
     space.  An item is found where the edits between it and the passage are at most
     ``1 - similarity`` of its bytes; close to a limit of 20 %, a few in a hundred are missed,
-    and more of those below 50 bytes.  Items of fewer than ``STEPS`` bytes are too short to tell from chance
-    and match nothing, as do null texts.
+    and more of those below 50 bytes.  Items of fewer than ``STEPS`` bytes are found word for
+    word only.  Null and blank items match nothing.
 
     Returns the closest passage for each row of ``docs`` and item: ``doc_id``, ``item_id``,
     ``start`` and ``end`` in characters, ``edits`` and ``similarity``.  Each block of items

@@ -9,46 +9,22 @@ splitting the corpus costs next to nothing.
 
 from __future__ import annotations
 
-import json
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.arrays import read_table
+from tickvault.llm.tokens import byte_level_ids
 
 #: Characters of text in one packing group.
 GROUP_CHARS = 24_000_000
 
-#: Split pattern of the byte-level vocabulary: contractions, words, numbers, signs, white space.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _PIECES = "doc_id long, piece int, start long, length long, tokens binary, sequence_id long, offset long"
 
 
-@lru_cache(maxsize=2)
-def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a ``tokenizers`` file, as a faster encoder.
-
-    Its ids equal those of the file's own library, also for strings that name special
-    tokens: each is one id.
-    """
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)
-    special = {x["content"]: x["id"] for x in model["added_tokens"]}
-    # The file writes each byte as a printable character: itself, or one from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(map(to_byte.__getitem__, token)): rank
-             for token, rank in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-
-
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Sequence and offset of each piece, and the number of sequences.
 
@@ -91,11 +67,10 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _pack(table: pa.Table, path: str, capacity: int, end_id: int) -> pa.Table:
-    encoding = byte_level_encoding(path)
     out: dict[str, list] = {name: [] for name in ("doc_id", "piece", "start", "length", "tokens")}
     for batch in table.sort_by("doc_id").to_batches():
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], np.uint32)
+            ids = np.array([*byte_level_ids(path, text.as_py() or ""), end_id], np.uint32)
             first = (len(ids) - 1) % capacity + 1  # the odd remainder comes first
             for piece, start in enumerate([0, *range(first, len(ids), capacity)]):
                 part = ids[start:first if piece == 0 else start + capacity]

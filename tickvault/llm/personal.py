@@ -41,8 +41,8 @@ _VALUE = {word: str(digit) for digit, words in enumerate(SPELLED) for word in wo
 _WORD = "|".join(sorted(_VALUE, key=len, reverse=True))
 _DISGUISE = re.compile(
     rf"""(?P<alike>[{"".join(LOOK_ALIKES)}])
-    |(?P<at>\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+|\s*[(\[{{<]\s*dot)))
-    |(?P<dot>\s*[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*|(?<=\w)\s+dot\s+(?=\w))
+    |(?P<at>(?<!\s)\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+|\s*[(\[{{<]\s*dot)))
+    |(?P<dot>(?<!\s)\s*[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*|(?<=\w)\s+dot\s+(?=\w))
     |(?P<plus>\bplus\s+(?=(?:{_WORD}|[0-9])\b))
     |(?P<digits>\b(?:{_WORD})(?:[\x20-](?:{_WORD}))+\b)
     |(?P<digit>\b(?:{_WORD})\b(?=\s*(?:dot|[(\[])|[\x20-][0-9])|(?:(?<=[0-9][\x20-])|(?<=dot\x20))(?:{_WORD})\b)""", re.I | re.X)

@@ -197,12 +197,19 @@ def _classifier(docs: np.ndarray, columns: np.ndarray, labels: np.ndarray, width
     return weights, float(bias)
 
 
+def insults_only() -> ToxicityModel:
+    """A model without lexicons: a common insult makes a text toxic, and nothing else does."""
+    weights = np.zeros(VOTERS)
+    weights[VOTERS - 3] = 8.0
+    return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.int64), weights, bias=-4.0)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn a model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``TRAINING_ROWS`` labelled documents are used, taken by a hash of their id; the
     votes are counted over all documents.  Rows with null ids or labels are ignored.
-    Without any labelled documents the model knows its own list of insults only.
+    Without labelled documents of both kinds the model knows its own list of insults only.
     """
     shared_dir(docs.sparkSession)  # checkpoints go there
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -210,6 +217,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
     size = {x.toxic: x["count"] for x in sample.groupBy("toxic").count().collect()}
     bad, good = size.get(1, 0), size.get(0, 0)
+    if not bad or not good:
+        return insults_only()
     share = (bad + 1) / (bad + good + 10)
     counted = (sample.mapInArrow(_count_terms, "term long, kind long, toxic long, clean long")
                .groupBy("term", "kind").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -250,6 +259,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("score", T.DoubleType())]))
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, score: float = 0.7) -> DataFrame:
+    """The documents that score less than ``score``, with all their columns as they are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch.column("text")) < score))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str) -> F.Column:
     """Whether a document belongs to the third whose labels are never learnt from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
