@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Leave out documents with a toxicity score of 0.7 or more."""
     labels = read_table(spark, data_dir, "labels").where(~toxicity.held_out("doc_id"))
     model = toxicity.fit_toxicity(docs.select("doc_id", "text"), labels)
-    return toxicity.score_toxicity(docs, model).where("score < 0.7").select(*docs.columns)
+    return toxicity.drop_toxic(docs, model, 0.7)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
