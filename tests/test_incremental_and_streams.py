@@ -164,17 +164,16 @@ def test_late_trade_restates_its_old_bar(spark, scratch):
     assets = spark.createDataFrame([("ZNTQ", "Z", "Stock")], schemas.ASSET_LIST)
     table = f"{scratch}/bars"
     before = raw.filter(F.col("ingested_at") < F.lit(s1))
-    storage.write_changes(bars.mart_ohlcv(models.fct_trades(models.stg_trades(before)), assets),
-                          table, 0)
+    restatement.publish_bars(spark, bars.mart_ohlcv(models.fct_trades(models.stg_trades(before)), assets), table)
     since = "2026-02-16 00:00:00"
-    got = restatement.restate_late_bars(spark, raw, assets, table, since, 1, f"{scratch}/work")
+    got = restatement.restate_late_bars(spark, raw, assets, table, since, f"{scratch}/work")
     r = got.collect()
     assert [(x.symbol, x.old_trade_count, x.new_trade_count, x.new_open, x.new_close)
             for x in r] == [("ZNTQ", 2, 3, 9.0, 12.0)]
-    refreshed = restatement.refresh_touched_bars(spark, raw, assets, table, since, 2)
+    refreshed = restatement.refresh_touched_bars(spark, raw, assets, table, since)
     assert sorted((x.symbol, x.trade_count) for x in refreshed.collect()) == \
         [("GCZU", 1), ("ZNTQ", 3)]
-    current = marts.read_bars(spark, table)
+    current = restatement.read_bars(spark, table)
     want = bars.mart_ohlcv(models.fct_trades(models.stg_trades(raw)), assets)
     cols = ["symbol", "window_start", "open", "close", "trade_count", "asset_category"]
     assert _multiset(current, cols) == _multiset(want, cols)

@@ -31,9 +31,9 @@ def test_bars_and_advisor_ignore_partitioning(spark, sf001):
     for df in (a, b):
         assert df.filter("low > open OR open > high OR low > close OR close > high").count() == 0
     adv_cols = ["symbol", "current_price", "estimated_gain_3m_percent", "consensus_rating"]
-    x = advisor.mart_investment_advisor(models.stg_trades(t.raw_trades), t.asset_list,
+    x = advisor.mart_investment_advisor(t.raw_trades, t.asset_list,
                                         t.raw_price_targets, t.raw_recommendations)
-    y = advisor.mart_investment_advisor(models.stg_trades(shuffled), t.asset_list,
+    y = advisor.mart_investment_advisor(shuffled, t.asset_list,
                                         t.raw_price_targets.repartition(5),
                                         t.raw_recommendations.repartition(3))
     assert _rows(x, adv_cols) == _rows(y, adv_cols)

@@ -58,7 +58,7 @@ def test_hourly_bars(spark, warehouse):
 
 def test_advisor_and_screener(spark, warehouse):
     raw, assets, targets, recs = warehouse
-    adv = advisor.mart_investment_advisor(models.stg_trades(raw), assets, targets, recs)
+    adv = advisor.mart_investment_advisor(raw, assets, targets, recs)
     out = {r.symbol: r for r in screener.investment_screener(adv, 10_000, 10).collect()}
     assert set(out) == {"TSLA", "AAPL", "BINANCE:BTCUSDT", "ZZZ", "MSFT"}
     expect = {  # symbol: rank, price, gain, consensus, shares, profit, label

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickvault import schemas
 from tickvault.operators import advisor as adv
 from tickvault.operators import bars, dedup, ingest, models, quality, reports, screener
-from tickvault.plans import history, incremental, storage, warehouse
+from tickvault.plans import daily_build, history, incremental, restatement, storage, warehouse
 from tickvault.session import run_dir
 from tickvault.sources import Tables, spread, table_path
 from tickvault.streaming import ingest as streaming_ingest
@@ -49,7 +49,7 @@ def _fact(t: Tables) -> DataFrame:
 
 
 def _advisor(t: Tables) -> DataFrame:
-    return adv.mart_investment_advisor(models.stg_trades(t.raw_trades), t.asset_list,
+    return adv.mart_investment_advisor(t.raw_trades, t.asset_list,
                                        t.raw_price_targets, t.raw_recommendations)
 
 
@@ -190,6 +190,13 @@ def staged_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.replay_daily_loads(spark, models.stg_trades(t.raw_trades), fact_path)
 
 
+def incremental_daily_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the trades landed since the last build, bring the published bars up to date, and report
+    per landing day what changed.  Missed days are made up for in one pass."""
+    t = _t(spark, data_dir)
+    return daily_build.daily_build(spark, t.raw_trades, t.asset_list, warehouse_dir or run_dir(spark, "warehouse"))
+
+
 def raw_trades_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite raw trades clustered by (symbol, timestamp) into a new version,
     made current only once completely written."""
@@ -206,12 +213,11 @@ def raw_trades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- bars
 
 def mart_ohlcv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Hourly bars, published clustered by (asset_category, symbol, window_start)."""
+    """Hourly bars, published by date and clustered by (asset_category, symbol, window_start)."""
     t = _t(spark, data_dir)
     root = _table(spark, warehouse_dir, "mart_ohlcv")
-    storage.publish_table(spark, bars.mart_ohlcv(_fact(t), t.asset_list), root,
-                          bars.MART_OHLCV_SORT)
-    return storage.read_published(spark, root)
+    restatement.publish_bars(spark, bars.mart_ohlcv(_fact(t), t.asset_list), root)
+    return restatement.read_bars(spark, root)
 
 
 def _bars(t: Tables) -> DataFrame:
@@ -365,7 +371,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_assets": models.dim_assets(t.asset_list),
         "mart_ohlcv": bars.mart_ohlcv(fact, t.asset_list),
         "mart_investment_advisor": adv.mart_investment_advisor(
-            stg, t.asset_list, t.raw_price_targets, t.raw_recommendations),
+            t.raw_trades, t.asset_list, t.raw_price_targets, t.raw_recommendations),
     }
     others = {m: quality.DECLARED_CHECKS[m] for m in built}
     parts = [stg_checks, quality.quality_report(built, others).drop("passed"), fct_checks]

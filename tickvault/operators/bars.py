@@ -7,7 +7,8 @@ measures are plain aggregates, so Spark combines them map-side before the
 shuffle and a symbol holding a third of all trades still reaches the reducer
 as one partial row per map task and bucket.
 
-The bar table is clustered by (asset_category, symbol, window_start).
+The bar table has a partition for each UTC date, clustered by (asset_category, symbol,
+window_start).
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ MART_OHLCV_COLUMNS = ["symbol", "asset_name", "asset_category", "window_start",
                       "avg_price"]
 BAR_MEASURES = ["open", "high", "low", "close", "volume", "trade_count", "avg_price"]
 MART_OHLCV_SORT = ["asset_category", "symbol", "window_start"]
+#: The bar table is partitioned by this column, the UTC date of the bar's hour.
+BAR_DATE = "bar_date"
 
 
 def trade_order(ts: str = "trade_timestamp", key: str = "trade_key") -> Column:
@@ -113,13 +116,18 @@ def hourly_price_trend(bars: DataFrame) -> DataFrame:
     """Closing price and its change for every hour from a symbol's first to its last bar.
 
     An hour without trades keeps the last close.  ``change_percent`` compares with the hour
-    before; it is null in the first hour and after a close of 0 or less."""
+    before; it is null in the first hour and after a close of 0 or less.  Bars without an
+    hour have no place in the line.  Gaps are filled day by day and then hour by hour, so
+    that no row holds all hours of a long one."""
     order = Window.partitionBy("symbol").orderBy("window_start")
     hour = F.expr("INTERVAL 1 HOUR")
     until = F.coalesce(F.lead("window_start").over(order) - hour, "window_start")
-    hours = bars.select("symbol", "close", F.lag("close").over(order).alias("before"), F.col("window_start").alias("bar"),
-                        F.sequence("window_start", until, hour).alias("hours"))
-    rows = hours.select("symbol", "close", "before", "bar", F.explode("hours").alias("window_start"))
+    spans = bars.where("window_start IS NOT NULL").select(
+        "symbol", "close", F.lag("close").over(order).alias("before"), F.col("window_start").alias("bar"), until.alias("until"))
+    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("bar"), F.to_date("until"), F.expr("INTERVAL 1 DAY"))))
+    midnight = F.col("day").cast("timestamp")
+    rows = days.select("symbol", "close", "before", "bar", F.explode(F.sequence(
+        F.greatest("bar", midnight), F.least("until", midnight + F.expr("INTERVAL 23 HOURS")), hour)).alias("window_start"))
     traded = F.col("window_start") == F.col("bar")
     last = F.when(traded, F.col("before")).otherwise(F.col("close"))
     return rows.select("symbol", "window_start", "close", traded.alias("traded"),

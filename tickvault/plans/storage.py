@@ -5,7 +5,10 @@ Parquet folders have no transactions, so this module keeps three simple rules:
 - A fully replaced table is written to a new version folder and becomes
   visible only when a new marker in ``_current/`` names it, after the write
   (and any checks) finished; the latest marker wins.  Readers never see a
-  half-written table, and nothing earlier is rewritten or removed.
+  half-written table.
+- A partitioned table is brought up to date in place: Spark's dynamic partition
+  overwrite replaces the partitions that changed, after their checks, and
+  leaves the files of all others alone.
 - Appends go into a ``load_id=...`` folder of their own.  Only a micro-batch that
   its stream replays replaces anything: its own earlier attempt.
 - Upserts go to a keyed change log: each batch of changed rows is a
@@ -27,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tickvault.session import run_dir
+
 CURRENT_POINTER = "_current"
 FULL_LOADS = "_full_loads"
 
@@ -42,18 +47,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def sorted_table_write(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
-                       partitions: int | None = None) -> None:
+def sorted_table_write(df: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
     """Write ``df`` clustered on ``keys``: range-partitioned across files and
     sorted within each, so Parquet min/max statistics skip files and row
-    groups for key predicates."""
-    ranged = (df.repartitionByRange(partitions, *keys) if partitions
-              else df.repartitionByRange(*keys))
-    ranged.sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+    groups for key predicates.
+
+    With ``partition_by`` each of its values gets a folder, and only the folders that
+    ``df`` has rows for are replaced."""
+    if partition_by is None:
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+        return
+    keys = [partition_by, *keys]
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
 
 
 def publish_table(spark: SparkSession, df: DataFrame, root: str,
-                  sort_keys: list[str] | None = None, check=None) -> str:
+                  sort_keys: list[str] | None = None, check=None, partition_by: str | None = None) -> str:
     """Write a new version of the table at ``root`` and make it current.
 
     ``check`` (optional) is called with the written version read back; if it
@@ -61,15 +71,33 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str,
     """
     version = f"{root}/v-{_stamp()}"
     if sort_keys:
-        sorted_table_write(df, version, sort_keys)
+        sorted_table_write(df, version, sort_keys, partition_by)
     else:
         df.write.mode("overwrite").parquet(version)
     if check is not None:
-        check(spark.read.parquet(version))
+        check(spark.read.schema(df.schema).parquet(version))
     _add_marker(spark, f"{root}/{CURRENT_POINTER}", version.rsplit("/", 1)[1], version)
     return version
 
 
+def replace_partitions(spark: SparkSession, df: DataFrame, root: str, partition_by: str, sort_keys: list[str],
+                       check=None) -> str:
+    """Replace the partitions of the published table at ``root`` that ``df`` has rows for.
+
+    ``df`` holds all rows of those partitions.  It is computed once, into a work folder;
+    ``check`` sees it there, and if it raises, the table stays as it is.  A build that
+    stops while Spark swaps the folders leaves no new time stamp, so that the next one
+    replaces the same partitions again."""
+    version, work = current_version(spark, root), f"{run_dir(spark, 'changed_partitions')}/rows"
+    df.write.parquet(work)
+    changed = spark.read.schema(df.schema).parquet(work)
+    if check is not None:
+        check(changed)
+    sorted_table_write(changed, version, sort_keys, partition_by)
+    _add_marker(spark, f"{root}/{CURRENT_POINTER}", f"v-{_stamp()}", version)
+    return version
+
+
 def _stamp() -> str:
     """A name that sorts by creation time: epoch milliseconds, then a random suffix."""
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -85,14 +113,15 @@ def _add_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
     out.close()
 
 
-def _latest_marker(spark: SparkSession, folder: str, key=None) -> str | None:
+def _latest_name(spark: SparkSession, folder: str, key=None) -> str | None:
     fs, hpath = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
-    if not names:
-        return None
-    return _first_line(spark, f"{folder}/{max(names, key=key) if key else max(names)}")
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()] if fs.exists(hpath) else []
+    return max(names, key=key) if names else None
+
+
+def _latest_marker(spark: SparkSession, folder: str, key=None) -> str | None:
+    name = _latest_name(spark, folder, key)
+    return _first_line(spark, f"{folder}/{name}") if name else None
 
 
 def _first_line(spark: SparkSession, path: str) -> str | None:
@@ -197,9 +226,10 @@ def last_full_load(spark: SparkSession, path: str) -> str:
     return _latest_marker(spark, f"{path}/{FULL_LOADS}") or ""
 
 
-def version_stamp(version: str) -> str:
-    """Time stamp of a published version's folder; it sorts among those of loads."""
-    return version.rsplit("/v-", 1)[1]
+def published_stamp(spark: SparkSession, root: str) -> str | None:
+    """When the table was last published or brought up to date; it sorts among the time stamps of loads."""
+    name = _latest_name(spark, f"{root}/{CURRENT_POINTER}")
+    return name.removeprefix("v-") if name else None
 
 
 def read_appendable(spark: SparkSession, path: str, schema: StructType, since: str = "") -> DataFrame:

@@ -59,15 +59,16 @@ def _order_rows(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda r: pos[(r[0], r[1], r[2])])
 
 
-def current_bars(spark: SparkSession, bar_table: str, fact_path: str, fact: DataFrame,
-                 assets: DataFrame) -> DataFrame:
-    """The hourly bars of ``fact``: the published ones, updated by the fact loads made
-    since, or all of them anew for the first build and after a full load of the fact."""
-    version = storage.current_version(spark, bar_table)
-    if version is None or storage.last_full_load(spark, fact_path) > storage.version_stamp(version):
-        return bars.mart_ohlcv(fact, assets)
-    new = storage.read_appendable(spark, fact_path, schemas.FCT_TRADES, since=storage.version_stamp(version))
-    return restatement.updated_bars(storage.read_published(spark, bar_table), fact, new, assets)
+def refresh_bars(spark: SparkSession, bar_table: str, fact_path: str, assets: DataFrame, check=None) -> str:
+    """Bring the published bars up to date with the fact loads made since they were built.
+
+    The first build, and one after a full load of the fact, builds them all anew."""
+    fact = storage.read_appendable(spark, fact_path, schemas.FCT_TRADES)
+    built = storage.published_stamp(spark, bar_table)
+    if built is None or storage.last_full_load(spark, fact_path) > built:
+        return restatement.publish_bars(spark, bars.mart_ohlcv(fact, assets), bar_table, check)
+    new = storage.read_appendable(spark, fact_path, schemas.FCT_TRADES, since=built)
+    return restatement.update_bars(spark, bar_table, fact, new, assets, check)
 
 
 def warehouse_refresh(spark: SparkSession, raw_trades: DataFrame, raw_price_targets: DataFrame,
@@ -95,19 +96,19 @@ def warehouse_refresh(spark: SparkSession, raw_trades: DataFrame, raw_price_targ
         result.rows += [(model, c, "unique", "skipped", None) for c in unique]
         result.rows += [(model, c, "not_null", "skipped", None) for c in not_null]
 
-    def publish_checked(model: str, df: DataFrame, sort_keys=None) -> None:
+    def publish_checked(model: str, publish) -> None:
+        """``publish`` gets the table's folder and a check that stops it from replacing the table."""
         def gate(written: DataFrame) -> None:
             if not record(model, _run_checks(model, written)):
                 raise CheckFailed(model)
         try:
-            result.published[model] = storage.publish_table(
-                spark, df, f"{out_root}/{model}", sort_keys, check=gate)
+            result.published[model] = publish(f"{out_root}/{model}", gate)
         except CheckFailed:
             pass
 
     # Asset dimension: replaced, published only when its checks pass.
     dim = models.dim_assets(asset_list)
-    publish_checked("dim_assets", dim)
+    publish_checked("dim_assets", lambda root, gate: storage.publish_table(spark, dim, root, check=gate))
 
     # Staging views, queryable in SQL; checked before anything built on them.
     stg = models.stg_trades(raw_trades)
@@ -134,16 +135,15 @@ def warehouse_refresh(spark: SparkSession, raw_trades: DataFrame, raw_price_targ
     if blocked("mart_ohlcv"):
         skip("mart_ohlcv")
     else:
-        fact = storage.read_appendable(spark, f"{out_root}/fct_trades", schemas.FCT_TRADES)
-        publish_checked("mart_ohlcv", current_bars(spark, f"{out_root}/mart_ohlcv", f"{out_root}/fct_trades",
-                                                   fact, dim_pub), bars.MART_OHLCV_SORT)
+        publish_checked("mart_ohlcv", lambda root, gate: refresh_bars(spark, root, f"{out_root}/fct_trades", dim_pub, gate))
 
     if blocked("mart_investment_advisor"):
         skip("mart_investment_advisor")
     else:
-        advice = adv.mart_investment_advisor(stg, dim_pub, models.stg_price_targets(raw_price_targets),
+        advice = adv.mart_investment_advisor(raw_trades, dim_pub, models.stg_price_targets(raw_price_targets),
                                              models.stg_recommendations(raw_recommendations))
-        publish_checked("mart_investment_advisor", advice, ["symbol"])
+        publish_checked("mart_investment_advisor",
+                        lambda root, gate: storage.publish_table(spark, advice, root, ["symbol"], gate))
 
     result.rows = _order_rows(result.rows)
     return result

@@ -77,6 +77,18 @@ FCT_TRADES = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+# Hourly bars as published.
+MART_OHLCV = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("asset_name", T.StringType()),
+    T.StructField("asset_category", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "price_spread",
+                                                 "relative_spread", "volume")],
+    T.StructField("trade_count", T.LongType()),
+    T.StructField("avg_price", T.DoubleType()),
+])
+
 TABLES = {
     "raw_trades": RAW_TRADES,
     "raw_price_targets": RAW_PRICE_TARGETS,

@@ -68,7 +68,7 @@ def start_bars_stream(spark: SparkSession, trades_path: str, assets: DataFrame,
                .groupBy("symbol", hour_bucket("trade_timestamp").alias("window_start"))
                .agg(*bars.bar_aggregates()))
     dim = sized_broadcast(assets)
-    write = _upsert_into(root, checkpoint, lambda df: bars.finish_hourly(df, dim), BAR_KEYS, _BAR_SCHEMA,
+    write = _upsert_into(root, checkpoint, lambda df: bars.finish_hourly(df, dim), BAR_KEYS, schemas.MART_OHLCV,
                          compact_every)
     return _start_update(changed, write, checkpoint, available_now, processing_time)
 
@@ -80,18 +80,9 @@ def _start_update(df: DataFrame, write, checkpoint: str, available_now: bool,
 
 
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
-    return storage.read_latest(spark, root, BAR_KEYS, _BAR_SCHEMA)
+    return storage.read_latest(spark, root, BAR_KEYS, schemas.MART_OHLCV)
 
 
-_BAR_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("asset_name", T.StringType()),
-    T.StructField("asset_category", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "price_spread",
-                                                 "relative_spread", "volume")],
-    T.StructField("trade_count", T.LongType()), T.StructField("avg_price", T.DoubleType()),
-])
-
 LATEST_PRICE_SCHEMA = "symbol string, current_price double, last_trade_timestamp timestamp"
 KPI_SCHEMA = "symbol string, total_volume double, trade_count bigint"
 
