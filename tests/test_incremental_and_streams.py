@@ -84,13 +84,13 @@ def test_stream_marts_equal_batch_over_split_landings(spark, sf001, scratch):
     bars_root, ck = f"{scratch}/bars", f"{scratch}/ck"
     assets = spark.read.schema(schemas.ASSET_LIST).parquet(f"{sf001}/asset_list.parquet")
     src = f"{landing}/*"
-    sing.drain(marts.start_bars_stream(spark, src, assets, bars_root, ck, available_now=True,
+    sing.drain(marts.start_bars_stream(spark, src, bars_root, ck, available_now=True,
                                        compact_every=1))
     raw.filter(F.col("ingested_at") >= cut).write.parquet(f"{landing}/part2")
-    sing.drain(marts.start_bars_stream(spark, src, assets, bars_root, ck, available_now=True,
+    sing.drain(marts.start_bars_stream(spark, src, bars_root, ck, available_now=True,
                                        compact_every=1))
     assert storage.compacted_base(spark, bars_root) is not None
-    got = marts.read_bars(spark, bars_root)
+    got = marts.read_bars(spark, bars_root, assets)
     want = jobs.mart_ohlcv(spark, sf001)
     cols = ["symbol", "window_start", "open", "close", "trade_count"]
     assert _multiset(got, cols) == _multiset(want, cols)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.operators import advisor as adv
-from tickvault.operators import bars, dedup, ingest, models, quality, reports, screener
-from tickvault.plans import daily_build, history, incremental, restatement, storage, warehouse
+from tickvault.operators import bars, dedup, ingest, models, quality, reports, screener, targets
+from tickvault.plans import daily_build, history, incremental, repair, restatement, storage, warehouse
 from tickvault.session import run_dir
 from tickvault.sources import Tables, spread, table_path
 from tickvault.streaming import ingest as streaming_ingest
@@ -97,8 +97,8 @@ def watchlist_trade_ingest(spark: SparkSession, data_dir: str, watchlist: str =
 def price_target_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Accepted price-target responses appended to the raw price-target table, one row per
     response, without dedup."""
-    targets = ingest.price_target_ingest(spread(_t(spark, data_dir).analyst_responses))
-    return _append_raw(spark, targets, warehouse_dir, "raw_price_targets")
+    landed = ingest.price_target_ingest(spread(_t(spark, data_dir).analyst_responses))
+    return _append_raw(spark, landed, warehouse_dir, "raw_price_targets")
 
 
 def recommendation_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -122,6 +122,27 @@ def analyst_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return decoded.select("response_id", "endpoint", "rows_written")
 
 
+def landed_data_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, watchlist: str | None = None,
+                      budget: float = SCREENER_BUDGET, target_pct: float = SCREENER_TARGET_PCT) -> DataFrame:
+    """The whole run: landed frames and responses into the raw tables, then the daily build and the
+    screener for a budget and a 3-month target in percent.  Returns the published bars.
+
+    A later run adds its own landings to the same warehouse.  ``watchlist`` limits the trades
+    to some symbols.  Models downstream of a failed check keep their published state; the
+    run then ends with an error that names the checks."""
+    root = warehouse_dir or run_dir(spark, "warehouse")
+    trades = ingest.decode_trades(spread(_t(spark, data_dir).trade_frames))
+    _append_raw(spark, ingest.symbol_subscription_filter(trades, watchlist) if watchlist else trades, root, "raw_trades")
+    analyst_ingest(spark, data_dir, root)
+    landed = _t(spark, root)
+    result = warehouse.warehouse_refresh(spark, landed.raw_trades, landed.raw_price_targets, landed.raw_recommendations,
+                                         _t(spark, data_dir).asset_list, root)
+    _stop_on_failures(result)
+    advice = storage.read_published(spark, f"{root}/mart_investment_advisor")
+    storage.publish_table(spark, screener.investment_screener(advice, budget, target_pct), f"{root}/investment_screener")
+    return restatement.read_bars(spark, f"{root}/mart_ohlcv")
+
+
 def analyst_response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health of the analyst fetches: responses, equity responses and empty bodies per endpoint
     and HTTP status."""
@@ -197,12 +218,38 @@ def incremental_daily_build(spark: SparkSession, data_dir: str, warehouse_dir: s
     return daily_build.daily_build(spark, t.raw_trades, t.asset_list, warehouse_dir or run_dir(spark, "warehouse"))
 
 
-def raw_trades_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite raw trades clustered by (symbol, timestamp) into a new version,
-    made current only once completely written."""
-    root = f"{run_dir(spark, 'raw_trades_compacted')}/raw_trades"
-    storage.publish_table(spark, _t(spark, data_dir).raw_trades, root, ["symbol", "timestamp"])
-    return storage.read_published(spark, root, schemas.RAW_TRADES)
+def _own_raw_trades(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> str:
+    """The warehouse to change the raw trades of: the one given, or a new one that starts with those landed."""
+    if warehouse_dir is None:
+        warehouse_dir = run_dir(spark, "warehouse")
+        _append_raw(spark, _t(spark, data_dir).raw_trades, warehouse_dir, "raw_trades")
+    return warehouse_dir
+
+
+def raw_trades_compaction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rewrite a warehouse's raw trades clustered by (symbol, timestamp); its readers see the new
+    files once all are complete.  Without a warehouse, a copy of the landed trades is rewritten."""
+    root = _own_raw_trades(spark, data_dir, warehouse_dir)
+    storage.rewrite_raw(spark, table_path(root, "raw_trades"), schemas.RAW_TRADES, ["symbol", "timestamp"])
+    return _t(spark, root).raw_trades
+
+
+def warehouse_repair_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Unblock a daily build: move raw trades with nulls and replays to ``quarantined_trades``, then
+    build, check and publish all tables.  Returns the published bars.
+
+    Without a warehouse, a copy of the landed trades is repaired."""
+    t, root = _t(spark, data_dir), _own_raw_trades(spark, data_dir, warehouse_dir)
+    repair.set_aside(spark, table_path(root, "raw_trades"), f"{root}/quarantined_trades")
+    result = warehouse.warehouse_refresh(spark, _t(spark, root).raw_trades, t.raw_price_targets, t.raw_recommendations,
+                                         t.asset_list, root)
+    _stop_on_failures(result)
+    return restatement.read_bars(spark, f"{root}/mart_ohlcv")
+
+
+def _stop_on_failures(result: warehouse.RefreshResult) -> None:
+    if result.failed:
+        raise RuntimeError(f"failed checks: {[row[:3] for row in result.rows if row[3] == 'fail']}")
 
 
 def raw_trades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,6 +367,22 @@ def daily_advisor_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                          t.raw_recommendations)
 
 
+def advisor_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and build day, the advisor fields that differ from the build of the day before."""
+    t = _t(spark, data_dir)
+    return history.advisor_change_log(t.raw_trades, t.raw_price_targets, t.raw_recommendations)
+
+
+def advisor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consensus rating, the estimated gain beside how prices moved in the week after."""
+    return history.advisor_backtest(daily_advisor_history(spark, data_dir))
+
+
+def price_target_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price target a symbol has had, with the time it came into force and was replaced."""
+    return targets.price_target_history(_t(spark, data_dir).raw_price_targets)
+
+
 def investment_screener(spark: SparkSession, data_dir: str, budget: float = SCREENER_BUDGET,
                         target_pct: float = SCREENER_TARGET_PCT) -> DataFrame:
     """The screener for a budget and a 3-month target in percent: every advisor asset ranked,
@@ -480,9 +543,20 @@ def ohlcv_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     root = run_dir(spark, "ohlcv_bars_stream")
     _run_twice(lambda: streaming_marts.start_bars_stream(
-        spark, table_path(data_dir, "raw_trades"), t.asset_list, f"{root}/mart_ohlcv",
+        spark, table_path(data_dir, "raw_trades"), f"{root}/mart_ohlcv",
+        f"{root}/_checkpoint", available_now=True))
+    return streaming_marts.read_bars(spark, f"{root}/mart_ohlcv", t.asset_list)
+
+
+def target_reached_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's first trade at or above the median target known when it landed, from raw trades
+    read as a stream."""
+    t = _t(spark, data_dir)
+    root = run_dir(spark, "target_reached_stream")
+    _run_twice(lambda: streaming_marts.start_target_alerts(
+        spark, table_path(data_dir, "raw_trades"), lambda: t.raw_price_targets, f"{root}/alerts",
         f"{root}/_checkpoint", available_now=True))
-    return streaming_marts.read_bars(spark, f"{root}/mart_ohlcv")
+    return streaming_marts.read_target_alerts(spark, f"{root}/alerts")
 
 
 def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -251,6 +251,50 @@ def replace_loads(df: DataFrame, path: str, load_id: str) -> str:
     return target
 
 
+# ------------------------------------------------------------------ raw tables
+
+REWRITTEN = "_rewritten"
+
+
+def _rewritten(spark: SparkSession, path: str) -> tuple[list[str], set[str]]:
+    """The folder that stands for the loads of a raw table's last rewrite, and the names of those loads."""
+    name = _latest_name(spark, f"{path}/{REWRITTEN}/_done")
+    if name is None:
+        return [], set()
+    covered = spark.read.parquet(f"{path}/{REWRITTEN}/_loads/{name}")
+    return [f"{path}/{REWRITTEN}/{name}"], {r[0] for r in covered.collect()}
+
+
+def _loads(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.getFileStatus(hpath).isDirectory() else []
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def read_raw(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a raw table: those of its last rewrite and of the loads made since."""
+    base, covered = _rewritten(spark, path)
+    paths = [*base, *(f"{path}/{name}" for name in _loads(spark, path) if name not in covered)] if base else [path]
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+
+def rewrite_raw(spark: SparkSession, path: str, schema: StructType, keys: list[str], change=lambda rows: rows) -> None:
+    """Rewrite a raw table clustered on ``keys``, with its rows changed by ``change``.
+
+    Readers see the new files once all are complete.  The loads they stand for stay where
+    they are, since streams may still read them; a load that is being written meanwhile
+    is left for the next rewrite."""
+    base, covered = _rewritten(spark, path)
+    fs, hpath = _fs(spark, path)
+    jvm, stamp = spark.sparkContext._jvm, _stamp()
+    complete = {name for name in _loads(spark, path) if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS"))}
+    rows = spark.read.schema(schema).parquet(*base, *(f"{path}/{name}" for name in sorted(complete - covered)))
+    sorted_table_write(change(rows.select(*schema.fieldNames())), f"{path}/{REWRITTEN}/{stamp}", keys)
+    names = spark.createDataFrame([(name,) for name in sorted(complete | covered)], "load string")
+    names.coalesce(1).write.parquet(f"{path}/{REWRITTEN}/_loads/{stamp}")
+    _add_marker(spark, f"{path}/{REWRITTEN}/_done", stamp, stamp)
+
+
 # ------------------------------------------------------------------ keyed change log
 
 def write_changes(df: DataFrame, root: str, batch: int) -> None:
@@ -272,11 +316,12 @@ def compacted_base(spark: SparkSession, root: str) -> tuple[str, int] | None:
 
 
 def read_latest(spark: SparkSession, root: str, keys: list[str],
-                schema: StructType) -> DataFrame:
+                schema: StructType, before: int | None = None) -> DataFrame:
     """Current table of a change log: per key, the row of the highest batch.
 
     Reads the compacted base (if any) and only the batches after it; the
-    batch filter prunes older folders before any file is opened."""
+    batch filter prunes older folders before any file is opened.  ``before`` also leaves
+    out the batches from that number on, such as one that is being written."""
     values = [f.name for f in schema.fields if f.name not in keys]
     base = compacted_base(spark, root)
     log = None
@@ -285,6 +330,8 @@ def read_latest(spark: SparkSession, root: str, keys: list[str],
         log = spark.read.schema(declared).option("basePath", root).parquet(root)
         if base is not None:
             log = log.filter(F.col("batch") > F.lit(base[1]))
+        if before is not None:
+            log = log.filter(F.col("batch") < F.lit(before))
     if base is not None:
         snap = (spark.read.schema(schema).parquet(base[0])
                 .withColumn("batch", F.lit(base[1]).cast("long")))

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault import schemas
+from tickvault.plans import storage
 from tickvault.session import pin_session
 
 
@@ -25,8 +26,7 @@ def raw_table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in schemas.TABLES:
         raise KeyError(f"unknown table {name!r}; known: {sorted(schemas.TABLES)}")
     pin_session(spark)
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
+    return storage.read_raw(spark, table_path(root, name), schemas.TABLES[name])
 
 
 def seed_csv_load(spark: SparkSession, path: str) -> DataFrame:

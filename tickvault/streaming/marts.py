@@ -10,6 +10,8 @@ so a replayed batch rewrites the same folder and restarts never double count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault import schemas
 from tickvault.functions.timefn import epoch_ms_to_timestamp, hour_bucket
 from tickvault.operators import bars, dedup, models
-from tickvault.operators.joins import sized_broadcast
+from tickvault.operators.targets import first_hits, price_target_history
 from tickvault.plans import storage
 from tickvault.streaming.ingest import DEFAULT_MAX_FILES, DEFAULT_TRIGGER, _start
 from tickvault.streaming.sources import landed_stream
@@ -51,25 +53,25 @@ def _upsert_into(root: str, checkpoint: str, finish=None, keys: list[str] | None
     def write(df: DataFrame, batch_id: int) -> None:
         stream = storage.stream_name(df.sparkSession, checkpoint)
         batch = storage.first_batch(df.sparkSession, root, stream) + batch_id
-        storage.write_changes(finish(df) if finish else df, root, batch)
+        storage.write_changes(finish(df, batch) if finish else df, root, batch)
         if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
             storage.compact_changes(df.sparkSession, root, keys, schema)
     return write
 
 
-def start_bars_stream(spark: SparkSession, trades_path: str, assets: DataFrame, root: str,
+def start_bars_stream(spark: SparkSession, trades_path: str, root: str,
                       checkpoint: str, available_now: bool = False,
                       processing_time: str = DEFAULT_TRIGGER,
                       max_files_per_trigger: int = DEFAULT_MAX_FILES,
                       compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Keep hourly bars current; changed bars are upserted by (symbol, window_start)."""
+    """Keep hourly bars current; changed bars are upserted by (symbol, window_start).
+
+    They are stored without asset names, which ``read_bars`` adds."""
     fact = models.fct_trades(models.stg_trades(_trades(spark, trades_path, max_files_per_trigger)))
     changed = (models.usable_trades(fact)
                .groupBy("symbol", hour_bucket("trade_timestamp").alias("window_start"))
                .agg(*bars.bar_aggregates()))
-    dim = sized_broadcast(assets)
-    write = _upsert_into(root, checkpoint, lambda df: bars.finish_hourly(df, dim), BAR_KEYS, schemas.MART_OHLCV,
-                         compact_every)
+    write = _upsert_into(root, checkpoint, keys=BAR_KEYS, schema=_ddl(BAR_SCHEMA), compact_every=compact_every)
     return _start_update(changed, write, checkpoint, available_now, processing_time)
 
 
@@ -79,10 +81,13 @@ def _start_update(df: DataFrame, write, checkpoint: str, available_now: bool,
                   output_mode="update")
 
 
-def read_bars(spark: SparkSession, root: str) -> DataFrame:
-    return storage.read_latest(spark, root, BAR_KEYS, schemas.MART_OHLCV)
+def read_bars(spark: SparkSession, root: str, assets: DataFrame) -> DataFrame:
+    """The current bars with the names that the asset list has now."""
+    return bars.finish_hourly(storage.read_latest(spark, root, BAR_KEYS, _ddl(BAR_SCHEMA)), assets)
 
 
+BAR_SCHEMA = ("symbol string, window_start timestamp, open double, high double, low double, close double, volume double, "
+              "trade_count bigint, avg_price double")
 LATEST_PRICE_SCHEMA = "symbol string, current_price double, last_trade_timestamp timestamp"
 KPI_SCHEMA = "symbol string, total_volume double, trade_count bigint"
 
@@ -113,6 +118,36 @@ def start_latest_price_stream(spark: SparkSession, trades_path: str, root: str,
     return _start_update(changed, write, checkpoint, available_now, processing_time)
 
 
+ALERT_SCHEMA = ("symbol string, hit struct<timestamp: bigint, trade_id: string, ingested_at: timestamp, price: double, "
+                "target_median: double>")
+
+
+def start_target_alerts(spark: SparkSession, trades_path: str, targets: Callable[[], DataFrame], root: str, checkpoint: str,
+                        available_now: bool = False, processing_time: str = DEFAULT_TRIGGER,
+                        max_files_per_trigger: int = DEFAULT_MAX_FILES) -> StreamingQuery:
+    """Keep one alert per symbol: its first trade that reached the analysts' median target then known.
+
+    ``targets`` reads the price targets anew for each batch, so that those which land
+    while the stream runs count.  The alert table is all the state there is: an earlier hit
+    replaces a symbol's alert, whenever it lands, and a replayed batch changes nothing."""
+    trades = landed_stream(spark, trades_path, schemas.RAW_TRADES, max_files_per_trigger)
+
+    def earlier_hits(df: DataFrame, batch: int) -> DataFrame:
+        known = storage.read_latest(spark, root, ["symbol"], _ddl(ALERT_SCHEMA), before=batch).withColumnRenamed("hit", "known")
+        hits = first_hits(df, price_target_history(targets())).join(known, "symbol", "left")
+        return hits.where(F.col("known").isNull() | (F.col("hit") < F.col("known"))).drop("known")
+
+    write = _upsert_into(root, checkpoint, earlier_hits, ["symbol"], _ddl(ALERT_SCHEMA))
+    return _start(trades, write, checkpoint, available_now, processing_time, None)
+
+
+def read_target_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol, target, and time and price of the trade that first reached it."""
+    alerts = storage.read_latest(spark, root, ["symbol"], _ddl(ALERT_SCHEMA))
+    return alerts.select("symbol", "hit.target_median", epoch_ms_to_timestamp(F.col("hit.timestamp")).alias("reached_at"),
+                         F.col("hit.price").alias("reached_price"))
+
+
 def start_asset_kpi_stream(spark: SparkSession, trades_path: str, root: str, checkpoint: str,
                            available_now: bool = False, processing_time: str = DEFAULT_TRIGGER,
                            max_files_per_trigger: int = DEFAULT_MAX_FILES) -> StreamingQuery:
