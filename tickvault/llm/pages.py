@@ -1,16 +1,18 @@
 """Main text of web pages by composite text density.
 
 Every block element gets its characters per tag, lowered by the share of link
-text.  An element's density sum adds up its children's densities; the main text is
-the subtree with the largest sum, widened while the elements around it stay as
-dense as the path from there to the body asks.  Headlines and text beside it belong to
-it as well, unless they are mostly links.
+text.  An element's density sum adds up its children's densities; the subtree with the
+largest sum is the core of the main text.  The least dense element on the path from
+there to the body sets a threshold: what lies beside the path and is at least as
+dense belongs to the main text as well, and so do headlines.  Where the core lies in an
+``article`` or ``main`` element, all of that element is main text.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -26,11 +28,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe template xmp noembed noframes".split())
 #: Elements that never hold main text.
 BOILERPLATE = frozenset("head nav footer aside form button select option label fieldset dialog menu "
-                        "svg canvas object audio video figcaption map".split()) | RAW
+                        "svg canvas object audio video map".split()) | RAW
 #: Elements that start a block of their own.
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section "
                    "summary table tbody td tfoot th thead tr ul head".split())
+HEADLINES = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
 #: Blocks that hold text rather than other blocks.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th tr tbody thead tfoot ul ol dl blockquote table".split())
 #: Words in class, id or role that mark menus, notices, adverts, forms and reader comments.
@@ -38,6 +41,8 @@ MARKED = frozenset("ad ads advert adverts advertisement advertising banner bread
                    "complementary consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav "
                    "navbar navigation newsletter notice popup promo promoted recommended related replies respond search "
                    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that make a class name describe what an element has or lacks, not what it is.
+LAYOUT = frozenset("has with no without".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -65,26 +70,39 @@ def _hidden(attributes: str) -> bool:
     return False
 
 
-def _unwanted(tag: str, attributes: str, around: _Node) -> bool:
-    if tag in BOILERPLATE or tag == "header" and not _inside(around, "article", "main"):
+def _marked(name: str, tag: str) -> bool:
+    """Whether a class name marks boilerplate; on a paragraph each of its words must."""
+    words = [x for x in re.split(r"[^a-z0-9]+", name.lower()) if x]
+    if not words or words[0] in LAYOUT:
+        return False
+    return (all if tag in PARAGRAPHS else any)(x in MARKED for x in words)
+
+
+def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in BOILERPLATE or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
     if _MAY_HIDE.search(attributes) and _hidden(attributes):
         return True
-    return any(not MARKED.isdisjoint(re.split(r"[^a-z0-9]+", "".join(x).lower())) for x in _NAMES.findall(attributes))
-
-
-def _inside(node: _Node | None, *tags: str) -> bool:
-    while node and node.tag not in tags:
-        node = node.parent
-    return node is not None
+    return any(_marked(name, tag) for x in _NAMES.findall(attributes) for name in "".join(x).split())
 
 
 def _parse(html: str) -> tuple[_Node, list[_Node]]:
     """Block elements in page order; inline elements only count as tags of their block."""
     root = node = _Node("html", None, False)
     nodes, inline, at, end = [root], [], 0, len(html)
+    # How many elements of each name are open, so that end tags without one cost no search.
+    blocks_open, inline_open = Counter(), Counter()
+
+    def leave() -> None:
+        nonlocal node
+        blocks_open[node.tag] -= 1
+        node = node.parent or root
+
+    def close_inline(start: int = 0) -> None:
+        inline_open.subtract(inline[start:])
+        del inline[start:]
 
     def text(upto: int) -> None:
         if upto > at and not node.skip:
@@ -93,7 +111,7 @@ def _parse(html: str) -> tuple[_Node, list[_Node]]:
             node.parts.append(piece)
             size = len(piece) - piece.count(" ") if piece.strip() else 0
             node.chars += size
-            if "a" in inline:
+            if inline_open["a"]:
                 node.links += size
 
     while match := _TAG.search(html, at):
@@ -105,17 +123,20 @@ def _parse(html: str) -> tuple[_Node, list[_Node]]:
         tag = tag.lower()
         if closing:
             if tag not in BLOCKS:
-                if tag in inline:
-                    del inline[len(inline) - 1 - inline[::-1].index(tag):]
+                if inline_open[tag]:
+                    start = len(inline) - 1
+                    while inline[start] != tag:
+                        start -= 1
+                    close_inline(start)
                     if node.skip and node.tag == tag:
-                        node = node.parent or root
+                        leave()
                 elif node.tag == tag and node.parent:
-                    node = node.parent
-            elif _inside(node, tag) and tag not in ("html", "body"):
+                    leave()
+            elif blocks_open[tag]:
                 while node.tag != tag:
-                    node = node.parent
-                node = node.parent or root
-                inline.clear()
+                    leave()
+                leave()
+                close_inline()
             continue
         if tag in RAW:
             close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
@@ -125,23 +146,26 @@ def _parse(html: str) -> tuple[_Node, list[_Node]]:
             node.parts.append(" ")
         if tag in VOID and tag != "hr" or attributes.endswith("/") and tag not in BLOCKS:
             continue
-        skip = node.skip or _unwanted(tag, attributes, node)
+        skip = node.skip or _unwanted(tag, attributes, bool(blocks_open["article"] or blocks_open["main"]))
         if tag in BLOCKS or skip and not node.skip:
             if tag in BLOCKS:
-                inline.clear()
+                close_inline()
                 while node.tag == "p" or node.tag == tag == "li" or node.tag in ("dt", "dd") and tag in ("dt", "dd"):
-                    node = node.parent
+                    leave()
                 if tag in ("html", "body"):
                     continue
             child = _Node(tag, node, skip)
             if skip and tag not in BLOCKS:
                 inline.append(tag)
+                inline_open[tag] += 1
             node.parts.append(child)
             nodes.append(child)
             if tag != "hr":
                 node = child
+                blocks_open[tag] += 1
         else:
             inline.append(tag)
+            inline_open[tag] += 1
             node.tags += 1
             node.link_tags += tag == "a"
     text(end)
@@ -167,32 +191,30 @@ def _densest(root: _Node, nodes: list[_Node]) -> _Node:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    for around in path:
-        if around.tag in ("article", "main"):
-            return around
     least = min(x.density for x in path)
-    for around in path[1:]:
-        if around.density <= least or around is root:
-            break
-        best = around
-    return _with_text_beside(best, root)
+    article = next((i for i, x in reversed(list(enumerate(path))) if x.tag in ("article", "main")), None)
+    _keep_beside(path[article or 0:], least, article is not None)
+    return root
+
 
+def _keep_beside(path: list[_Node], least: float, in_article: bool) -> None:
+    """Leave out what lies beside the path to the body, but for text as dense as ``least`` and headlines.
 
-def _with_text_beside(best: _Node, root: _Node) -> _Node:
-    """The page without the blocks around ``best`` that are mostly links; all of it if they hold most of its text."""
-    kept, chars, inner = [], best.chars, best
-    while around := inner.parent:
+    Beside an ``article`` or ``main`` element, only others of them count."""
+    for inner, around in zip(path, path[1:], strict=False):
         blocks = [x for x in around.parts if isinstance(x, _Node) and not x.skip]
         loose = around.chars - sum(x.chars for x in blocks)
-        plain = 2 * (around.links - sum(x.links for x in blocks)) <= loose
-        menus = {x for x in blocks if x is not inner and 2 * x.links > x.chars}
-        kept.append((around, [x for x in around.parts if (plain if isinstance(x, str) else x not in menus)]))
-        chars += sum(x.chars for x in blocks if x is not inner and x not in menus) + plain * loose
-        inner = around
-    if chars >= 0.5 * root.chars:
-        for around, parts in kept:
-            around.parts = parts
-    return root
+        plain = not in_article and 2 * (around.links - sum(x.links for x in blocks)) <= loose
+
+        def belongs(part: _Node | str, inner: _Node = inner, plain: bool = plain) -> bool:
+            if isinstance(part, str):
+                return plain
+            if part is inner or part.skip:
+                return True
+            wanted = part.tag in ("article", "main") if in_article else part.density >= least or part.tag in HEADLINES
+            return wanted and 2 * part.links <= part.chars
+
+        around.parts = [x for x in around.parts if belongs(x)]
 
 
 def main_text(html: str | None) -> str:
