@@ -142,3 +142,13 @@ def test_boxes_that_cannot_count_are_skipped(monkeypatch):
     search = hard_negatives.Search(-1, 0, True, np.array([-2 ** 63]), np.array([2 ** 63 - 1]), 5)
     assert sorted(x[0] for x in search.run(tree, anchor[0], least[0], most[0])[0]) == [189] * 5
     assert len(opened) == 1
+
+
+@pytest.mark.parametrize("hot", [1e-4, 2.0])
+def test_components_of_stars_chains_and_loops(spark, monkeypatch, hot):
+    from tickvault.llm import components
+    monkeypatch.setattr(components, "HOT", hot)
+    edges = [(500, i) for i in range(501, 700)] + [(i, i + 1) for i in range(100)] + [(1000, 1001), (1001, 1002), (1002, 1000), (7, 7)]
+    got = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {i: 500 if i >= 500 else 0 for i in [*range(500, 700), *range(101)]} | dict.fromkeys((1000, 1001, 1002), 1000)
+    assert len(got) == 304
