@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from tickvault.functions import metrics as M
 from tickvault.functions.timefn import hour_bucket, minute_bucket
-from tickvault.operators.joins import attach_assets
+from tickvault.operators.joins import attach_assets, clean_symbol
 from tickvault.operators.models import usable_trades
 
 MART_OHLCV_COLUMNS = ["symbol", "asset_name", "asset_category", "window_start", "open", "high",
@@ -100,7 +100,7 @@ def symbol_alias_bars(fact: DataFrame, assets: DataFrame) -> DataFrame:
                   F.min("price").alias("low"), F.sum("volume").alias("volume"), F.sum("price").alias("total"),
                   F.count(F.lit(1)).alias("n")))
     listed = assets.select(F.col("symbol").alias("listed")).distinct()
-    clean = F.upper(F.regexp_replace("symbol", r"(?U)^\s+|\s+$", ""))
+    clean = clean_symbol("symbol")
     spelled = (parts.select("symbol").distinct().join(listed, F.col("symbol") == F.col("listed"), "left_anti")
                .join(listed, clean == F.col("listed")))
     folded = F.coalesce("listed", "symbol")

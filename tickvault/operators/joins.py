@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension side this library broadcasts on its own authority.  The
@@ -22,6 +22,11 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     return df
 
 
+def clean_symbol(symbol: Column | str) -> Column:
+    """A symbol in upper case without white space around it, that of any script."""
+    return F.upper(F.regexp_replace(symbol, r"(?U)^\s+|\s+$", ""))
+
+
 def attach_assets(df: DataFrame, assets: DataFrame, fill_defaults: bool = True,
                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left join on exact ``symbol`` adding ``asset_name`` and ``asset_category``.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.timefn import epoch_ms_to_timestamp, hour_bucket, ingest_lag_ms, minute_bucket
-from tickvault.operators.joins import sized_broadcast
+from tickvault.operators.joins import clean_symbol, sized_broadcast
 from tickvault.operators.models import usable_trades
 from tickvault.operators.screener import top_k
 
@@ -89,10 +89,6 @@ def ingest_volume_by_minute(raw: DataFrame) -> DataFrame:
                  F.count_if(lag > LATE_MS).alias("late_rows")))
 
 
-def _clean_symbol(col: str):
-    return F.upper(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
-
-
 def unknown_symbol_report(raw: DataFrame, assets: DataFrame) -> DataFrame:
     """Traded symbols missing from the asset list, and whether trimming and
     upper-casing would match a listed symbol.
@@ -105,7 +101,7 @@ def unknown_symbol_report(raw: DataFrame, assets: DataFrame) -> DataFrame:
     listed = sized_broadcast(assets.select("symbol").distinct())
     unknown = per_symbol.join(listed, "symbol", "left_anti")
     cleaned = listed.select(F.col("symbol").alias("_clean"), F.lit(True).alias("_hit"))
-    return (unknown.withColumn("_clean", _clean_symbol("symbol"))
+    return (unknown.withColumn("_clean", clean_symbol("symbol"))
             .join(cleaned, "_clean", "left")
             .select("symbol", "trades",
                     epoch_ms_to_timestamp("_first").alias("first_trade"),
