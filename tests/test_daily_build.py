@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same, duck
 from tickvault import jobs, schemas
 from tickvault.operators import advisor, bars, models
-from tickvault.plans import daily_build, restatement, storage
+from tickvault.plans import daily_build, restatement
 
 NOON = 1771156800000  # 2026-02-15 12:00 UTC
 HOUR = 3_600_000
