@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.operators import advisor as adv
-from tickvault.operators import bars, dedup, ingest, models, quality, reports, screener, targets
-from tickvault.plans import daily_build, history, incremental, repair, restatement, storage, warehouse
+from tickvault.operators import bars, candles, dedup, ingest, models, quality, reports, screener, targets
+from tickvault.plans import daily_build, extract, history, incremental, repair, restatement, storage, warehouse
 from tickvault.session import run_dir
 from tickvault.sources import Tables, spread, table_path
 from tickvault.streaming import ingest as streaming_ingest
@@ -315,6 +315,15 @@ def most_volatile_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.most_volatile_hours(_bars(_t(spark, data_dir)))
 
 
+def dashboard_extract(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The dashboard's data as CSV files with a header: price candles, totals and the advisor.  Returns the candles.
+
+    Each symbol's whole history is condensed to at most 200 candles."""
+    t = _t(spark, data_dir)
+    return extract.publish_extract(spark, candles.price_candles(_fact(t), t.asset_list), _advisor(t),
+                                   _table(spark, warehouse_dir, "dashboard_extract"))
+
+
 def asset_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals per symbol: volume and trade count over usable trades, replays counted."""
     return reports.asset_kpi_totals(_t(spark, data_dir).raw_trades)

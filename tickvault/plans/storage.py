@@ -25,6 +25,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +82,14 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str,
     return version
 
 
+@contextmanager
+def new_version(spark: SparkSession, root: str) -> Iterator[str]:
+    """A folder for several tables that belong together; it becomes current when the block ends without an error."""
+    version = f"{root}/v-{_stamp()}"
+    yield version
+    _add_marker(spark, f"{root}/{CURRENT_POINTER}", version.rsplit("/", 1)[1], version)
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, root: str, partition_by: str, sort_keys: list[str],
                        check=None) -> str:
     """Replace the partitions of the published table at ``root`` that ``df`` has rows for.
