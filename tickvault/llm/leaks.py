@@ -103,27 +103,28 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.ids = [x for x, _ in items]
         self.texts = [fold(np.frombuffer(text.strip().encode(), np.uint8))[0] for _, text in items]
-        self.walks = WALKS if any(STEPS <= len(x) < LONG for x in self.texts) else LONG_WALKS
+        self.sizes = np.array([len(x) for x in self.texts], np.int64)
         keys, owners, offsets = [], [], []
-        self.bits = np.zeros((self.walks, SAMPLES, 1 << 18), bool)
+        self.bits = np.zeros((WALKS, SAMPLES, 1 << 18), bool)
         for i, text in enumerate(self.texts):
             starts = word_starts(text)
             # A walk reads about half as many bytes as it has steps; one that leaves the item meets nothing.
             starts = starts[starts <= len(text) - STEPS // 2] if len(text) >= STEPS else starts[:0]
             text = np.r_[text, np.zeros(STEPS, np.uint8)]
-            for walk in range(self.walks):
+            # The item's own size decides, so that it is found alike beside any other items.
+            for walk in range(LONG_WALKS if self.sizes[i] >= LONG else WALKS):
                 hashes = walk_hashes(text, starts, walk)
                 self.bits[walk, np.arange(SAMPLES)[:, None], (hashes >> np.uint64(46)).astype(np.int64)] = True
                 keys.append(hashes.ravel())
                 owners.append(np.full(len(keys[-1]), i))
                 offsets.append(np.tile(starts, SAMPLES))
         keys = np.concatenate([*keys, np.zeros(0, np.uint64)])
+        self.walks = np.flatnonzero(self.bits.any(axis=(1, 2))).tolist()  # the others hold nothing to meet
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
         self.owners = np.concatenate([*owners, np.zeros(0, np.int64)])[order]
         self.offsets = np.concatenate([*offsets, np.zeros(0, np.int64)])[order]
         self.pieces = np.cumsum([0, *(max(0, len(x) - PIECE // 2 - 1) // (PIECE // 2) + 1 for x in self.texts)])
-        self.sizes = np.array([len(x) for x in self.texts], np.int64)
         # Items too short for a walk are looked up word for word: by size, their hashes and positions.
         self.short = {}
         for size in np.unique(self.sizes[(self.sizes > 0) & (self.sizes < STEPS)]).tolist():
@@ -159,8 +160,8 @@ class ItemIndex:
 
     def meetings(self, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items met, and where in the text they would begin."""
-        met, places = [], []
-        for walk in range(self.walks):
+        met, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for walk in self.walks:
             for bits, keys in zip(self.bits[walk], walk_hashes(text, starts, walk), strict=True):
                 near = np.flatnonzero(bits.take((keys >> np.uint64(46)).astype(np.int64)))
                 low = np.searchsorted(self.keys, keys[near])
