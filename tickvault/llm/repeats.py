@@ -3,7 +3,9 @@
 A byte goes if some string of ``match_bytes`` bytes that covers it also starts in
 a document with a smaller id.  The method is prefix-free parsing.  A rolling hash
 triggers at the smallest seed of each window, which cuts every text into phrases
-whose borders depend on the text alone, so that copies are cut alike.
+whose borders depend on the text alone, so that copies are cut alike.  Seeds that are
+frequent in the corpus trigger only where a window holds no other, as all that
+surrounds them would else meet in one task; ``frequent_seeds`` counts them first.
 
 1. ``_parse`` turns each text into its phrases.  What repeats within a task is
    settled there, so that a phrase which fills much of the corpus leaves each
@@ -45,6 +47,8 @@ POOL = 1 << 19
 LONGEST = 64
 #: Seeds are this much shorter than a match, so that each match holds some trigger.
 SEED_SHARE = 0.4
+#: Seeds are counted in two to the power of this many buckets.
+BUCKET_BITS = 20
 
 _PACKED = "slot long, kind int, trigger binary, phrase binary, doc binary, start binary, length binary"
 _TEXTS = "slot long, trigger binary, doc binary, start binary, length binary, text binary"
@@ -61,19 +65,54 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:-rest], x[rest:]) if rest else x
 
 
-def phrases(data: np.ndarray, offsets: np.ndarray, match_bytes: int) -> tuple[np.ndarray, ...]:
+def _seeds(data: np.ndarray, match_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of ``hash_sums`` with their factors, and the hash and bucket of the seed at each byte."""
+    seed = max(1, int(match_bytes * SEED_SHARE))
+    sums, down = hash_sums(data)
+    seeds = mix((sums[seed:] - sums[:-seed]) * down[:len(data) - seed + 1])
+    return sums, down, seeds, (seeds >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _count_seeds(batches: Iterator[pa.RecordBatch], match_bytes: int, share: float) -> Iterator[pa.RecordBatch]:
+    """A task's buckets with at least ``share`` of its seeds, and all its seeds as bucket -1."""
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for _, _, data, _ in _pieces(batches, match_bytes):
+        if len(data) >= match_bytes:
+            counts += np.bincount(_seeds(data, match_bytes)[3], minlength=len(counts))
+    total = int(counts.sum())
+    at = np.flatnonzero(counts >= max(1, share * total))
+    yield pa.record_batch([pa.array(np.r_[-1, at]), pa.array(np.r_[total, counts[at]])], ["bucket", "seeds"])
+
+
+def frequent_seeds(docs: DataFrame, slots: int, match_bytes: int) -> np.ndarray:
+    """Buckets of the seeds that could fill a slot on their own.
+
+    A phrase comes from some 16 bytes, so a seed does that from one in ``16 * slots`` of
+    all seeds on.  Each task reports what reaches half that share among its own seeds.  The
+    rest of such a seed is then less than half, so the reports add up to the other half
+    at least.  There are at most ``2 ** BUCKET_BITS`` buckets, whatever the size of the corpus.
+    """
+    half = 1 / (1 << BUCKET_BITS) + 1 / (32 * slots)
+    counted = docs.select("doc_id", "text").mapInArrow(
+        partial(_count_seeds, match_bytes=match_bytes, share=half), "bucket long, seeds long")
+    table = counted.groupBy("bucket").agg(F.sum("seeds").alias("seeds")).toArrow()
+    bucket, seeds = table["bucket"].to_numpy(), table["seeds"].to_numpy()
+    return bucket[(bucket >= 0) & (seeds >= half * seeds[bucket < 0].sum())]
+
+
+def phrases(data: np.ndarray, offsets: np.ndarray, match_bytes: int, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut texts into phrases: trigger, hash of the phrase, text number, start, length.
 
     A phrase holds the starts of ``length`` strings of ``match_bytes`` bytes that
-    share their trigger; its hash covers those strings whole.
+    share their trigger; its hash covers those strings whole.  ``frequent`` marks the
+    buckets whose seeds come last as triggers.
     """
     n = len(data)
     if n < match_bytes:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
-    seed = max(1, int(match_bytes * SEED_SHARE))
-    sums, down = hash_sums(data)
-    seeds = mix((sums[seed:] - sums[:-seed]) * down[:n - seed + 1])
-    trigger = _sliding_min(seeds, match_bytes - seed + 1)
+    sums, down, seeds, bucket = _seeds(data, match_bytes)
+    ranked = seeds >> np.uint64(1) | frequent[bucket].astype(np.uint64) << np.uint64(63)
+    trigger = _sliding_min(ranked, match_bytes - (n - len(seeds)))
     text_starts, text_ends = offsets[:-1], offsets[1:] - match_bytes + 1
     changes = np.flatnonzero(trigger[1:] != trigger[:-1]) + 1
     at = np.searchsorted(offsets, changes, "right") - 1
@@ -119,9 +158,11 @@ def _rows(kind: int, slots: np.ndarray, columns: dict[str, np.ndarray]) -> Itera
                               ["slot", "kind", *_FIELDS])
 
 
-def _parse(batches: Iterator[pa.RecordBatch], slots: int, match_bytes: int) -> Iterator[pa.RecordBatch]:
+def _parse(batches: Iterator[pa.RecordBatch], slots: int, match_bytes: int, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Phrases by trigger (kind 0), and ranges already known as repeats (kind 1)."""
     pool, size = [], 0
+    frequent = np.zeros(1 << BUCKET_BITS, bool)
+    frequent[buckets] = True
 
     def settle() -> Iterator[pa.RecordBatch]:
         trigger, phrase, doc, start, length = (np.concatenate(x) for x in zip(*pool, strict=True))
@@ -135,7 +176,7 @@ def _parse(batches: Iterator[pa.RecordBatch], slots: int, match_bytes: int) -> I
             "trigger": trigger[new], "phrase": phrase[new], "doc": doc[new], "start": start[new], "length": length[new]})
 
     for ids, base, data, offsets in _pieces(batches, match_bytes):
-        trigger, phrase, text, start, length = phrases(data, offsets, match_bytes)
+        trigger, phrase, text, start, length = phrases(data, offsets, match_bytes, frequent)
         if len(text):
             pool.append((trigger, phrase, ids[text], start + base, length))
             size += len(text)
@@ -266,8 +307,9 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 50, digest: bool = False)
     slots = shuffle_slots(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     placed = docs.select(F.expr(f"pmod(doc_id, {slots})").alias("slot"), "doc_id", "text").groupBy("slot")
+    parse = partial(_parse, slots=slots, match_bytes=match_bytes, buckets=frequent_seeds(docs, slots, match_bytes))
     # Two later steps read the comparison; a reliable checkpoint keeps it from being made twice.
-    compared = (docs.mapInArrow(partial(_parse, slots=slots, match_bytes=match_bytes), _PACKED).groupBy("slot")
+    compared = (docs.mapInArrow(parse, _PACKED).groupBy("slot")
                 .applyInArrow(lambda table: _compare_phrases(table, slots), _PACKED).checkpoint())
     texts = placed.cogroup(compared.where("kind = 2").groupBy("slot")).applyInArrow(
         lambda left, right: _phrase_texts(left, right, slots, match_bytes), _TEXTS)
