@@ -1,11 +1,13 @@
 """Incremental loads, restarts and failure replay of the streaming jobs."""
 
 from collections import Counter
+from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickvault import jobs, schemas
-from tickvault.operators import bars, models
+from tickvault.operators import bars, dedup, models
 from tickvault.plans import incremental, storage
 from tickvault.streaming import ingest as sing
 from tickvault.streaming import marts
@@ -111,6 +113,30 @@ def test_dedup_stream_keeps_first_landing_across_batches(spark, sf001, scratch):
     assert _multiset(got, cols) == _multiset(want, cols)
 
 
+def test_dedup_stream_keeps_no_trade_values_in_its_state(spark, scratch):
+    """The earliest copy in a batch wins wherever it lies; a later replay is dropped, also after a restart."""
+    def land(*rows):
+        trades = [(key, symbol, price, 1.0, 5, ["x"], datetime(2026, 2, 2, 0, 0, second)) for key, symbol, price, second in rows]
+        spark.createDataFrame(trades, schemas.RAW_TRADES).write.mode("append").parquet(f"{scratch}/raw")
+        marts.start_dedup_stream(spark, f"{scratch}/raw", f"{scratch}/once", f"{scratch}/ck", available_now=True).awaitTermination()
+        got = storage.read_appendable(spark, f"{scratch}/once", schemas.RAW_TRADES).collect()
+        return sorted((r.trade_id, r.symbol, r.price, r.conditions, r.ingested_at.second) for r in got)
+
+    once = [("a", "A", 1.0, ["x"], 1), ("b", "A", 1.0, ["x"], 3)]
+    assert land(*[("a", "A", 9.0, 9)] * 50, ("b", "A", 1.0, 3), ("a", "A", 1.0, 1), ("a", "A", 5.0, 5)) == once
+    assert land(("b", "B", 7.0, 8), ("c", "C", None, 9)) == [*once, ("c", "C", None, ["x"], 9)]
+    state = spark.read.format("statestore").load(f"{scratch}/ck")
+    assert state.select("key.*").columns == ["trade_id"]
+    assert state.where("value IS NOT NULL").select("value.*").distinct().count() <= 1
+
+
+def test_first_copies_folds_many_batches():
+    ids = [None, "b", "a", "b"]
+    batches = [pa.record_batch({"trade_id": ids, "ingested_at": [9 - i % 7, 8, i, 7]}) for i in range(60_000)]
+    got = pa.Table.from_batches(dedup.first_copies(iter(batches))).to_pylist()
+    assert got == [{"trade_id": None, "ingested_at": 3}, {"trade_id": "a", "ingested_at": 0}, {"trade_id": "b", "ingested_at": 7}]
+
+
 def test_approximate_reports_within_bounds(spark, sf001):
     raw = spark.read.schema(schemas.RAW_TRADES).parquet(f"{sf001}/raw_trades.parquet")
     exact = {r.ingest_date: r.n for r in raw.groupBy(F.to_date("ingested_at").alias("ingest_date"))
@@ -206,7 +232,7 @@ def test_latest_price_and_kpi_streams_over_split_landings(spark, sf001, scratch)
 def test_streams_on_a_new_checkpoint_add_to_their_tables(spark, scratch):
     schema = schemas.RAW_TRADES
     def land(price, t, trade):
-        row = (trade, "A", price, 1.0, t, [], __import__("datetime").datetime(2026, 2, 2))
+        row = (trade, "A", price, 1.0, t, [], datetime(2026, 2, 2))
         spark.createDataFrame([row], schema).write.mode("append").parquet(f"{scratch}/raw")
     land(1.0, 1000, "a")
     marts.start_latest_price_stream(spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/c1", available_now=True).awaitTermination()

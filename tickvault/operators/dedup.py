@@ -8,6 +8,10 @@ tables are collapsed to one row per distinct snapshot with copy counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,31 @@ def first_landing(trades: DataFrame) -> DataFrame:
                     F.col("_f.ingested_at").alias("ingested_at")))
 
 
+def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same choice among the rows of one task, for streams, where an aggregate would
+    keep whole trades in its state.  Holds at most some two rows per distinct id."""
+    def first(rows: list[pa.RecordBatch]) -> pa.Table:
+        table = pa.Table.from_batches(rows)
+        order = pc.sort_indices(table, [("trade_id", "ascending"), ("ingested_at", "ascending")], null_placement="at_start")
+        ids = table["trade_id"].combine_chunks().take(order)
+        same = pc.fill_null(pc.equal(ids[1:], ids[:-1]), False)
+        both_null = pc.and_(pc.is_null(ids[1:]), pc.is_null(ids[:-1]))
+        new = pa.concat_arrays([pa.array([True]), pc.invert(pc.or_(same, both_null))])
+        return table.take(order.filter(new))
+
+    rows, size, limit = [], 0, 1 << 17
+    for batch in batches:
+        if batch.num_rows:
+            rows.append(batch)
+            size += batch.num_rows
+        if size > limit:
+            rows = first(rows).to_batches()
+            size = sum(part.num_rows for part in rows)
+            limit = max(limit, 2 * size)
+    if rows:
+        yield from first(rows).to_batches()
+
+
 def snapshot_dedup(df: DataFrame, value_columns: list[str]) -> DataFrame:
     """One row per distinct snapshot with copies and first/last landing."""
     return (df.groupBy(*value_columns)

@@ -309,7 +309,11 @@ def rewrite_raw(spark: SparkSession, path: str, schema: StructType, keys: list[s
 
 def write_changes(df: DataFrame, root: str, batch: int) -> None:
     """Record changed rows (full new values per key) as batch ``batch``."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch:012d}")
+    df.write.mode("overwrite").parquet(_batch_folder(root, batch))
+
+
+def _batch_folder(root: str, batch: int) -> str:
+    return f"{root}/batch={batch:012d}"
 
 
 BASE_POINTER = "_base"
@@ -329,19 +333,16 @@ def read_latest(spark: SparkSession, root: str, keys: list[str],
                 schema: StructType, before: int | None = None) -> DataFrame:
     """Current table of a change log: per key, the row of the highest batch.
 
-    Reads the compacted base (if any) and only the batches after it; the
-    batch filter prunes older folders before any file is opened.  ``before`` also leaves
+    Reads the compacted base (if any) and only the batches after it; the folders
+    of older ones aren't even listed.  ``before`` also leaves
     out the batches from that number on, such as one that is being written."""
     values = [f.name for f in schema.fields if f.name not in keys]
     base = compacted_base(spark, root)
     log = None
-    if latest_batch(spark, root) > (base[1] if base else -1):
+    recent = [n for n in _batches(spark, root) if n > (base[1] if base else -1) and (before is None or n < before)]
+    if recent:
         declared = StructType([*schema.fields, StructField("batch", LongType())])
-        log = spark.read.schema(declared).option("basePath", root).parquet(root)
-        if base is not None:
-            log = log.filter(F.col("batch") > F.lit(base[1]))
-        if before is not None:
-            log = log.filter(F.col("batch") < F.lit(before))
+        log = spark.read.schema(declared).option("basePath", root).parquet(*(_batch_folder(root, n) for n in recent))
     if base is not None:
         snap = (spark.read.schema(schema).parquet(base[0])
                 .withColumn("batch", F.lit(base[1]).cast("long")))
@@ -370,12 +371,15 @@ def compact_changes(spark: SparkSession, root: str, keys: list[str],
     return path
 
 
-def latest_batch(spark: SparkSession, root: str) -> int:
-    """Highest batch number in a change log, or -1 when it is empty.  Read from
-    the folder listing, not the data."""
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all batches in a change log, from the names of their folders."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
-        return -1
-    batches = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
-               if st.isDirectory() and st.getPath().getName().startswith("batch=")]
-    return max(batches, default=-1)
+        return []
+    return [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
+            if st.isDirectory() and st.getPath().getName().startswith("batch=")]
+
+
+def latest_batch(spark: SparkSession, root: str) -> int:
+    """Highest batch number in a change log, or -1 when it is empty."""
+    return max(_batches(spark, root), default=-1)

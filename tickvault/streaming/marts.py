@@ -1,6 +1,6 @@
 """Streaming marts over the raw trade table read as a stream.
 
-Each mart is a streaming aggregation in update mode with **no watermark**: a
+Most marts are streaming aggregations in update mode with **no watermark**: a
 trade landing days after its hour still updates that hour's bar, because the
 state (one row per bar, symbol or trade id, kept in the RocksDB state store)
 is never expired.  Each micro-batch's changed rows are upserted into the
@@ -164,23 +164,15 @@ def start_dedup_stream(spark: SparkSession, trades_path: str, table: str, checkp
                        max_files_per_trigger: int = DEFAULT_MAX_FILES) -> StreamingQuery:
     """Pass each trade id once: its copy with the smallest landing time.
 
-    State per trade id holds its first copy and the first and last batch time
-    it was seen in.  Update mode emits every id touched by the batch; an id is
-    new exactly when its first and last batch times are equal (the batch time
-    is fixed per batch, also on replay), and only those rows are appended.
-    Within one batch the struct minimum picks the earliest landing exactly."""
+    The state holds the ids passed so far and nothing else of the trades.  As it keeps
+    any copy of an id, ``first_copies`` first leaves one in each batch: once before the
+    shuffle, so that an id replayed very often doesn't fill one task, and once after it."""
     trades = _trades(spark, trades_path, max_files_per_trigger)
-    values = list(dedup.TRADE_VALUE_COLUMNS)
-    state = (trades.withColumn("_seen", F.current_timestamp())
-             .groupBy("trade_id")
-             .agg(F.min(F.struct("ingested_at", *values)).alias("_f"),
-                  F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen")))
+    single = (trades.mapInArrow(dedup.first_copies, schemas.RAW_TRADES).repartition("trade_id")
+              .mapInArrow(dedup.first_copies, schemas.RAW_TRADES))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        first = (df.filter(F.col("_first_seen") == F.col("_last_seen"))
-                 .select("trade_id", *[F.col(f"_f.{c}").alias(c) for c in values],
-                         F.col("_f.ingested_at").alias("ingested_at")))
-        storage.append_batch(first, table, storage.stream_name(spark, checkpoint), batch_id)
+        storage.append_batch(df, table, storage.stream_name(spark, checkpoint), batch_id)
 
     storage.create_table_if_absent(spark, table, schemas.RAW_TRADES)
-    return _start_update(state, write, checkpoint, available_now, processing_time)
+    return _start(single.dropDuplicates(["trade_id"]), write, checkpoint, available_now, processing_time, None)
