@@ -67,7 +67,9 @@ def test_near_duplicates_match_all_pairs(docs, percent):
         {k: (len(sets[k]), component[k], component[k] == k) for k in sets}
 
 
-def test_nearest_vectors_are_exact(spark):
+@pytest.mark.parametrize("slots", [8, 400])
+def test_nearest_vectors_are_exact(spark, monkeypatch, slots):
+    monkeypatch.setattr(nearest, "shuffle_slots", lambda _: slots)  # 400 deal each ring out to three parts
     random_ = np.random.default_rng(0)
     rows = [(i, random_.normal(size=8).tolist()) for i in range(300)] + [(i, [0.5] * 8) for i in range(300, 340)]
     odd = [(900, None), (901, [float("nan")] * 8), (902, [None] * 8), (None, [1.0] * 8), (903, [])]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickvault.llm.arrays import by_slot, read_table
+from tickvault.llm.arrays import by_slot, read_table, shuffle_slots
 from tickvault.session import shared_dir
 
 #: Vectors among which pivots are chosen, pivots, and rings around each.
@@ -180,11 +180,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, scal
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     filed = vectors.mapInArrow(partial(_file, rings=rings, dimension=dimension, scale=scale),
                                "ring long, ids binary, vectors binary, least binary").drop("least")
+    # Rings grow with the table, so each is dealt out to as many parts as the shuffle has room for.
+    parts = max(1, shuffle_slots(spark) // (PIVOTS * RINGS))
+    filed = filed.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
 
     def scored(asking: DataFrame) -> DataFrame:
         visits = asking.mapInArrow(partial(_visits, rings=rings, dimension=dimension, scale=scale),
                                    "ring long, query_ids binary, queries binary, least binary")
-        pairs = filed.join(visits, "ring").select("ids", "vectors", "query_ids", "queries", "least")
+        visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+        pairs = filed.join(visits, ["ring", "part"]).select("ids", "vectors", "query_ids", "queries", "least")
         return pairs.mapInArrow(partial(_score, dimension=dimension, count=count), _SCORES)
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
