@@ -6,4 +6,4 @@ def test_lists_every_job(capsys):
     listed = capsys.readouterr().out.split()
     assert listed == job_names()
     assert {"mart_ohlcv", "warehouse_refresh", "trade_ingest_stream"} <= set(listed)
-    assert len(listed) == 66
+    assert "dashboard_extract" in listed and len(listed) == 67
