@@ -72,6 +72,20 @@ def test_reasons_of_rows_set_aside(spark):
     assert got == {("a", "replayed"): 2, ("b", "no price"): 1, ("c", "no volume"): 1, ("d", "no usable time"): 1}
 
 
+def test_only_trades_with_repeated_ids_are_compared(spark, scratch, monkeypatch):
+    rows = [("a", "B", 1.0, 1.0, 5, ["x"], LANDED), ("a", "B", 1.0, 1.0, 5, ["x"], LANDED), ("a", "B", 2.0, 1.0, 5, [], LANDED + dt.timedelta(1)),
+            ("b", "C", 1.0, 1.0, 7, [], LANDED), ("c", "A", 1.0, 1.0, 6, [], LANDED), ("c", "A", None, 1.0, 6, [], LANDED),
+            (None, "A", 1.0, 1.0, 4, [], LANDED), (None, "A", 1.0, 1.0, 3, [], LANDED + dt.timedelta(1))]
+    landed, compared, first_landing = spark.createDataFrame(rows, schemas.RAW_TRADES), [], repair.first_landing
+    monkeypatch.setattr(repair, "first_landing", lambda trades: compared.append(trades) or first_landing(trades))
+    repair.load_usable(spark, landed, f"{scratch}/raw_trades.parquet", f"{scratch}/aside")
+    assert [{r.trade_id for r in trades.collect()} for trades in compared] == [{"a", None}] * 2
+    kept = jobs.Tables(spark, scratch).raw_trades
+    assert sorted(kept.select("symbol", "timestamp", "price").collect()) == [("A", 4, 1.0), ("A", 6, 1.0), ("B", 5, 1.0), ("C", 7, 1.0)]
+    aside = storage.read_appendable(spark, f"{scratch}/aside", schemas.RAW_TRADES)
+    assert multiset(aside.union(kept), schemas.RAW_TRADES.names) == multiset(landed, schemas.RAW_TRADES.names)
+
+
 @pytest.mark.parametrize("lost", [["2026-02-10"], []])
 def test_recovery_appends_exactly_what_was_lost(spark, sf001, scratch, lost):
     frames = spark.read.parquet(f"{sf001}/trade_frames.parquet").where("received_at < '2026-02-12'")

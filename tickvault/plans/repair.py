@@ -10,11 +10,18 @@ from tickvault.functions.timefn import stamp_ingested_at
 from tickvault.operators import bars
 from tickvault.operators.dedup import TRADE_VALUE_COLUMNS, first_landing
 from tickvault.operators.ingest import default_trade_id
+from tickvault.operators.joins import sized_broadcast
 from tickvault.plans import storage
+from tickvault.session import run_dir, shared_dir
 
 #: Epoch milliseconds of the years 1 to 9999, the times that the warehouse can show.
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
+CLUSTERED_BY = ["symbol", "timestamp"]
+
+#: Most hashes of repeated ids that are broadcast; at 8 bytes each they take far less room than rows of a dimension.
+REPEATED_IDS_LIMIT = 3_000_000
+
 
 def why_unusable() -> Column:
     """Why a raw trade cannot enter the marts, or null."""
@@ -23,27 +30,68 @@ def why_unusable() -> Column:
             .when(no_time, "no usable time"))
 
 
-def kept_trades(raw_trades: DataFrame) -> DataFrame:
-    """The usable trades, with the first landing of each trade id."""
-    return first_landing(raw_trades.where(why_unusable().isNull())).select(*schemas.RAW_TRADES.names)
+def repeated_ids(raw_trades: DataFrame) -> DataFrame:
+    """Hashes of the trade ids that several usable rows hold, worked out once.
 
+    Only hashes are shuffled, not trades.  Two ids may share one, so a hash marks rows to look at
+    and proves no replay."""
+    shared_dir(raw_trades.sparkSession)
+    return (raw_trades.where(why_unusable().isNull()).groupBy(F.xxhash64("trade_id").alias("_id")).count()
+            .where("count > 1").select("_id").checkpoint())
 
-def rejected_trades(raw_trades: DataFrame) -> DataFrame:
-    """All rows that ``kept_trades`` leaves out, each as often as it does, with the reason."""
+
+def _by_repetition(raw_trades: DataFrame, repeated: DataFrame, how: str) -> DataFrame:
+    """The usable trades whose id is among the ``repeated`` ones (``left_semi``) or not (``left_anti``)."""
     usable = raw_trades.where(why_unusable().isNull())
-    replays = usable.exceptAll(kept_trades(raw_trades)).withColumn("reason", F.lit("replayed"))
+    return usable.join(sized_broadcast(repeated, REPEATED_IDS_LIMIT), F.xxhash64("trade_id") == F.col("_id"), how)
+
+
+def kept_trades(raw_trades: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The usable trades, with the first landing of each trade id.
+
+    Only trades with ``repeated_ids`` are compared; all others pass without a shuffle."""
+    repeated = repeated_ids(raw_trades) if repeated is None else repeated
+    first = first_landing(_by_repetition(raw_trades, repeated, "left_semi"))
+    columns = schemas.RAW_TRADES.names
+    return _by_repetition(raw_trades, repeated, "left_anti").select(*columns).unionByName(first.select(*columns))
+
+
+def rejected_trades(raw_trades: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """All rows that ``kept_trades`` leaves out, each as often as it does, with the reason."""
+    repeated = repeated_ids(raw_trades) if repeated is None else repeated
+    copies = _by_repetition(raw_trades, repeated, "left_semi").select(*schemas.RAW_TRADES.names)
+    replays = copies.exceptAll(first_landing(copies).select(*schemas.RAW_TRADES.names)).withColumn("reason", F.lit("replayed"))
     return raw_trades.withColumn("reason", why_unusable()).where("reason IS NOT NULL").unionByName(replays)
 
 
+def _quarantine(spark: SparkSession, raw_trades: DataFrame, repeated: DataFrame, quarantine: str) -> bool:
+    """Add the rejected rows to the table ``quarantine``; False if there are none."""
+    work = f"{run_dir(spark, 'rejected_trades')}/rows"
+    rejected = rejected_trades(raw_trades, repeated)
+    rejected.write.parquet(work)
+    rejected = spark.read.schema(rejected.schema).parquet(work)
+    if rejected.isEmpty():
+        return False
+    storage.append_load(rejected, quarantine, "repair")
+    return True
+
+
 def set_aside(spark: SparkSession, raw_table: str, quarantine: str) -> None:
     """Move the rows that stop a build from the raw trade table to the table ``quarantine``.
 
     With none, no table changes.  If a run stops half-way, the next one may quarantine the
     same rows again, but none is lost."""
-    rejected = rejected_trades(storage.read_raw(spark, raw_table, schemas.RAW_TRADES))
-    if not rejected.isEmpty():
-        storage.append_load(rejected, quarantine, "repair")
-        storage.rewrite_raw(spark, raw_table, schemas.RAW_TRADES, ["symbol", "timestamp"], kept_trades)
+    raw_trades = storage.read_raw(spark, raw_table, schemas.RAW_TRADES)
+    repeated = repeated_ids(raw_trades)
+    if _quarantine(spark, raw_trades, repeated, quarantine):
+        storage.rewrite_raw(spark, raw_table, schemas.RAW_TRADES, CLUSTERED_BY, lambda rows: kept_trades(rows, repeated))
+
+
+def load_usable(spark: SparkSession, landed: DataFrame, raw_table: str, quarantine: str) -> None:
+    """Load landed trades into a new raw trade table, and those that would stop a build into ``quarantine``."""
+    repeated = repeated_ids(landed)
+    _quarantine(spark, landed, repeated, quarantine)
+    storage.append_load(storage.clustered(kept_trades(landed, repeated), CLUSTERED_BY), raw_table, "load")
 
 
 def missing_trades(accepted: DataFrame, raw_trades: DataFrame) -> DataFrame:
