@@ -137,6 +137,22 @@ def test_first_copies_folds_many_batches():
     assert got == [{"trade_id": None, "ingested_at": 3}, {"trade_id": "a", "ingested_at": 0}, {"trade_id": "b", "ingested_at": 7}]
 
 
+def test_first_copies_holds_few_rows_of_different_ids():
+    read = []
+
+    def batches():
+        for i in range(100):
+            read.append(i)
+            ids = [f"{i}-{j}" for j in range(9_999)]
+            yield pa.record_batch({"trade_id": [*ids, "often"], "ingested_at": [i] * 10_000})
+
+    copies = dedup.first_copies(batches())
+    got = [next(copies)]
+    assert len(read) < 20
+    ids = pa.Table.from_batches([*got, *copies])["trade_id"].to_pylist()
+    assert len(set(ids)) == 999_901 and ids.count("often") < 10 and len(ids) == 999_900 + ids.count("often")
+
+
 def test_approximate_reports_within_bounds(spark, sf001):
     raw = spark.read.schema(schemas.RAW_TRADES).parquet(f"{sf001}/raw_trades.parquet")
     exact = {r.ingest_date: r.n for r in raw.groupBy(F.to_date("ingested_at").alias("ingest_date"))

@@ -12,10 +12,20 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRADE_VALUE_COLUMNS = ["symbol", "price", "volume", "timestamp", "conditions"]
+HELD_ROWS = 1 << 17
+
+
+def _first_copy() -> Column:
+    return F.struct("ingested_at", *TRADE_VALUE_COLUMNS)
+
+
+def _as_trades(first: DataFrame) -> DataFrame:
+    return first.select("trade_id", *[F.col(f"_f.{c}").alias(c) for c in TRADE_VALUE_COLUMNS],
+                        F.col("_f.ingested_at").alias("ingested_at"))
 
 
 def first_landing(trades: DataFrame) -> DataFrame:
@@ -23,15 +33,19 @@ def first_landing(trades: DataFrame) -> DataFrame:
 
     Copies that share id and landing second are whole-row duplicates, so the
     struct minimum (landing time first) picks one deterministically."""
-    first = F.min(F.struct("ingested_at", *TRADE_VALUE_COLUMNS)).alias("_f")
-    return (trades.groupBy("trade_id").agg(first)
-            .select("trade_id", *[F.col(f"_f.{c}").alias(c) for c in TRADE_VALUE_COLUMNS],
-                    F.col("_f.ingested_at").alias("ingested_at")))
+    return _as_trades(trades.groupBy("trade_id").agg(F.min(_first_copy()).alias("_f")))
+
+
+def first_landing_of_new(rows: DataFrame) -> DataFrame:
+    """The same for the ids that ``rows`` marks as new, each by a row with ``is_new`` and nothing but the id."""
+    first = F.min(F.when(~F.col("is_new"), _first_copy())).alias("_f")
+    return _as_trades(rows.groupBy("trade_id").agg(first, F.max("is_new").alias("is_new")).where("is_new"))
 
 
 def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same choice among the rows of one task, for streams, where an aggregate would
-    keep whole trades in its state.  Holds at most some two rows per distinct id."""
+    """The same choice among neighbouring rows of one task, for streams, where an aggregate needs
+    state.  An id that comes very often leaves few copies.  Holds some ``HELD_ROWS`` rows at most:
+    where that many have mostly different ids, their first copies are passed on."""
     def first(rows: list[pa.RecordBatch]) -> pa.Table:
         table = pa.Table.from_batches(rows)
         order = pc.sort_indices(table, [("trade_id", "ascending"), ("ingested_at", "ascending")], null_placement="at_start")
@@ -41,15 +55,17 @@ def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = pa.concat_arrays([pa.array([True]), pc.invert(pc.or_(same, both_null))])
         return table.take(order.filter(new))
 
-    rows, size, limit = [], 0, 1 << 17
+    rows, size = [], 0
     for batch in batches:
         if batch.num_rows:
             rows.append(batch)
             size += batch.num_rows
-        if size > limit:
+        if size > HELD_ROWS:
             rows = first(rows).to_batches()
             size = sum(part.num_rows for part in rows)
-            limit = max(limit, 2 * size)
+            if size > HELD_ROWS // 2:
+                yield from rows
+                rows, size = [], 0
     if rows:
         yield from first(rows).to_batches()
 

@@ -164,15 +164,18 @@ def start_dedup_stream(spark: SparkSession, trades_path: str, table: str, checkp
                        max_files_per_trigger: int = DEFAULT_MAX_FILES) -> StreamingQuery:
     """Pass each trade id once: its copy with the smallest landing time.
 
-    The state holds the ids passed so far and nothing else of the trades.  As it keeps
-    any copy of an id, ``first_copies`` first leaves one in each batch: once before the
-    shuffle, so that an id replayed very often doesn't fill one task, and once after it."""
+    The state holds the ids passed so far and nothing else of the trades.  As it would let any
+    copy of a new id through, it only tells which ids are new: each batch brings those beside its
+    trades, and an aggregate over the batch picks their first landings.  ``first_copies`` thins
+    out the ids before the shuffle, so that one replayed very often doesn't fill one task."""
     trades = _trades(spark, trades_path, max_files_per_trigger)
-    single = (trades.mapInArrow(dedup.first_copies, schemas.RAW_TRADES).repartition("trade_id")
-              .mapInArrow(dedup.first_copies, schemas.RAW_TRADES))
+    landed = trades.select("trade_id", "ingested_at")
+    new_ids = landed.mapInArrow(dedup.first_copies, landed.schema).select("trade_id").dropDuplicates(["trade_id"])
+    both = (trades.withColumn("is_new", F.lit(False))
+            .unionByName(new_ids.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        storage.append_batch(df, table, storage.stream_name(spark, checkpoint), batch_id)
+        storage.append_batch(dedup.first_landing_of_new(df), table, storage.stream_name(spark, checkpoint), batch_id)
 
     storage.create_table_if_absent(spark, table, schemas.RAW_TRADES)
-    return _start(single.dropDuplicates(["trade_id"]), write, checkpoint, available_now, processing_time, None)
+    return _start(both, write, checkpoint, available_now, processing_time, None)
